@@ -22,6 +22,10 @@ def _topic(spark: SparkSession, folder: str) -> DataFrame:
     return file_source(spark, folder, TOPIC_FILE)
 
 
+DRAIN_MESSAGES_SQL = ("SELECT topic, \"partition\", \"offset\", key, value, \"timestamp\" "
+                      "FROM transaction_messages")
+
+
 def drain_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the topic once, with its coordinates."""
     run = fresh_folder(spark, "drain")

@@ -26,6 +26,30 @@ from ledgerlake.sources.messages import message_records
 from ledgerlake.sources.tables import Lakehouse
 
 
+# SQL fragments for the reference statements below (DuckDB dialect, session zone UTC).
+_REQUIRED = ("transaction_id IS NOT NULL AND sender_id IS NOT NULL AND receiver_id IS NOT NULL "
+             "AND transaction_amount IS NOT NULL AND transaction_currency IS NOT NULL "
+             "AND transaction_type IS NOT NULL AND transaction_location IS NOT NULL "
+             "AND device_id IS NOT NULL AND NOT isnan(transaction_amount) "
+             "AND transaction_amount > 0")
+_MARK = "(SELECT coalesce(max(transaction_date), DATE '1970-01-01') FROM silver_transactions)"
+_SILVER_SELECT = """
+SELECT c.transaction_id, c.sender_id, c.receiver_id, c.transaction_amount,
+       c.transaction_currency, c.transaction_datetime,
+       CAST(c.transaction_datetime AS DATE) AS transaction_date, m.month_name AS transaction_month,
+       strftime(c.transaction_datetime, '%H:%M:%S') AS transaction_time,
+       CAST(hour(c.transaction_datetime) AS INTEGER) AS transaction_hour,
+       c.transaction_type, c.transaction_location, c.device_id
+FROM {0} c LEFT JOIN (SELECT id, min(month_name) AS month_name FROM months_lookup GROUP BY id) m
+  ON m.id = month(c.transaction_datetime)
+"""
+_ISO_TS = ("CASE WHEN regexp_full_match({0}, '\\d{{4}}-\\d{{2}}-\\d{{2}}([T ]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?Z?)?') "
+           "THEN CAST(try_strptime(replace(replace({0}, 'Z', ''), ' ', 'T'), "
+           "['%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%d']) AS TIMESTAMPTZ) END")
+_ISO_DATE = ("CASE WHEN regexp_full_match({0}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') "
+             "THEN CAST(try_strptime({0}, '%Y-%m-%d') AS DATE) END")
+
+
 def new_lakehouse(spark: SparkSession, purpose: str) -> tuple[Lakehouse, str]:
     """A fresh namespace and a run folder for one job."""
     use_utc(spark)
@@ -44,6 +68,12 @@ def _with_silver(spark: SparkSession, folder: str, purpose: str) -> tuple[Lakeho
 
 # -- silver loads ----------------------------------------------------------
 
+BRONZE_TO_SILVER_SQL = "WITH c AS (SELECT DISTINCT * FROM bronze_transactions WHERE " \
+    "transaction_datetime IS NOT NULL AND transaction_id NOT IN " \
+    "(SELECT transaction_id FROM silver_transactions WHERE transaction_id IS NOT NULL) AND " \
+    + _REQUIRED + ")" + _SILVER_SELECT.format("c")
+
+
 def bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Rows one incremental silver load appends: unloaded ids of any date, cleaned."""
     lake, run = _with_silver(spark, folder, "b2s")
@@ -52,6 +82,13 @@ def bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     return silver.bronze_to_silver(lake, bronze, lookup, run).appended
 
 
+BRONZE_TO_SILVER_STRICT_SQL = "WITH c AS (SELECT DISTINCT * FROM bronze_transactions WHERE " \
+    f"CAST(transaction_datetime AS DATE) > {_MARK} AND (transaction_id IS NULL OR " \
+    "transaction_id NOT IN (SELECT transaction_id FROM silver_transactions WHERE " \
+    f"transaction_date >= {_MARK} AND transaction_id IS NOT NULL)) AND " \
+    + _REQUIRED + ")" + _SILVER_SELECT.format("c")
+
+
 def bronze_to_silver_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Rows the original mark-based load appends: after the mark, minus loaded ids."""
     lake, run = _with_silver(spark, folder, "b2s_strict")
@@ -60,6 +97,14 @@ def bronze_to_silver_strict(spark: SparkSession, folder: str) -> DataFrame:
     return silver.bronze_to_silver(lake, bronze, lookup, run, strict=True).appended
 
 
+DAILY_CATCHUP_LOAD_SQL = "WITH p AS (SELECT DISTINCT * FROM bronze_transactions WHERE " \
+    f"CAST(transaction_datetime AS DATE) > {_MARK} AND transaction_id NOT IN " \
+    "(SELECT transaction_id FROM silver_transactions WHERE transaction_id IS NOT NULL) AND " \
+    + _REQUIRED + "), c AS (SELECT * EXCLUDE (d, f) FROM (SELECT *, " \
+    "CAST(transaction_datetime AS DATE) AS d, min(CAST(transaction_datetime AS DATE)) " \
+    "OVER (PARTITION BY transaction_id) AS f FROM p) WHERE d = f)" + _SILVER_SELECT.format("c")
+
+
 def daily_catchup_load(spark: SparkSession, folder: str) -> DataFrame:
     """Rows a day-by-day catch-up appends after the mark, one silver write per day."""
     lake, run = _with_silver(spark, folder, "catchup")
@@ -68,6 +113,16 @@ def daily_catchup_load(spark: SparkSession, folder: str) -> DataFrame:
     return silver.daily_catchup_load(lake, bronze, lookup, run)
 
 
+SILVER_UPSERT_SQL = "WITH v AS (SELECT * FROM bronze_transactions WHERE " \
+    "transaction_datetime IS NOT NULL AND " + _REQUIRED + "), e AS (" \
+    + _SILVER_SELECT.format("v") + "), pool AS (SELECT * FROM silver_transactions UNION " \
+    "SELECT * FROM e) SELECT * EXCLUDE (r) FROM (SELECT *, row_number() OVER (PARTITION BY " \
+    "transaction_id ORDER BY transaction_datetime DESC NULLS LAST, transaction_amount DESC " \
+    "NULLS LAST, sender_id, receiver_id, transaction_currency, transaction_date, " \
+    "transaction_month, transaction_time, transaction_hour, transaction_type, " \
+    "transaction_location, device_id) AS r FROM pool) WHERE r = 1"
+
+
 def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Silver after merging valid bronze versions: one latest row per transaction id."""
     lake, run = _with_silver(spark, folder, "upsert")
@@ -76,6 +131,9 @@ def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return silver.silver_upsert(lake, bronze, lookup, run)
 
 
+REPAIR_SILVER_DUPLICATES_SQL = "SELECT DISTINCT * FROM silver_transactions"
+
+
 def repair_silver_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Silver after storing every exact duplicate row once."""
     lake, run = _with_silver(spark, folder, "repair")
@@ -84,6 +142,22 @@ def repair_silver_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- client and label landing ---------------------------------------------
 
+LOAD_CLIENTS_SQL = (
+    "SELECT DISTINCT first_name, last_name, phone_number, email, address AS c_address, "
+    + _ISO_DATE.format("date_of_birth") + " AS birth_date, customer_id AS client_id, "
+    + _ISO_TS.format("registration_datetime") + " AS registration_datetime "
+    "FROM raw_customers WHERE customer_id IS NOT NULL")
+
+CONFORM_CLIENTS_SQL = (
+    "SELECT first_name, last_name, phone_number, email, address AS c_address, "
+    + _ISO_DATE.format("date_of_birth") + " AS birth_date, customer_id AS client_id, "
+    + _ISO_TS.format("registration_datetime") + " AS registration_datetime FROM raw_customers")
+
+PARSE_TIMESTAMP_SQL = ("SELECT customer_id, registration_datetime, "
+                       + _ISO_TS.format("registration_datetime")
+                       + " AS registered_at FROM raw_customers")
+
+
 def load_clients(spark: SparkSession, folder: str) -> DataFrame:
     """Client rows one landing run appends to an empty bronze client table."""
     lake, run = new_lakehouse(spark, "clients")
@@ -91,6 +165,12 @@ def load_clients(spark: SparkSession, folder: str) -> DataFrame:
     return clients.load_clients(lake, raw, run).appended.select(*CLIENT_SCHEMA.fieldNames())
 
 
+LOAD_FRAUD_LABELS_SQL = ("SELECT DISTINCT transaction_id, CAST("
+                         + _ISO_DATE.format("labeled_at")
+                         + " AS TIMESTAMPTZ) AS labeled_at FROM fraud_flags "
+                         "WHERE transaction_id IS NOT NULL")
+
+
 def load_fraud_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Label rows one landing run appends to an empty bronze label table."""
     lake, run = new_lakehouse(spark, "labels")
@@ -98,6 +178,15 @@ def load_fraud_labels(spark: SparkSession, folder: str) -> DataFrame:
     return clients.load_fraud_labels(lake, flags, run).appended
 
 
+CLIENT_SNAPSHOT_UPSERT_SQL = (
+    "SELECT * EXCLUDE (r) FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY "
+    "exported_at DESC NULLS LAST, first_name DESC NULLS LAST, last_name DESC NULLS LAST, "
+    "phone_number DESC NULLS LAST, email DESC NULLS LAST, address DESC NULLS LAST, "
+    "date_of_birth DESC NULLS LAST, registration_datetime DESC NULLS LAST, "
+    "current_balance DESC NULLS LAST) AS r FROM raw_customers WHERE customer_id IS NOT NULL) "
+    "WHERE r = 1")
+
+
 def client_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The current-client table after merging all exports."""
     lake, _ = new_lakehouse(spark, "snapshot")
@@ -123,6 +212,12 @@ def bootstrap_lakehouse(spark: SparkSession, folder: str) -> DataFrame:
     return counts
 
 
+SEED_MONTHS_SQL = ("SELECT CAST(id AS INTEGER) AS id, month_name FROM (VALUES (1, 'JAN'), "
+                   "(2, 'FEB'), (3, 'MAR'), (4, 'APR'), (5, 'MAY'), (6, 'JUN'), (7, 'JUL'), "
+                   "(8, 'AUG'), (9, 'SEP'), (10, 'OCT'), (11, 'NOV'), (12, 'DEC')) "
+                   "t(id, month_name)")
+
+
 def seed_months(spark: SparkSession, folder: str) -> DataFrame:
     """The month lookup after seeding it twice over the given (doubled) rows."""
     lake, _ = new_lakehouse(spark, "months")
@@ -133,6 +228,9 @@ def seed_months(spark: SparkSession, folder: str) -> DataFrame:
     return lake.table(MONTHS_LOOKUP.name)
 
 
+TABLE_ROUND_TRIP_SQL = "SELECT * FROM bronze_transactions"
+
+
 def table_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze rows saved to a catalog table and read back by name."""
     lake, _ = new_lakehouse(spark, "roundtrip")
@@ -141,6 +239,10 @@ def table_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(f"{lake.namespace}.bronze_copy")
 
 
+PARTITIONED_BRONZE_LAYOUT_SQL = ("SELECT CAST(transaction_datetime AS DATE) AS partition_date, "
+                                 "count(*) AS rows FROM bronze_transactions GROUP BY 1")
+
+
 def partitioned_bronze_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per day partition of a bronze table partitioned by transaction day."""
     lake, _ = new_lakehouse(spark, "layout")
@@ -152,6 +254,9 @@ def partitioned_bronze_layout(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count("*").alias("rows")))
 
 
+CREATE_TABLE_AS_SELECT_SQL = "SELECT * FROM bronze_transactions WHERE transaction_amount > 90"
+
+
 def create_table_as_select(spark: SparkSession, folder: str) -> DataFrame:
     """``large_amounts`` after a create from amounts > 90 and a second create from > 50."""
     lake, _ = new_lakehouse(spark, "ctas")
@@ -161,6 +266,9 @@ def create_table_as_select(spark: SparkSession, folder: str) -> DataFrame:
     return lake.table("large_amounts")
 
 
+RECREATE_TABLE_SQL = "SELECT * FROM bronze_transactions WHERE transaction_type = 'transfer'"
+
+
 def recreate_table(spark: SparkSession, folder: str) -> DataFrame:
     """``bronze_copy`` dropped, recreated empty, then given only the transfer rows."""
     lake, _ = new_lakehouse(spark, "recreate")
@@ -173,6 +281,11 @@ def recreate_table(spark: SparkSession, folder: str) -> DataFrame:
     return lake.table(spec.name)
 
 
+APPEND_BY_NAME_SQL = ("SELECT device_id, receiver_id, sender_id, transaction_amount, "
+                      "transaction_currency, transaction_datetime, transaction_id, "
+                      "transaction_location, transaction_type FROM bronze_transactions")
+
+
 def append_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze rows appended by name to a table whose columns are in alphabetical order."""
     lake, _ = new_lakehouse(spark, "byname")
@@ -196,6 +309,26 @@ def csv_to_table(spark: SparkSession, folder: str) -> DataFrame:
     return lake.table("customers_csv")
 
 
+QUARANTINE_BAD_TRANSACTIONS_SQL = """
+SELECT * FROM (
+  SELECT *, list_filter([
+    CASE WHEN transaction_id IS NULL THEN 'missing_value:transaction_id' END,
+    CASE WHEN sender_id IS NULL THEN 'missing_value:sender_id' END,
+    CASE WHEN receiver_id IS NULL THEN 'missing_value:receiver_id' END,
+    CASE WHEN transaction_amount IS NULL OR isnan(transaction_amount)
+         THEN 'missing_value:transaction_amount' END,
+    CASE WHEN transaction_currency IS NULL THEN 'missing_value:transaction_currency' END,
+    CASE WHEN transaction_type IS NULL THEN 'missing_value:transaction_type' END,
+    CASE WHEN transaction_location IS NULL THEN 'missing_value:transaction_location' END,
+    CASE WHEN device_id IS NULL THEN 'missing_value:device_id' END,
+    CASE WHEN NOT isnan(transaction_amount) AND transaction_amount <= 0 THEN 'negative_value' END,
+    CASE WHEN transaction_datetime IS NULL THEN 'missing_time' END,
+    CASE WHEN sender_id = receiver_id THEN 'self_transfer' END], lambda x: x IS NOT NULL) AS reasons
+  FROM (SELECT DISTINCT * FROM bronze_transactions))
+WHERE len(reasons) > 0
+"""
+
+
 def quarantine_bad_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct bronze rows that cannot reach silver, with every reason, as a stored table."""
     lake, _ = new_lakehouse(spark, "quarantine")
