@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.rules import (DROPPED_AT, FINDING_TYPE, FINDINGS, HELPERS, WEIGHT, Rule,
-                                        ValidateColumnTypes)
+                                        ValidateColumnTypes, q)
 
 
 class CleaningChain:
@@ -38,7 +38,7 @@ class CleaningChain:
         if df is None:
             raise ValueError("no input DataFrame was given to the cleaning chain")
         data = list(df.columns)
-        frame = df.select(*data, F.lit(1).cast("bigint").alias(WEIGHT),
+        frame = df.select(*[q(c) for c in data], F.lit(1).cast("bigint").alias(WEIGHT),
                           F.lit(None).cast("int").alias(DROPPED_AT),
                           F.array().cast(FINDING_TYPE).alias(FINDINGS))
         names = []
@@ -61,14 +61,14 @@ class CleaningResult:
     @property
     def clean(self) -> DataFrame:
         """Rows every rule kept, with their values as the rules left them."""
-        return self.frame.where(F.col(DROPPED_AT).isNull()).select(*self.columns)
+        return self.frame.where(F.col(DROPPED_AT).isNull()).select(*[q(c) for c in self.columns])
 
     @property
     def rejected(self) -> DataFrame:
         """Dropped rows with the rule that dropped them and how many input rows they stand for."""
         names = F.array(*[F.lit(n) for n in self.rule_names])
         return (self.frame.where(F.col(DROPPED_AT).isNotNull())
-                .select(*self.columns,
+                .select(*[q(c) for c in self.columns],
                         F.element_at(names, F.col(DROPPED_AT)).alias("rejected_by"),
                         F.col(WEIGHT).alias("copies")))
 
@@ -80,10 +80,11 @@ class CleaningResult:
         """
         ids = id_columns or []
         return (self.frame.where(F.size(FINDINGS) > 0)
-                .select(*ids, F.col(WEIGHT).alias("rows"), F.explode(FINDINGS).alias("_f"))
+                .select(*[q(c) for c in ids], F.col(WEIGHT).alias("rows"),
+                        F.explode(FINDINGS).alias("_f"))
                 .select(F.col("_f.position").alias("position"), F.col("_f.rule").alias("rule"),
                         F.col("_f.column_name").alias("column_name"),
-                        F.col("_f.error_type").alias("error_type"), *ids, "rows"))
+                        F.col("_f.error_type").alias("error_type"), *[q(c) for c in ids], "rows"))
 
     def counts(self) -> DataFrame:
         """Rows entering and leaving each rule, from one aggregation pass."""
@@ -109,4 +110,5 @@ class CleaningResult:
         """
         self.frame.write.mode("overwrite").parquet(path)
         spark = self.frame.sparkSession
-        return CleaningResult(spark.read.parquet(path), self.columns, self.rule_names)
+        stored = spark.read.schema(self.frame.schema).parquet(path)
+        return CleaningResult(stored, self.columns, self.rule_names)

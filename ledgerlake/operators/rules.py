@@ -41,13 +41,18 @@ SELF_TRANSFER = "self_transfer"
 TYPE_MISMATCH = "type_mismatch"
 
 
+def q(name: str) -> Column:
+    """A column by its exact name, even when the name holds dots or spaces."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _is_float(df: DataFrame, column: str) -> bool:
     return isinstance(df.schema[column].dataType, (DoubleType, FloatType))
 
 
 def _missing(df: DataFrame, column: str) -> Column:
     """True where the value is absent: null, or NaN for floating-point columns."""
-    c = F.col(column)
+    c = q(column)
     return (c.isNull() | F.isnan(c)) if _is_float(df, column) else c.isNull()
 
 
@@ -118,7 +123,7 @@ class RowRule(Rule):
             out = out.withColumn(DROPPED_AT, F.when(active & any_fail, F.lit(position))
                                  .otherwise(F.col(DROPPED_AT)))
         for column, value in self.replacements(frame).items():
-            out = out.withColumn(column, F.when(active, value).otherwise(F.col(column)))
+            out = out.withColumn(column, F.when(active, value).otherwise(q(column)))
         return out
 
 
@@ -143,10 +148,10 @@ class DropDuplicates(Rule):
         passive = frame.where(F.col(DROPPED_AT).isNotNull())
         # One shuffle on the row's values; partial aggregation folds copies
         # map-side, so a hot group never travels as many rows.
-        grouped = active.groupBy(*keys).agg(
+        grouped = active.groupBy(*[q(c) for c in keys]).agg(
             F.sum(WEIGHT).alias("_copies"),
             F.first(F.col(FINDINGS)).alias("_prior"),
-            *[F.first(F.col(c)).alias(c) for c in others])
+            *[F.first(q(c)).alias(c) for c in others])
         dup = _finding(position, self.name, None, DUPLICATE_ROW)
         variants = F.array(
             F.struct(F.lit(1).cast("bigint").alias("w"), F.lit(None).cast("int").alias("d"),
@@ -154,11 +159,12 @@ class DropDuplicates(Rule):
             F.struct((F.col("_copies") - 1).cast("bigint").alias("w"),
                      F.lit(position).alias("d"),
                      F.concat(F.col("_prior"), F.array(dup)).alias("f")))
-        folded = (grouped.select(*data, F.explode(variants).alias("_v"))
+        cols = [q(c) for c in data]
+        folded = (grouped.select(*cols, F.explode(variants).alias("_v"))
                   .where(F.col("_v.w") > 0)
-                  .select(*data, F.col("_v.w").alias(WEIGHT), F.col("_v.d").alias(DROPPED_AT),
+                  .select(*cols, F.col("_v.w").alias(WEIGHT), F.col("_v.d").alias(DROPPED_AT),
                           F.col("_v.f").alias(FINDINGS)))
-        return folded.unionByName(passive.select(*data, *HELPERS))
+        return folded.unionByName(passive.select(*cols, *HELPERS))
 
 
 class DropMissing(RowRule):
@@ -194,8 +200,8 @@ class KeepPositive(RowRule):
     def checks(self, df):
         out = []
         for c in self.columns:
-            out.append(Check(c, F.col(c).isNull(), MISSING_VALUE))
-            out.append(Check(c, F.col(c) <= 0, NEGATIVE_VALUE))
+            out.append(Check(c, q(c).isNull(), MISSING_VALUE))
+            out.append(Check(c, q(c) <= 0, NEGATIVE_VALUE))
         return out
 
 
@@ -218,8 +224,8 @@ class ValidateRegex(RowRule):
     def checks(self, df):
         out = []
         for c, pattern in self.patterns.items():
-            out.append(Check(c, F.col(c).isNull(), MISSING_VALUE))
-            out.append(Check(c, ~F.col(c).rlike(pattern), self.error_type))
+            out.append(Check(c, q(c).isNull(), MISSING_VALUE))
+            out.append(Check(c, ~q(c).rlike(pattern), self.error_type))
         return out
 
 
@@ -238,10 +244,10 @@ class ValidateDates(RowRule):
 
     def _parsed(self, column: str) -> Column:
         from ledgerlake.functions.times import strict_date
-        return strict_date(F.col(column), self.date_format)
+        return strict_date(q(column), self.date_format)
 
     def checks(self, df):
-        return [Check(c, F.col(c).isNotNull() & self._parsed(c).isNull(), INVALID_DATE)
+        return [Check(c, q(c).isNotNull() & self._parsed(c).isNull(), INVALID_DATE)
                 for c in self.columns]
 
     def replacements(self, df):
@@ -257,7 +263,7 @@ class RejectSelfTransfers(RowRule):
         self.left, self.right = left, right
 
     def checks(self, df):
-        same = F.col(self.left).isNotNull() & (F.col(self.left) == F.col(self.right))
+        same = q(self.left).isNotNull() & (q(self.left) == q(self.right))
         return [Check(self.left, same, SELF_TRANSFER)]
 
 
@@ -279,7 +285,7 @@ class ExpressionRule(RowRule):
         self.drops = drops
 
     def checks(self, df):
-        return [Check(self.column, F.col(self.column).isNull(), MISSING_VALUE),
+        return [Check(self.column, q(self.column).isNull(), MISSING_VALUE),
                 Check(self.column, ~self.passes, self.error_type)]
 
 

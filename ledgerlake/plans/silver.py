@@ -46,7 +46,8 @@ def _store(df: DataFrame, path: str, partition_by: str | None = None) -> DataFra
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The schema is given so that an empty result reads back as an empty frame.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def _clean_and_append(lake: Lakehouse, candidates: DataFrame, lookup: DataFrame,
@@ -59,8 +60,8 @@ def _clean_and_append(lake: Lakehouse, candidates: DataFrame, lookup: DataFrame,
     rows = to_silver(result.clean, lookup)
     staged = _store(rows, f"{folder}/appended")
     lake.append_by_name(staged, SILVER_TRANSACTIONS.name)
-    return LoadRun(staged.select(*SILVER_COLUMNS), counts,
-                   lake.spark.read.json(f"{folder}/violations"), folder)
+    stored = lake.spark.read.schema(violations.schema).json(f"{folder}/violations")
+    return LoadRun(staged.select(*SILVER_COLUMNS), counts, stored, folder)
 
 
 def bronze_to_silver(lake: Lakehouse, bronze: DataFrame, lookup: DataFrame, folder: str,

@@ -47,7 +47,7 @@ class Lakehouse:
         return f"`{self.namespace}`.`{table}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.namespace)
+        return self.spark.catalog.tableExists(f"{self.namespace}.{table}")
 
     def path(self, table: str) -> str:
         return f"{self.location}/{table}"

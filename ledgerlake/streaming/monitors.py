@@ -31,15 +31,15 @@ WINDOW_SCHEMA = "window_start timestamp, records bigint, malformed bigint, batch
 
 
 def malformed_per_hour(records: DataFrame, out_path: str, checkpoint: str,
-                       watermark: str = "2 days", stream_id: str = "s0",
-                       available_now: bool = True) -> StreamingQuery:
+                       stream_id: str = "s0", available_now: bool = True) -> StreamingQuery:
     """Count records and malformed records per UTC hour of the broker time.
 
     Update mode writes each changed window per micro-batch; the current
-    count of a window is the one from its latest batch.
+    count of a window is the one from its latest batch.  No record is
+    dropped as late: the state holds one small row per hour (under 9,000 a
+    year), so it needs no watermark to stay bounded.
     """
     counts = (records.select("timestamp", malformed_reason("value").isNotNull().alias("bad"))
-              .withWatermark("timestamp", watermark)
               .groupBy(F.window("timestamp", "1 hour"))
               .agg(F.count("*").alias("records"), F.count_if("bad").alias("malformed")))
 
