@@ -113,7 +113,7 @@ def generate_transactions(spark: SparkSession, raw_clients: DataFrame, n: int, s
         uuid_text(seed, "txn", r).alias("transaction_id"),
         uuid_text(seed, "outsider", r).alias("outsider"),
         (draw(seed, "amount", r) % 100 + 1).cast("double").alias("transaction_amount"),
-        (F.lit(start_s) * F.lit(1000000) + draw(seed, "time", r) % F.lit(span * 1000000))
+        (F.lit(start_s * 1000000) + draw(seed, "time", r) % F.lit(span * 1000000))
         .alias("_micros"),
         _pick(["purchase", "transfer"], draw(seed, "type", r)).alias("transaction_type"),
         _pick(CITIES, draw(seed, "loc", r)).alias("transaction_location"),
