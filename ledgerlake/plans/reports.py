@@ -375,6 +375,40 @@ def conform_fraud_labels(spark: SparkSession, folder: str) -> DataFrame:
     return transforms.conform_fraud_labels(flags)
 
 
+_KNOWN_FIELDS = ", ".join(f"'{c}'" for c in BRONZE_COLUMNS)
+_ISO_TS_SQL = ("CASE WHEN regexp_full_match({0}, '\\d{{4}}-\\d{{2}}-\\d{{2}}([T ]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?Z?)?') "
+               "THEN CAST(try_strptime(replace(replace({0}, 'Z', ''), ' ', 'T'), "
+               "['%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%d']) AS TIMESTAMPTZ) END")
+
+# Messages classified and decoded: every record with its malformed reason
+# (or null) and, for decodable records, the nine typed bronze fields.
+PARSED_MESSAGES_SQL = f"""
+raw AS (SELECT *, try(decode(value)) AS txt FROM transaction_messages),
+cls AS (SELECT *, CASE WHEN value IS NULL THEN 'null_value'
+                       WHEN octet_length(value) = 0 THEN 'empty_value'
+                       WHEN txt IS NULL OR NOT json_valid(txt) OR json_type(txt) <> 'OBJECT'
+                         THEN 'invalid_json'
+                       WHEN len(list_intersect(json_keys(txt), [{_KNOWN_FIELDS}])) = 0
+                         THEN 'no_known_fields' END AS reason FROM raw),
+parsed AS (SELECT topic, "partition", "offset", "timestamp", key, value, reason,
+  {", ".join(
+      f"CASE WHEN reason IS NULL THEN json_extract_string(txt, '$.{c}') END AS {c}"
+      if c not in ("transaction_amount", "transaction_datetime") else
+      ("CASE WHEN reason IS NULL AND json_type(txt, '$.transaction_amount') IN "
+       "('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') "
+       "THEN CAST(json_extract(txt, '$.transaction_amount') AS DOUBLE) END AS transaction_amount"
+       if c == "transaction_amount" else
+       "CASE WHEN reason IS NULL THEN "
+       + _ISO_TS_SQL.format("json_extract_string(txt, '$.transaction_datetime')")
+       + " END AS transaction_datetime")
+      for c in BRONZE_COLUMNS)}
+  FROM cls)
+"""
+
+PARSE_JSON_SQL = (f"WITH {PARSED_MESSAGES_SQL} SELECT \"partition\", \"offset\", "
+                  f"{', '.join(BRONZE_COLUMNS)}, reason IS NOT NULL AS malformed FROM parsed")
+
+
 def parse_json(spark: SparkSession, folder: str) -> DataFrame:
     """Message payloads as the nine typed bronze columns, with a malformed flag."""
     (messages,) = _tables(spark, folder, "transaction_messages")
@@ -405,6 +439,17 @@ def parse_json_by_sample(spark: SparkSession, folder: str) -> DataFrame:
     return parse_with_schema(messages, schema, keep=["partition", "offset"])
 
 
+MESSAGE_LATENESS_SQL = f"""
+WITH {PARSED_MESSAGES_SQL}
+SELECT CAST("timestamp" AS DATE) AS broker_date, count(*) AS records,
+       count(transaction_datetime) AS timed,
+       count(*) FILTER (WHERE epoch_us("timestamp") - epoch_us(transaction_datetime) > 3600000000)
+         AS late,
+       max((epoch_us("timestamp") - epoch_us(transaction_datetime)) / 1e6) AS max_lag_seconds
+FROM parsed GROUP BY 1
+"""
+
+
 def message_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Per broker date: records, timed records, late ones and the largest lag in seconds."""
     (messages,) = _tables(spark, folder, "transaction_messages")
@@ -418,6 +463,10 @@ def message_lateness(spark: SparkSession, folder: str) -> DataFrame:
                  F.max(F.when(timed, lag)).alias("max_lag_seconds")))
 
 
+MALFORMED_MESSAGES_SQL = (f"WITH {PARSED_MESSAGES_SQL} SELECT topic, \"partition\", \"offset\", "
+                          "value AS raw_value, reason FROM parsed WHERE reason IS NOT NULL")
+
+
 def malformed_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Records that cannot become bronze rows, with raw bytes and the reason (a batch read)."""
     (messages,) = _tables(spark, folder, "transaction_messages")

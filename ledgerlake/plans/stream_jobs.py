@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.plans.reports import PARSED_MESSAGES_SQL
+from ledgerlake.schemas import BRONZE_COLUMNS
 from ledgerlake.session import fresh_folder, use_utc
 from ledgerlake.sources.files import read_table
 from ledgerlake.sources.messages import file_source
@@ -34,6 +36,10 @@ def drain_messages(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/records").select(*ingest.RECORD_COLUMNS)
 
 
+STREAM_TO_BRONZE_SQL = (f"WITH {PARSED_MESSAGES_SQL} SELECT {', '.join(BRONZE_COLUMNS)} "
+                        "FROM parsed WHERE reason IS NULL")
+
+
 def stream_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """The bronze table after streaming the topic into it, malformed records set aside."""
     run = fresh_folder(spark, "ingest")
@@ -42,6 +48,14 @@ def stream_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.read_bronze(spark, f"{run}/bronze")
 
 
+STREAM_MALFORMED_COUNT_SQL = f"""
+WITH {PARSED_MESSAGES_SQL}
+SELECT date_trunc('hour', "timestamp") AS window_start, count(*) AS records,
+       count(reason) AS malformed
+FROM parsed GROUP BY 1
+"""
+
+
 def stream_malformed_count(spark: SparkSession, folder: str) -> DataFrame:
     """Records and malformed records per broker hour, from the live stream."""
     run = fresh_folder(spark, "malformed")
@@ -50,6 +64,16 @@ def stream_malformed_count(spark: SparkSession, folder: str) -> DataFrame:
     return monitors.latest_windows(spark, f"{run}/windows")
 
 
+_FIRSTS = f"""
+{PARSED_MESSAGES_SQL},
+firsts AS (SELECT * EXCLUDE (r) FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id
+             ORDER BY "timestamp", "partition", "offset") AS r
+           FROM parsed WHERE reason IS NULL AND transaction_id IS NOT NULL) WHERE r = 1)
+"""
+
+STREAM_DEDUPE_SQL = f"WITH {_FIRSTS} SELECT {', '.join(BRONZE_COLUMNS)} FROM firsts"
+
+
 def stream_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """The first delivery of each transaction id from the stream."""
     run = fresh_folder(spark, "dedupe")
@@ -59,6 +83,15 @@ def stream_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     return monitors.deduplicated(spark, f"{run}/changes")
 
 
+STREAM_HOURLY_VOLUME_SQL = f"""
+WITH {_FIRSTS}
+SELECT date_trunc('hour', transaction_datetime) AS window_start, count(*) AS transactions,
+       CAST(coalesce(sum(round(CAST(CASE WHEN NOT isnan(transaction_amount)
+            THEN transaction_amount END AS DECIMAL(38,18)), 2)), 0) AS DECIMAL(18,2)) AS amount_total
+FROM firsts WHERE transaction_datetime IS NOT NULL GROUP BY 1
+"""
+
+
 def stream_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions and money per event-time hour from the deduplicated stream."""
     run = fresh_folder(spark, "hourly")
@@ -68,6 +101,22 @@ def stream_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
     return monitors.hourly_volume(spark, f"{run}/hourly")
 
 
+STREAM_BALANCE_UPDATES_SQL = f"""
+WITH {_FIRSTS},
+ok AS (SELECT *, round(CAST(transaction_amount AS DECIMAL(38,18)), 2) AS amt FROM firsts
+       WHERE sender_id IS NOT NULL AND receiver_id IS NOT NULL
+         AND transaction_datetime IS NOT NULL AND transaction_amount > 0
+         AND NOT isnan(transaction_amount)),
+c AS (SELECT DISTINCT customer_id FROM raw_customers WHERE customer_id IS NOT NULL),
+e AS (SELECT receiver_id AS customer_id, amt AS received, 0 AS sent FROM ok
+      UNION ALL SELECT sender_id, 0, amt FROM ok)
+SELECT customer_id, CAST(sum(received) AS DECIMAL(18,2)) AS received,
+       CAST(sum(sent) AS DECIMAL(18,2)) AS sent,
+       CAST(sum(received) - sum(sent) AS DECIMAL(18,2)) AS net_change
+FROM e WHERE customer_id IN (SELECT customer_id FROM c) GROUP BY customer_id
+"""
+
+
 def stream_balance_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Per-client money received, sent and net, kept current from the stream."""
     run = fresh_folder(spark, "balances")

@@ -71,6 +71,18 @@ CASES = {
     "quarantine_bad_transactions": (table_jobs.quarantine_bad_transactions,
                                     table_jobs.QUARANTINE_BAD_TRANSACTIONS_SQL),
     "drain_messages": (stream_jobs.drain_messages, stream_jobs.DRAIN_MESSAGES_SQL),
+    "parse_json": (reports.parse_json, reports.PARSE_JSON_SQL),
+    "message_lateness": (reports.message_lateness, reports.MESSAGE_LATENESS_SQL),
+    "malformed_message_quarantine": (table_jobs.malformed_message_quarantine,
+                                     reports.MALFORMED_MESSAGES_SQL),
+    "stream_to_bronze": (stream_jobs.stream_to_bronze, stream_jobs.STREAM_TO_BRONZE_SQL),
+    "stream_malformed_count": (stream_jobs.stream_malformed_count,
+                               stream_jobs.STREAM_MALFORMED_COUNT_SQL),
+    "stream_dedupe": (stream_jobs.stream_dedupe, stream_jobs.STREAM_DEDUPE_SQL),
+    "stream_hourly_volume": (stream_jobs.stream_hourly_volume,
+                             stream_jobs.STREAM_HOURLY_VOLUME_SQL),
+    "stream_balance_updates": (stream_jobs.stream_balance_updates,
+                               stream_jobs.STREAM_BALANCE_UPDATES_SQL),
 }
 
 
