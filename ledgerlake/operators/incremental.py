@@ -25,10 +25,19 @@ def high_water_mark(silver: DataFrame, date_column: str = "transaction_date") ->
     return high_water_mark_frame(silver, date_column).first()["mark"]
 
 
+def start_of_day(day: dt.date):
+    """The UTC instant at which ``day`` begins, as a timestamp literal."""
+    return F.lit(f"{day.isoformat()}T00:00:00Z").cast("timestamp")
+
+
 def incremental_slice(bronze: DataFrame, mark: dt.date,
                       ts_column: str = "transaction_datetime") -> DataFrame:
-    """Bronze rows whose UTC date is strictly after ``mark``; null times never pass."""
-    return bronze.where(F.to_date(F.col(ts_column)) > F.lit(mark))
+    """Bronze rows whose UTC date is strictly after ``mark``; null times never pass.
+
+    Written as a bound on the timestamp itself (not on its date) so that the
+    comparison reaches the Parquet reader as a pushed filter.
+    """
+    return bronze.where(F.col(ts_column) >= start_of_day(mark + dt.timedelta(days=1)))
 
 
 def loaded_ids(silver: DataFrame, since: dt.date, key: str = "transaction_id",
@@ -59,7 +68,7 @@ def late_arrival_backfill(bronze: DataFrame, silver: DataFrame, mark: dt.date,
     if lookback_days is None:
         return timed.join(silver.select(key), on=key, how="left_anti")
     bound = mark - dt.timedelta(days=lookback_days)
-    recent = timed.where(F.to_date(F.col(ts_column)) >= F.lit(bound))
+    recent = timed.where(F.col(ts_column) >= start_of_day(bound))
     return incremental_anti_join(recent, silver, bound, key)
 
 

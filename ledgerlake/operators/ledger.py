@@ -27,17 +27,19 @@ def opening_balances(raw_clients: DataFrame) -> DataFrame:
     """Each client's opening balance in cents from its latest export.
 
     Ties on the export time go to the greater balance; null or NaN count as 0.
-    ``max_by`` over a struct is a plain hash aggregate with partial
-    aggregation, so a client with many exports costs nothing extra.
     """
     bal = F.col("current_balance")
     usable = F.when(bal.isNull() | F.isnan(bal), F.lit(0.0)).otherwise(bal)
-    latest = (raw_clients.where(F.col("customer_id").isNotNull())
-              .groupBy("customer_id")
-              .agg(F.max(F.struct(F.col("exported_at").alias("t"),
-                                  usable.alias("b"))).alias("_latest")))
+    # Two fixed-width hash aggregations: the greatest balance per export
+    # time, then the balance of the latest export time.
+    per_export = (raw_clients.where(F.col("customer_id").isNotNull())
+                  .groupBy("customer_id", "exported_at")
+                  .agg(F.max(usable).alias("_balance")))
+    latest = (per_export.groupBy("customer_id")
+              .agg(F.max_by("_balance", "exported_at").alias("_balance"),
+                   F.max("exported_at").alias("_t")))
     return latest.select("customer_id",
-                         F.coalesce(cents(F.col("_latest.b")), F.lit(0).cast(MONEY))
+                         F.coalesce(cents(F.col("_balance")), F.lit(0).cast(MONEY))
                          .alias("opening_balance"))
 
 

@@ -146,19 +146,25 @@ class DropDuplicates(Rule):
         others = [c for c in data if c not in keys]
         active = frame.where(F.col(DROPPED_AT).isNull())
         passive = frame.where(F.col(DROPPED_AT).isNotNull())
-        # One shuffle on the row's values; partial aggregation folds copies
-        # map-side, so a hot group never travels as many rows.
-        grouped = active.groupBy(*[q(c) for c in keys]).agg(
-            F.sum(WEIGHT).alias("_copies"),
-            F.first(F.col(FINDINGS)).alias("_prior"),
-            *[F.first(q(c)).alias(c) for c in others])
+        # Earlier findings depend only on a row's values, so copies carry equal
+        # findings and they can join the grouping key.  With every data column
+        # as key the only aggregate is a sum, which keeps this a hash
+        # aggregation with map-side partial sums: a hot group never travels as
+        # many rows.
+        if others:
+            grouped = active.groupBy(*[q(c) for c in keys]).agg(
+                F.sum(WEIGHT).alias("_copies"), F.first(F.col(FINDINGS)).alias(FINDINGS),
+                *[F.first(q(c)).alias(c) for c in others])
+        else:
+            grouped = active.groupBy(*[q(c) for c in keys], F.col(FINDINGS)).agg(
+                F.sum(WEIGHT).alias("_copies"))
         dup = _finding(position, self.name, None, DUPLICATE_ROW)
         variants = F.array(
             F.struct(F.lit(1).cast("bigint").alias("w"), F.lit(None).cast("int").alias("d"),
-                     F.col("_prior").alias("f")),
+                     F.col(FINDINGS).alias("f")),
             F.struct((F.col("_copies") - 1).cast("bigint").alias("w"),
                      F.lit(position).alias("d"),
-                     F.concat(F.col("_prior"), F.array(dup)).alias("f")))
+                     F.concat(F.col(FINDINGS), F.array(dup)).alias("f")))
         cols = [q(c) for c in data]
         folded = (grouped.select(*cols, F.explode(variants).alias("_v"))
                   .where(F.col("_v.w") > 0)
