@@ -42,7 +42,7 @@ def hourly_activity(txns: DataFrame) -> DataFrame:
                  F.avg("transaction_amount").alias("amount_avg")))
 
 
-def approx_distinct_counterparties(txns: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_counterparties(txns: DataFrame, rsd: float = 0.015) -> DataFrame:
     """HyperLogLog++ estimate of distinct receivers per sender, with exact transaction counts."""
     return (txns.groupBy("sender_id")
             .agg(F.approx_count_distinct("receiver_id", rsd).alias("receivers"),

@@ -123,8 +123,13 @@ def duplicate_id_conflicts(bronze: DataFrame, key: str = "transaction_id") -> Da
                          F.array_compact(F.array(*diffs)).alias("differing_columns"))
 
 
-def column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per column: rows, exact nulls and an approximate count of distinct non-null values."""
+def column_profile(df: DataFrame, rsd: float = 0.015) -> DataFrame:
+    """Per column: rows, exact nulls and an approximate count of distinct non-null values.
+
+    HyperLogLog++ with a 1.5% relative standard error keeps a 5% error
+    allowance beyond three standard errors at a fraction of the memory of a
+    1% setting.
+    """
     aggs = [F.count("*").alias("_rows")]
     for i, c in enumerate(df.columns):
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"_nulls_{i}"))

@@ -21,40 +21,47 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.analytics import flagged_ids, one_row_per_id
 from ledgerlake.operators.ledger import classify_counterparties
 
-FEATURES = ["log_amount", "round_amount", "hour", "night", "device_senders", "device_txns",
+FEATURES = ["amount", "large_amount", "hour", "small_hours", "device_senders", "shared_device",
             "away_from_home", "sender_client", "receiver_client", "sender_txns"]
 
 
+def _place(c):
+    """Location text compared without case or surrounding white space."""
+    return F.lower(F.trim(F.col(c)))
+
+
 def transaction_features(silver: DataFrame, raw_clients: DataFrame) -> DataFrame:
     """One feature row per transaction id, with its earliest transaction date.
 
     Device and sender statistics are aggregated once per device and per
     sender and joined back, so a busy sender or device is one aggregate row.
+    Labels are not used, so the same features serve training and scoring.
     """
     rows = silver.where(F.col("transaction_id").isNotNull())
     first_date = rows.groupBy("transaction_id").agg(F.min("transaction_date").alias("first_date"))
     txns = one_row_per_id(rows, list(silver.columns))
     devices = (rows.groupBy("device_id")
-               .agg(F.countDistinct("sender_id").alias("device_senders"),
-                    F.countDistinct("transaction_id").alias("device_txns")))
-    usual = (rows.groupBy("sender_id", "transaction_location").agg(F.count("*").alias("_n"))
+               .agg(F.countDistinct("sender_id").alias("device_senders")))
+    usual = (rows.groupBy("sender_id", _place("transaction_location").alias("_loc"))
+             .agg(F.count("*").alias("_n"))
              .groupBy("sender_id")
-             .agg(F.max_by("transaction_location", F.struct("_n", "transaction_location"))
-                  .alias("_home"), F.sum("_n").alias("sender_txns")))
+             .agg(F.max_by("_loc", F.struct("_n", "_loc")).alias("_home"),
+                  F.sum("_n").alias("sender_txns")))
     tagged = classify_counterparties(txns, raw_clients)
     amount = F.col("transaction_amount")
     hour = F.hour("transaction_datetime")
     feats = (tagged.join(devices, "device_id", "left").join(usual, "sender_id", "left")
              .join(first_date, "transaction_id"))
+    senders = F.coalesce("device_senders", F.lit(0)).cast("double")
     return feats.select(
         "transaction_id", "first_date",
-        F.log1p(F.greatest(amount, F.lit(0.0))).alias("log_amount"),
-        (amount == F.floor(amount)).cast("double").alias("round_amount"),
+        F.when(F.isnan(amount), None).otherwise(amount).cast("double").alias("amount"),
+        (amount >= 80).cast("double").alias("large_amount"),
         hour.cast("double").alias("hour"),
-        ((hour < 6) | (hour >= 22)).cast("double").alias("night"),
-        F.coalesce("device_senders", F.lit(0)).cast("double").alias("device_senders"),
-        F.coalesce("device_txns", F.lit(0)).cast("double").alias("device_txns"),
-        (F.col("transaction_location") != F.col("_home")).cast("double").alias("away_from_home"),
+        (hour < 5).cast("double").alias("small_hours"),
+        senders.alias("device_senders"),
+        (senders > 1).cast("double").alias("shared_device"),
+        (_place("transaction_location") != F.col("_home")).cast("double").alias("away_from_home"),
         F.col("counterparty_class").isin("internal", "outgoing").cast("double")
         .alias("sender_client"),
         F.col("counterparty_class").isin("internal", "incoming").cast("double")
@@ -72,7 +79,7 @@ def train_fraud_model(features: DataFrame, fraud_flags: DataFrame, before: dt.da
              .na.fill(0.0, FEATURES))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=30, maxDepth=4,
+        GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=3,
                       seed=seed),
     ]).fit(train)
     if model_path:

@@ -75,6 +75,7 @@ _COLS = ["ts_us", "partition", "offset", "sender_id", "receiver_id", "transactio
 
 
 def _best_delivery(retention_ms: int):
+    import numpy as np
     import pandas as pd
 
     def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -85,33 +86,45 @@ def _best_delivery(retention_ms: int):
         for pdf in pdfs:
             if pdf.empty:
                 continue
-            top = pdf.sort_values(_ORDER, kind="mergesort").iloc[0]
-            cand = tuple(None if pd.isna(top[c]) and c != "transaction_amount" else top[c]
-                         for c in _COLS)
-            if best is None or tuple(cand[:3]) < tuple(best[:3]):
+            i = int(np.lexsort((pdf["offset"].to_numpy(), pdf["partition"].to_numpy(),
+                                pdf["ts_us"].to_numpy()))[0])
+            row = pdf.iloc[i]
+            cand = tuple(_py(row[c], c in _INT_COLS) for c in _COLS)
+            if best is None or cand[:3] < best[:3]:
                 best = cand
         if best is None:
             return
         old = state.get if state.exists else None
-        if old is None or tuple(best[:3]) < tuple(old[:3]):
-            out = []
+        if old is None or best[:3] < tuple(old[:3]):
+            rows = [(key[0], *best, 1)]
             if old is not None:
-                out.append((key[0], *old, -1))
-            out.append((key[0], *best, 1))
-            state.update(tuple(_py(v) for v in best))
-            yield pd.DataFrame(out, columns=["transaction_id", *_COLS, "sign"])
-        ts_ms = int((old[0] if old is not None and old[0] < best[0] else best[0]) // 1000)
+                rows.insert(0, (key[0], *old, -1))
+            state.update(best)
+            yield pd.DataFrame.from_records(rows, columns=_OUT_COLS)
+            first_ts = best[0]
+        else:
+            first_ts = old[0]
         floor = state.getCurrentWatermarkMs() + 1
-        state.setTimeoutTimestamp(max(ts_ms + retention_ms, floor))
+        state.setTimeoutTimestamp(max(first_ts // 1000 + retention_ms, floor))
 
     return step
 
 
-def _py(v):
-    """Plain Python values for the state row."""
+_OUT_COLS = ["transaction_id", *_COLS, "sign"]
+
+
+_INT_COLS = {"ts_us", "partition", "offset", "dt_us"}
+
+
+def _py(v, whole: bool = False):
+    """Plain Python values for the state row; missing values become None."""
+    if v is None:
+        return None
     if hasattr(v, "item"):
-        return v.item()
-    return v
+        v = v.item()
+    if isinstance(v, float) and v != v:
+        return None
+    return int(v) if whole else v
 
 
 def first_delivery_changes(records: DataFrame, retention: str = "7 days",
@@ -171,6 +184,10 @@ def run_changes(records: DataFrame, checkpoint: str,
         finally:
             typed.unpersist()
 
+    # Expired ids are removed when the next batch with data runs, rather than
+    # in extra batches that only advance the watermark.
+    spark = records.sparkSession
+    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     writer = changes.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
