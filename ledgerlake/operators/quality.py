@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 from pyspark.sql.window import Window
 
+from ledgerlake.operators.rules import q
 from ledgerlake.schemas import REQUIRED_COLUMNS
 
 
@@ -126,21 +127,27 @@ def duplicate_id_conflicts(bronze: DataFrame, key: str = "transaction_id") -> Da
 def column_profile(df: DataFrame, rsd: float = 0.015) -> DataFrame:
     """Per column: rows, exact nulls and an approximate count of distinct non-null values.
 
-    HyperLogLog++ with a 1.5% relative standard error keeps a 5% error
-    allowance beyond three standard errors at a fraction of the memory of a
-    1% setting.
+    Columns are stacked into (column, value-as-text) pairs and one grouped
+    aggregation computes all three measures, so a single HyperLogLog++
+    sketch serves every column; map-side partial aggregation reduces each
+    task's rows to one per column before the shuffle.  Text keeps doubles
+    and timestamps distinct (NaN is one value).  A 1.5% relative standard
+    error keeps the 5% allowance beyond three standard errors.
     """
-    aggs = [F.count("*").alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_nulls_{i}"))
-        aggs.append(F.approx_count_distinct(c, rsd).alias(f"_distinct_{i}"))
-    totals = df.agg(*aggs)
-    stacked = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                 F.col(f"_nulls_{i}").cast("bigint").alias("nulls"),
-                                 F.col(f"_distinct_{i}").cast("bigint").alias("distinct_values"))
-                        for i, c in enumerate(df.columns)])
-    return (totals.select(F.col("_rows").cast("bigint").alias("rows"), F.inline(stacked))
-            .select("column_name", "rows", "nulls", "distinct_values"))
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), q(c).cast("string").alias("v"))
+                      for c in df.columns])
+    order = {c: i for i, c in enumerate(df.columns)}
+    stacked = df.select(F.inline(pairs))
+    per_column = (stacked.groupBy("column_name")
+                  .agg(F.count("*").alias("rows"),
+                       F.count_if(F.col("v").isNull()).alias("nulls"),
+                       F.approx_count_distinct("v", rsd).alias("distinct_values")))
+    rank = F.element_at(F.create_map(*[x for c, i in order.items()
+                                       for x in (F.lit(c), F.lit(i))]), F.col("column_name"))
+    return per_column.select("column_name", F.col("rows").cast("bigint"),
+                             F.col("nulls").cast("bigint"),
+                             F.col("distinct_values").cast("bigint"), rank.alias("_pos")) \
+        .orderBy("_pos").drop("_pos")
 
 
 def row_index(df: DataFrame, order_by: list[str], buckets: list[Column],

@@ -112,7 +112,7 @@ def daily_catchup_load(lake: Lakehouse, bronze: DataFrame, lookup: DataFrame,
             staged.select("transaction_date").distinct().orderBy("transaction_date").collect()]
     for d in days:
         lake.append_by_name(staged.where(F.col("transaction_date") == F.lit(d)),
-                            SILVER_TRANSACTIONS.name)
+                            SILVER_TRANSACTIONS.name, rebalance=False)
     return staged.select(*SILVER_COLUMNS)
 
 

@@ -117,26 +117,29 @@ class Lakehouse:
         return [c.name for c in self.spark.catalog.listColumns(f"{self.namespace}.{table}")
                 if c.isPartition]
 
-    def _for_write(self, df: DataFrame, table: str, spec: TableSpec | None) -> DataFrame:
-        """Rows in table layout, rebalanced on the partition columns if any.
+    def _for_write(self, df: DataFrame, table: str, spec: TableSpec | None,
+                   rebalance: bool) -> DataFrame:
+        """Rows in table layout, rebalanced on the partition columns if asked.
 
         The rebalance lets adaptive execution gather each partition's rows
-        into few files and split a hot partition over several tasks.
+        into few files and split a hot partition over several tasks; rows
+        that already come grouped by partition can skip it.
         """
         out = self._conform(df, table, spec)
-        parts = self._partition_columns(table)
+        parts = self._partition_columns(table) if rebalance else []
         return out.hint("rebalance", *parts) if parts else out
 
-    def append_by_name(self, df: DataFrame, table: str, spec: TableSpec | None = None) -> None:
+    def append_by_name(self, df: DataFrame, table: str, spec: TableSpec | None = None,
+                       rebalance: bool = True) -> None:
         """Append ``df``, matching columns by name and casting to the table's types."""
-        self._for_write(df, table, spec).write.insertInto(f"{self.namespace}.{table}")
+        self._for_write(df, table, spec, rebalance).write.insertInto(f"{self.namespace}.{table}")
 
     def overwrite_partitions(self, df: DataFrame, table: str,
-                             spec: TableSpec | None = None) -> None:
+                             spec: TableSpec | None = None, rebalance: bool = True) -> None:
         """Replace exactly the partitions that ``df`` holds rows for."""
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        self._for_write(df, table, spec).write.insertInto(f"{self.namespace}.{table}",
-                                                         overwrite=True)
+        self._for_write(df, table, spec, rebalance).write.insertInto(
+            f"{self.namespace}.{table}", overwrite=True)
 
     def insert_select(self, table: str, query: str) -> None:
         """Append the result of a SQL query, matching its columns by name."""
