@@ -64,18 +64,17 @@ def latest_windows(spark, out_path: str) -> DataFrame:
 # -- first delivery per transaction id ------------------------------------
 
 _FIELDS = [c for c in BRONZE_COLUMNS if c != "transaction_id"]
-_STATE = ("ts_us long, partition int, offset long, sender_id string, receiver_id string, "
-          "transaction_amount double, transaction_currency string, dt_us long, "
-          "transaction_type string, transaction_location string, device_id string")
-CHANGE_SCHEMA = ("transaction_id string, " + _STATE + ", sign int")
-_ORDER = ["ts_us", "partition", "offset"]
-_COLS = ["ts_us", "partition", "offset", "sender_id", "receiver_id", "transaction_amount",
-         "transaction_currency", "dt_us", "transaction_type", "transaction_location",
-         "device_id"]
+# The eight non-key fields travel through the state function as one JSON
+# text (times as microseconds), which keeps the Python side to four columns.
+_PAYLOAD_SCHEMA = ("sender_id string, receiver_id string, transaction_amount double, "
+                   "transaction_currency string, dt_us long, transaction_type string, "
+                   "transaction_location string, device_id string")
+_STATE = "ts_us long, partition int, offset long, payload string"
+CHANGE_SCHEMA = "transaction_id string, " + _STATE + ", sign int"
+_OUT_COLS = ["transaction_id", "ts_us", "partition", "offset", "payload", "sign"]
 
 
 def _best_delivery(retention_ms: int):
-    import numpy as np
     import pandas as pd
 
     def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -84,14 +83,14 @@ def _best_delivery(retention_ms: int):
             return
         best = None
         for pdf in pdfs:
-            if pdf.empty:
-                continue
-            i = int(np.lexsort((pdf["offset"].to_numpy(), pdf["partition"].to_numpy(),
-                                pdf["ts_us"].to_numpy()))[0])
-            row = pdf.iloc[i]
-            cand = tuple(_py(row[c], c in _INT_COLS) for c in _COLS)
-            if best is None or cand[:3] < best[:3]:
-                best = cand
+            ts = pdf["ts_us"].to_numpy()
+            part = pdf["partition"].to_numpy()
+            off = pdf["offset"].to_numpy()
+            body = pdf["payload"].to_numpy()
+            for i in range(len(ts)):
+                cand = (int(ts[i]), int(part[i]), int(off[i]), body[i])
+                if best is None or cand[:3] < best[:3]:
+                    best = cand
         if best is None:
             return
         old = state.get if state.exists else None
@@ -100,7 +99,7 @@ def _best_delivery(retention_ms: int):
             if old is not None:
                 rows.insert(0, (key[0], *old, -1))
             state.update(best)
-            yield pd.DataFrame.from_records(rows, columns=_OUT_COLS)
+            yield pd.DataFrame(rows, columns=_OUT_COLS)
             first_ts = best[0]
         else:
             first_ts = old[0]
@@ -110,23 +109,6 @@ def _best_delivery(retention_ms: int):
     return step
 
 
-_OUT_COLS = ["transaction_id", *_COLS, "sign"]
-
-
-_INT_COLS = {"ts_us", "partition", "offset", "dt_us"}
-
-
-def _py(v, whole: bool = False):
-    """Plain Python values for the state row; missing values become None."""
-    if v is None:
-        return None
-    if hasattr(v, "item"):
-        v = v.item()
-    if isinstance(v, float) and v != v:
-        return None
-    return int(v) if whole else v
-
-
 def first_delivery_changes(records: DataFrame, retention: str = "7 days",
                            retention_ms: int = 7 * 86400 * 1000) -> DataFrame:
     """Streaming changes that keep the first delivery of each non-null transaction id.
@@ -137,12 +119,13 @@ def first_delivery_changes(records: DataFrame, retention: str = "7 days",
     """
     ship_library(records.sparkSession)
     parsed = decode_messages(records, keep=["timestamp", "partition", "offset", "value"])
+    payload = F.to_json(F.struct(
+        *[F.unix_micros(c).alias("dt_us") if c == "transaction_datetime" else F.col(c)
+          for c in _FIELDS]))
     keyed = (parsed.where(F.col("malformed_reason").isNull()
                           & F.col("transaction_id").isNotNull())
-             .select("transaction_id", "timestamp",
-                     F.unix_micros("timestamp").alias("ts_us"), "partition", "offset",
-                     *[c for c in _FIELDS if c != "transaction_datetime"],
-                     F.unix_micros("transaction_datetime").alias("dt_us")))
+             .select("transaction_id", "timestamp", F.unix_micros("timestamp").alias("ts_us"),
+                     "partition", "offset", payload.alias("payload")))
     return (keyed.withWatermark("timestamp", retention)
             .groupBy("transaction_id")
             .applyInPandasWithState(_best_delivery(retention_ms), CHANGE_SCHEMA, _STATE,
@@ -157,11 +140,12 @@ CHANGE_ROW_SCHEMA = (
 
 
 def change_rows(changes: DataFrame) -> DataFrame:
-    """Changes with typed bronze columns (times back from microseconds)."""
+    """Changes with typed bronze columns, parsed back from the payload in the JVM."""
+    body = F.from_json("payload", _PAYLOAD_SCHEMA)
     return changes.select(
-        "transaction_id", "sender_id", "receiver_id", "transaction_amount",
-        "transaction_currency", F.timestamp_micros("dt_us").alias("transaction_datetime"),
-        "transaction_type", "transaction_location", "device_id",
+        "transaction_id", *[F.timestamp_micros(body["dt_us"]).alias(c)
+                            if c == "transaction_datetime" else body[c].alias(c)
+                            for c in _FIELDS],
         F.timestamp_micros("ts_us").alias("broker_time"), "partition", "offset", "sign")
 
 
