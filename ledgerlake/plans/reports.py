@@ -23,6 +23,7 @@ from ledgerlake.plans.silver import standard_rules
 from ledgerlake.schemas import BRONZE_COLUMNS, RAW_CLIENT_COLUMNS, REQUIRED_COLUMNS, SILVER_COLUMNS
 from ledgerlake.session import use_utc
 from ledgerlake.sources.files import read_table
+from ledgerlake.sources.views import sql_over_views
 
 
 def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -256,6 +257,32 @@ def late_arrival_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.late_arrival_backfill(bronze, silver, mark, lookback_days=3)
 
 
+# The original silver selection as SQL over two views: a scalar subquery for
+# the mark, CTEs for the new rows and the ids loaded since the mark, and an
+# outer join with a null test for the anti-join.
+NEW_ROWS_SQL = """
+WITH mark AS (
+  SELECT coalesce(max(transaction_date), DATE '1970-01-01') AS d FROM {silver}
+),
+fresh AS (
+  SELECT * FROM {bronze}
+  WHERE transaction_datetime >= CAST(date_add((SELECT d FROM mark), 1) AS TIMESTAMP)
+),
+loaded AS (
+  SELECT DISTINCT transaction_id FROM {silver}
+  WHERE transaction_date >= (SELECT d FROM mark) AND transaction_id IS NOT NULL
+)
+SELECT f.* FROM fresh f LEFT JOIN loaded l ON f.transaction_id = l.transaction_id
+WHERE l.transaction_id IS NULL
+"""
+
+
+def sql_over_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows after the mark minus ids loaded since it, selected by SQL over views."""
+    bronze, silver = _tables(spark, folder, "bronze_transactions", "silver_transactions")
+    return sql_over_views(spark, NEW_ROWS_SQL, bronze=bronze, silver=silver)
+
+
 BRONZE_SILVER_RECONCILIATION_SQL = f"""
 WITH b AS (SELECT CAST(transaction_datetime AS DATE) AS txn_date, transaction_id,
                   ({_REQUIRED_OK} AND NOT isnan(transaction_amount)

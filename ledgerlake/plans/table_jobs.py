@@ -134,6 +134,38 @@ def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
 REPAIR_SILVER_DUPLICATES_SQL = "SELECT DISTINCT * FROM silver_transactions"
 
 
+# Calendar enrichment of cleaned bronze rows, as SQL over two views.
+SILVER_ROWS_SQL = """
+SELECT c.*, to_date(c.transaction_datetime) AS transaction_date,
+       m.month_name AS transaction_month,
+       date_format(c.transaction_datetime, 'HH:mm:ss') AS transaction_time,
+       hour(c.transaction_datetime) AS transaction_hour
+FROM {clean} c
+LEFT JOIN (SELECT id, min(month_name) AS month_name FROM {lookup} GROUP BY id) m
+  ON m.id = month(c.transaction_datetime)
+WHERE c.transaction_datetime IS NOT NULL
+"""
+
+INSERT_SELECT_SQL = "WITH c AS (SELECT DISTINCT * FROM bronze_transactions WHERE " \
+    "transaction_datetime IS NOT NULL AND " + _REQUIRED + ")" + _SILVER_SELECT.format("c")
+
+
+def insert_select(spark: SparkSession, folder: str) -> DataFrame:
+    """An empty silver table after an INSERT ... BY NAME of cleaned, enriched bronze rows."""
+    from ledgerlake.operators.cleaning import CleaningChain
+    from ledgerlake.sources.views import sql_over_views
+    lake, run = new_lakehouse(spark, "insert")
+    lake.create_partitioned_table(SILVER_TRANSACTIONS)
+    bronze = read_table(spark, folder, "bronze_transactions")
+    clean = CleaningChain(silver.standard_rules()).run(bronze.select(*BRONZE_COLUMNS)).clean
+    clean.write.mode("overwrite").parquet(f"{run}/clean")
+    rows = sql_over_views(spark, SILVER_ROWS_SQL, clean=spark.read.parquet(f"{run}/clean"),
+                          lookup=read_table(spark, folder, "months_lookup"))
+    rows.createOrReplaceTempView(f"{lake.namespace}_rows")
+    lake.insert_select(SILVER_TRANSACTIONS.name, f"SELECT * FROM {lake.namespace}_rows")
+    return lake.table(SILVER_TRANSACTIONS.name).select(*SILVER_COLUMNS)
+
+
 def repair_silver_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Silver after storing every exact duplicate row once."""
     lake, run = _with_silver(spark, folder, "repair")

@@ -83,6 +83,8 @@ CASES = {
                              stream_jobs.STREAM_HOURLY_VOLUME_SQL),
     "stream_balance_updates": (stream_jobs.stream_balance_updates,
                                stream_jobs.STREAM_BALANCE_UPDATES_SQL),
+    "insert_select": (table_jobs.insert_select, table_jobs.INSERT_SELECT_SQL),
+    "sql_over_view": (reports.sql_over_view, reports.INCREMENTAL_ANTI_JOIN_SQL),
 }
 
 
