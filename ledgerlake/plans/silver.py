@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ledgerlake.operators.cleaning import CleaningChain, CleaningResult
 from ledgerlake.operators.incremental import (high_water_mark, incremental_anti_join,
@@ -100,13 +99,12 @@ def daily_catchup_load(lake: Lakehouse, bronze: DataFrame, lookup: DataFrame,
     mark = high_water_mark(silver)
     fresh = incremental_slice(bronze, mark).where(F.col("transaction_id").isNotNull())
     fresh = fresh.join(silver.select("transaction_id"), "transaction_id", "left_anti")
-    passing = fresh.select(*BRONZE_COLUMNS).where(valid_for_silver(fresh)).distinct()
-    day = F.to_date("transaction_datetime")
-    first_day = Window.partitionBy("transaction_id")
-    plan = (passing.withColumn("_day", day)
-            .withColumn("_first", F.min("_day").over(first_day))
-            .where(F.col("_day") == F.col("_first"))
-            .drop("_day", "_first"))
+    passing = (fresh.select(*BRONZE_COLUMNS).where(valid_for_silver(fresh)).distinct()
+               .withColumn("_day", F.to_date("transaction_datetime")))
+    # First passing day per id from an aggregation (partial sums absorb an id
+    # with very many rows), joined back instead of a window over each id.
+    first = passing.groupBy("transaction_id").agg(F.min("_day").alias("_day"))
+    plan = passing.join(first, ["transaction_id", "_day"], "left_semi").drop("_day")
     staged = _store(to_silver(plan, lookup), f"{folder}/plan", "transaction_date")
     days = [r["transaction_date"] for r in
             staged.select("transaction_date").distinct().orderBy("transaction_date").collect()]
@@ -116,12 +114,24 @@ def daily_catchup_load(lake: Lakehouse, bronze: DataFrame, lookup: DataFrame,
     return staged.select(*SILVER_COLUMNS)
 
 
-def _latest_version_order() -> list:
+def _latest_version_key() -> F.Column:
+    """A struct whose minimum is the latest version of a transaction.
+
+    Latest time first, then the larger amount (NaN counts as the largest),
+    then the least remaining columns, nulls last throughout; each null flag
+    precedes its column so that an ascending struct order puts nulls last.
+    """
     rest = [c for c in SILVER_COLUMNS if c not in ("transaction_id", "transaction_datetime",
                                                    "transaction_amount")]
-    return ([F.col("transaction_datetime").desc_nulls_last(),
-             F.col("transaction_amount").desc_nulls_last()]
-            + [F.col(c).asc_nulls_last() for c in rest])
+    amount = F.col("transaction_amount")
+    parts = [F.col("transaction_datetime").isNull().alias("n_time"),
+             (-F.unix_micros("transaction_datetime")).alias("k_time"),
+             amount.isNull().alias("n_amount"),
+             (~F.isnan(amount)).alias("k_nan"),
+             (-amount).alias("k_amount")]
+    for c in rest:
+        parts += [F.col(c).isNull().alias(f"n_{c}"), F.col(c).alias(f"k_{c}")]
+    return F.struct(*parts)
 
 
 def _replace_dates(lake: Lakehouse, rows: DataFrame, touched: list[dt.date]) -> None:
@@ -141,8 +151,11 @@ def silver_upsert(lake: Lakehouse, bronze: DataFrame, lookup: DataFrame,
     """Merge valid bronze versions into silver so each id keeps its latest version.
 
     The latest version has the latest time, then the larger amount, then
-    the least remaining columns.  Only date partitions whose content changes
-    are rewritten.
+    the least remaining columns.  Everything is aggregation: versions are
+    folded per distinct row, then per id (map-side partial aggregation
+    absorbs an id with very many versions).  An id is changed unless it had
+    exactly one silver row and that row wins; only the date partitions of
+    changed ids are rewritten.
     """
     silver = lake.table(SILVER_TRANSACTIONS.name).select(*SILVER_COLUMNS)
     valid = bronze.where(valid_for_silver(bronze)).select(*BRONZE_COLUMNS)
@@ -151,16 +164,25 @@ def silver_upsert(lake: Lakehouse, bronze: DataFrame, lookup: DataFrame,
             .unionByName(incoming.withColumn("_in_silver", F.lit(0)))
             .groupBy(*SILVER_COLUMNS)
             .agg(F.sum("_in_silver").alias("_silver_copies")))
-    w = Window.partitionBy("transaction_id").orderBy(*_latest_version_order())
-    ranked = pool.withColumn("_winner", F.row_number().over(w) == 1)
-    changed = ((F.col("_winner") & (F.col("_silver_copies") != 1))
-               | (~F.col("_winner") & (F.col("_silver_copies") > 0)))
-    ranked = _store(ranked.withColumn("_changed", changed), f"{folder}/ranked")
-    touched = [r["transaction_date"] for r in
-               ranked.where("_changed").select("transaction_date").distinct().collect()]
+    row = F.struct(*[F.col(c) for c in SILVER_COLUMNS if c != "transaction_id"],
+                   F.col("_silver_copies"))
+    per_id = (pool.groupBy("transaction_id")
+              .agg(F.min(F.struct(_latest_version_key().alias("k"), row.alias("r"))).alias("_w"),
+                   F.sum("_silver_copies").alias("_silver_rows"),
+                   F.collect_set(F.when(F.col("_silver_copies") > 0, F.col("transaction_date")))
+                   .alias("_silver_dates")))
+    winners = per_id.select(
+        "transaction_id", *[F.col(f"_w.r.{c}").alias(c) for c in SILVER_COLUMNS
+                            if c != "transaction_id"],
+        ((F.col("_silver_rows") != 1) | (F.col("_w.r._silver_copies") != 1)).alias("_changed"),
+        F.array_union("_silver_dates", F.array(F.col("_w.r.transaction_date")))
+        .alias("_dates"))
+    winners = _store(winners, f"{folder}/winners")
+    touched = [r["d"] for r in winners.where("_changed")
+               .select(F.explode("_dates").alias("d")).distinct().collect()]
     if touched:
-        rows = ranked.where(F.col("_winner") & F.col("transaction_date").isin(touched))
-        rows = _store(rows.select(*SILVER_COLUMNS), f"{folder}/rewrite")
+        rows = winners.where(F.col("transaction_date").isin(touched)).select(*SILVER_COLUMNS)
+        rows = _store(rows, f"{folder}/rewrite")
         _replace_dates(lake, rows, touched)
     return lake.table(SILVER_TRANSACTIONS.name).select(*SILVER_COLUMNS)
 
