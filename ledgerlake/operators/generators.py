@@ -80,7 +80,7 @@ def indexed_clients(raw_clients: DataFrame) -> DataFrame:
     """Distinct non-null client ids numbered 0..m-1 in id order, without a global sort."""
     ids = (raw_clients.where(F.col("customer_id").isNotNull())
            .select("customer_id").distinct())
-    numbered = row_index(ids, ["customer_id"], [F.substring("customer_id", 1, 3)], "idx")
+    numbered = row_index(ids, ["customer_id"], "idx")
     return numbered.select((F.col("idx") - 1).alias("idx"), "customer_id")
 
 

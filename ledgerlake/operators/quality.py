@@ -150,39 +150,54 @@ def column_profile(df: DataFrame, rsd: float = 0.015) -> DataFrame:
         .orderBy("_pos").drop("_pos")
 
 
-def row_index(df: DataFrame, order_by: list[str], buckets: list[Column],
-              name: str = "row_id") -> DataFrame:
-    """Number rows 1..n in a total order without sending all rows to one task.
-
-    ``buckets`` are coarse keys whose ascending order (nulls last) agrees
-    with the row order, such as the minute of the first order column.  Rows
-    are numbered within buckets, and each bucket is offset by the row counts
-    of the buckets before it; those offsets come from a window over one row
-    per bucket.  Rows equal in every order column take consecutive numbers
-    in any order among themselves.
+# Copies of one row expanded by a single task at most (larger groups of
+# copies are split into chunks of this size over several tasks).
+COPY_CHUNK = 1_000_000
+
+
+def row_index(df: DataFrame, order_by: list[str], name: str = "row_id",
+              partitions: int | None = None, copy_chunk: int = COPY_CHUNK) -> DataFrame:
+    """Number rows 1..n in a total order without sending a hot group to one task.
+
+    Copies of a row are folded first (map-side), so a heavily repeated row
+    is one record.  Distinct rows are range-partitioned on the order, so
+    every partition holds a contiguous slice of it and a busy minute spreads
+    over several partitions.  A running count within each partition plus
+    the row counts of the partitions before it gives each row's first
+    number; the offsets come from one row per partition, a bounded table.
+    Rows equal in every column take consecutive numbers.
     """
-    keys = [F.col(c).asc_nulls_last() for c in order_by]
-    bucket_names = [f"_b{i}" for i in range(len(buckets))]
-    staged = df.select(*df.columns, *[b.alias(n) for b, n in zip(buckets, bucket_names)])
-    sizes = staged.groupBy(*bucket_names).agg(F.count("*").alias("_n"))
-    before = Window.orderBy(*[F.col(n).asc_nulls_last() for n in bucket_names]).rowsBetween(
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = list(df.columns)
+    keys = [q(c).asc_nulls_last() for c in order_by]
+    folded = df.groupBy(*[q(c) for c in cols]).agg(F.count("*").alias("_copies"))
+    ranged = folded.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+    before = Window.partitionBy("_pid").orderBy(*keys).rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = sizes.select(*bucket_names, F.coalesce(F.sum("_n").over(before), F.lit(0))
+    within = ranged.withColumn("_before", F.coalesce(F.sum("_copies").over(before), F.lit(0)))
+    sizes = ranged.groupBy("_pid").agg(F.sum("_copies").alias("_n"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0))
                            .alias("_offset"))
-    within = Window.partitionBy(*bucket_names).orderBy(*keys)
-    numbered = staged.withColumn("_pos", F.row_number().over(within))
-    cond = [numbered[n].eqNullSafe(offsets[n]) for n in bucket_names]
-    out = numbered.join(offsets, cond, "inner")
-    return out.select((F.col("_offset") + F.col("_pos")).cast("bigint").alias(name),
-                      *[numbered[c] for c in df.columns])
-
-
-def time_buckets(ts_column: str, tie_column: str, prefix: int = 3) -> list[Column]:
-    """Bucket keys for ordering by (time, tie column, ...): the minute of the time,
-    and for rows without a time a prefix of the tie column."""
-    ts = F.col(ts_column)
-    return [F.date_trunc("minute", ts),
-            F.when(ts.isNull(), F.substring(F.col(tie_column), 1, prefix))]
+    # One row per partition: bounded by the partition count, safe to broadcast.
+    numbered = within.join(F.broadcast(offsets), "_pid").withColumn(
+        "_start", F.col("_offset") + F.col("_before") + 1)
+    data = [q(c) for c in cols]
+    small = numbered.where(F.col("_copies") <= copy_chunk).select(
+        F.explode(F.sequence(F.col("_start"), F.col("_start") + F.col("_copies") - 1))
+        .alias(name), *data)
+    chunks = (numbered.where(F.col("_copies") > copy_chunk)
+              .select(*data, "_start", "_copies",
+                      F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                           F.floor((F.col("_copies") - 1) / copy_chunk)))
+                      .alias("_chunk"))
+              .repartition(n, "_start", "_chunk"))
+    lo = F.col("_start") + F.col("_chunk") * copy_chunk
+    hi = F.least(F.col("_start") + F.col("_copies") - 1, lo + copy_chunk - 1)
+    large = chunks.select(F.explode(F.sequence(lo, hi)).alias(name), *data)
+    out = small.unionByName(large)
+    return out.select(F.col(name).cast("bigint").alias(name), *data)
 
 
 def bronze_silver_reconciliation(bronze: DataFrame, silver: DataFrame) -> DataFrame:

@@ -154,3 +154,29 @@ def test_column_names_with_spaces_and_dots(spark):
     df = spark.createDataFrame([(1, None), (2, 3)], "`a b` int, `c.d` int")
     result = CleaningChain([DropMissing(["c.d"]), DropDuplicates()]).run(df)
     assert result.clean.count() == 1
+
+
+def test_row_index_with_hot_copies_and_hot_minute(spark):
+    import datetime as dt
+
+    from ledgerlake.operators.quality import row_index
+    t = dt.datetime(2025, 1, 1, 12, 0, 0)
+    hot = ("h", "s", "r", 1.0, "USD", t, "transfer", "X", "d")
+    rows = [hot] * 25
+    rows += [(f"m{i:02d}", "s", "r", 2.0, "USD", t + dt.timedelta(microseconds=i), "transfer",
+              "X", "d") for i in range(30)]
+    rows += [(None, None, None, None, None, None, None, None, None)] * 3
+    rows += [("a", "s", "r", float("nan"), "USD", None, "transfer", "X", "d")]
+    df = spark.createDataFrame(rows, BRONZE_SCHEMA)
+    order = ["transaction_datetime", "transaction_id", "sender_id", "receiver_id",
+             "transaction_amount", "transaction_currency", "transaction_type",
+             "transaction_location", "device_id"]
+    got = row_index(df, order, partitions=4, copy_chunk=4).collect()
+    ids = sorted(r.row_id for r in got)
+    assert ids == list(range(1, len(rows) + 1))
+    pos = {}
+    for r in got:
+        pos.setdefault(r.transaction_id, []).append(r.row_id)
+    assert sorted(pos["h"]) == list(range(1, 26))
+    assert pos["m00"] == [26] and pos["m29"] == [55]
+    assert pos["a"] == [56] and sorted(pos[None]) == [57, 58, 59]
