@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.rules import (DROPPED_AT, FINDING_TYPE, FINDINGS, HELPERS, WEIGHT, Rule,
+from ledgerlake.operators.rules import (DROPPED_AT, FINDING_TYPE, FINDINGS, WEIGHT, Rule,
                                         ValidateColumnTypes, q)
 
 

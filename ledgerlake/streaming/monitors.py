@@ -169,11 +169,17 @@ def run_changes(records: DataFrame, checkpoint: str,
             typed.unpersist()
 
     # Expired ids are removed when the next batch with data runs, rather than
-    # in extra batches that only advance the watermark.
+    # in extra batches that only advance the watermark.  The query keeps the
+    # settings it starts with, so the caller's value is restored at once.
     spark = records.sparkSession
-    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
-    writer = changes.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    previous = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        writer = changes.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def deduplicated(spark, changes_path: str) -> DataFrame:
