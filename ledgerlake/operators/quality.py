@@ -57,6 +57,20 @@ def quarantine_reasons(df: DataFrame, required: list[str] = REQUIRED_COLUMNS,
     return F.array_compact(F.array(*reasons))
 
 
+def client_quarantine(clients: DataFrame, email_pattern: str,
+                      id_column: str = "customer_id", email: str = "email",
+                      birth_date: str = "date_of_birth") -> DataFrame:
+    """Client records failing a landing check, each with every reason it fails."""
+    from ledgerlake.functions.times import strict_date
+    e, b = F.col(email), F.col(birth_date)
+    reasons = F.array_compact(F.array(
+        F.when(F.col(id_column).isNull(), F.lit(f"missing_value:{id_column}")),
+        F.when(e.isNull(), F.lit(f"missing_value:{email}"))
+         .when(~e.rlike(email_pattern), F.lit(f"regex_mismatch:{email}")),
+        F.when(b.isNotNull() & strict_date(b).isNull(), F.lit(f"invalid_date:{birth_date}"))))
+    return clients.withColumn("reasons", reasons).where(F.size("reasons") > 0)
+
+
 def quarantine_bad_transactions(bronze: DataFrame) -> DataFrame:
     """Distinct bronze rows that cannot go to silver, each with all its reasons."""
     rows = bronze.distinct()

@@ -85,6 +85,11 @@ CASES = {
                                stream_jobs.STREAM_BALANCE_UPDATES_SQL),
     "insert_select": (table_jobs.insert_select, table_jobs.INSERT_SELECT_SQL),
     "sql_over_view": (reports.sql_over_view, reports.INCREMENTAL_ANTI_JOIN_SQL),
+    "client_landing_quarantine": (reports.client_landing_quarantine,
+                                  reports.CLIENT_LANDING_QUARANTINE_SQL),
+    "label_quality_report": (reports.label_quality_report, reports.LABEL_QUALITY_REPORT_SQL),
+    "silver_partition_audit": (reports.silver_partition_audit,
+                               reports.SILVER_PARTITION_AUDIT_SQL),
 }
 
 
