@@ -149,11 +149,19 @@ FROM allf GROUP BY ALL
 
 
 def violation_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Findings of the cleaning chain by rule, column, error type and transaction id."""
+    """Findings of the cleaning chain by rule, column, error type and transaction id.
+
+    The findings are written as JSON lines by the executors (nothing passes
+    through the driver) and the report is read back from those files.
+    """
+    from ledgerlake.session import fresh_folder
     (bronze,) = _tables(spark, folder, "bronze_transactions")
     found = CleaningChain(standard_rules()).run(bronze).violations(["transaction_id"])
-    return (found.groupBy("rule", "column_name", "error_type", "transaction_id")
-            .agg(F.sum("rows").cast("bigint").alias("rows")))
+    report = (found.groupBy("rule", "column_name", "error_type", "transaction_id")
+              .agg(F.sum("rows").cast("bigint").alias("rows")))
+    path = f"{fresh_folder(spark, 'violations')}/findings"
+    report.write.mode("overwrite").json(path)
+    return spark.read.schema(report.schema).json(path)
 
 
 VALIDATE_EMAIL_SQL = (

@@ -54,3 +54,22 @@ def test_column_projection_reaches_the_scan(spark, folder):
     plan = reports.calendar_columns_query(spark, folder)._jdf.queryExecution() \
         .executedPlan().toString()
     assert "ReadSchema: struct<transaction_id:string,transaction_datetime:timestamp>" in plan
+
+
+def test_day_filter_prunes_bronze_partitions(spark, folder):
+    from pyspark.sql import functions as F
+
+    from ledgerlake.plans.table_jobs import new_lakehouse
+    from ledgerlake.schemas import BRONZE_TRANSACTIONS
+    from ledgerlake.sources.files import read_table
+    lake, _ = new_lakehouse(spark, "prune")
+    lake.create_partitioned_table(BRONZE_TRANSACTIONS)
+    lake.append_by_name(read_table(spark, folder, "bronze_transactions"),
+                        BRONZE_TRANSACTIONS.name, BRONZE_TRANSACTIONS)
+    day = BRONZE_TRANSACTIONS.helper_column
+    one_day = spark.table(lake.name(BRONZE_TRANSACTIONS.name)).where(
+        F.col(day) == F.lit("2025-03-01").cast("date"))
+    plan = _plan(one_day)
+    assert "PartitionFilters: [isnotnull(" + day in plan
+    assert one_day.count() == read_table(spark, folder, "bronze_transactions").where(
+        F.to_date("transaction_datetime") == F.lit("2025-03-01").cast("date")).count()
