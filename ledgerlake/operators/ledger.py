@@ -88,24 +88,22 @@ def running_balance(txns: DataFrame, raw_clients: DataFrame) -> DataFrame:
 
     Entries are ordered by time, transaction id, debit before credit, then
     amount.  To keep a busy account from landing in one task, running sums
-    are computed within (account, date, hour) buckets and offset by the
-    totals of the account's earlier buckets, a window over one row per
+    are computed within (account, minute) buckets and offset by the totals
+    of the account's earlier minutes, a window over one small row per
     bucket.
     """
     entries = ledger_entries(txns).join(
         opening_balances(raw_clients).withColumnRenamed("customer_id", "account_id"),
         "account_id", "inner")
-    bucket = ["account_id", "_day", "_hour"]
-    entries = (entries.withColumn("_day", F.to_date("transaction_datetime"))
-               .withColumn("_hour", F.hour("transaction_datetime")))
+    bucket = ["account_id", "_minute"]
+    entries = entries.withColumn("_minute", F.date_trunc("minute", "transaction_datetime"))
     order = [F.col("transaction_datetime").asc_nulls_last(), F.col("transaction_id"),
              F.when(F.col("direction") == DEBIT, 0).otherwise(1), F.col("amount")]
     within = Window.partitionBy(*bucket).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     totals = entries.groupBy(*bucket).agg(F.sum("signed").alias("_bucket_total"))
     earlier = Window.partitionBy("account_id").orderBy(
-        F.col("_day").asc_nulls_last(), F.col("_hour").asc_nulls_last()
-    ).rowsBetween(Window.unboundedPreceding, -1)
+        F.col("_minute").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*bucket, F.coalesce(F.sum("_bucket_total").over(earlier), F.lit(0))
                             .alias("_before"))
     running = entries.withColumn("_within", F.sum("signed").over(within))
