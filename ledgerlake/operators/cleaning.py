@@ -57,6 +57,7 @@ class CleaningResult:
     frame: DataFrame
     columns: list[str]
     rule_names: list[str]
+    observed: dict | None = None
 
     @property
     def clean(self) -> DataFrame:
@@ -86,19 +87,34 @@ class CleaningResult:
                         F.col("_f.column_name").alias("column_name"),
                         F.col("_f.error_type").alias("error_type"), *[q(c) for c in ids], "rows"))
 
-    def counts(self) -> DataFrame:
-        """Rows entering and leaving each rule, from one aggregation pass."""
+    def _count_columns(self) -> list:
         aggs = []
+        d = F.col(DROPPED_AT)
         for position in range(1, len(self.rule_names) + 1):
-            d = F.col(DROPPED_AT)
             aggs.append(F.coalesce(F.sum(F.when(d.isNull() | (d >= position), F.col(WEIGHT))),
-                                   F.lit(0)).alias(f"in_{position}"))
+                                   F.lit(0)).cast("bigint").alias(f"in_{position}"))
             aggs.append(F.coalesce(F.sum(F.when(d.isNull() | (d > position), F.col(WEIGHT))),
-                                   F.lit(0)).alias(f"out_{position}"))
-        totals = self.frame.agg(*aggs)
+                                   F.lit(0)).cast("bigint").alias(f"out_{position}"))
+        return aggs
+
+    def counts(self) -> DataFrame:
+        """Rows entering and leaving each rule.
+
+        After :meth:`materialize` the counts were observed while the frame was
+        written, so no further pass over the data is needed; otherwise they
+        come from one aggregation pass.
+        """
+        spark = self.frame.sparkSession
+        if self.observed is not None:
+            values = self.observed
+            rows = [(name, p, int(values[f"in_{p}"]), int(values[f"out_{p}"]))
+                    for p, name in enumerate(self.rule_names, start=1)]
+            return spark.createDataFrame(
+                rows, "rule string, position int, rows_in bigint, rows_out bigint")
+        totals = self.frame.agg(*self._count_columns())
         rows = F.array(*[F.struct(F.lit(name).alias("rule"), F.lit(p).alias("position"),
-                                  F.col(f"in_{p}").cast("bigint").alias("rows_in"),
-                                  F.col(f"out_{p}").cast("bigint").alias("rows_out"))
+                                  F.col(f"in_{p}").alias("rows_in"),
+                                  F.col(f"out_{p}").alias("rows_out"))
                          for p, name in enumerate(self.rule_names, start=1)])
         return totals.select(F.inline(rows))
 
@@ -106,9 +122,13 @@ class CleaningResult:
         """Write the annotated frame once and continue from the stored copy.
 
         This also cuts the lineage, so a lost executor recomputes from the
-        stored files rather than from the source.
+        stored files rather than from the source.  The per-rule row counts
+        are observed during the same write.
         """
-        self.frame.write.mode("overwrite").parquet(path)
+        from pyspark.sql import Observation
+        observation = Observation("rule_counts")
+        self.frame.observe(observation, *self._count_columns()).write.mode("overwrite") \
+            .parquet(path)
         spark = self.frame.sparkSession
         stored = spark.read.schema(self.frame.schema).parquet(path)
-        return CleaningResult(stored, self.columns, self.rule_names)
+        return CleaningResult(stored, self.columns, self.rule_names, observation.get)

@@ -136,3 +136,32 @@ def test_bootstrap_twice_leaves_twelve_months(spark, data_dir):
     assert len(months) == 12
     for spec in LAKEHOUSE_TABLES:
         assert lake.exists(spec.name)
+
+
+def test_append_by_name_widens_and_reorders(spark):
+    from ledgerlake.schemas import BRONZE_TRANSACTIONS
+    lake, _ = new_lakehouse(spark, "widen")
+    lake.create_partitioned_table(BRONZE_TRANSACTIONS)
+    # Invented rows: columns shuffled and the amount as a whole number.
+    rows = spark.createDataFrame(
+        [("d1", 7, "a", "2025-03-01 10:00:00")],
+        "device_id string, transaction_amount bigint, transaction_id string, "
+        "transaction_datetime string").withColumn(
+        "transaction_datetime", F.col("transaction_datetime").cast("timestamp"))
+    lake.append_by_name(rows, BRONZE_TRANSACTIONS.name, BRONZE_TRANSACTIONS)
+    got = lake.table(BRONZE_TRANSACTIONS.name, BRONZE_TRANSACTIONS).collect()
+    assert len(got) == 1
+    assert got[0].transaction_amount == 7.0 and got[0].device_id == "d1"
+    assert got[0].sender_id is None
+    assert dict(lake.table(BRONZE_TRANSACTIONS.name).dtypes)["transaction_amount"] == "double"
+
+
+def test_generated_clients_are_seeded_and_valid(spark):
+    from ledgerlake.operators.generators import generate_clients
+    from ledgerlake.plans.clients import EMAIL_PATTERN
+    a = generate_clients(spark, 500, seed=7).drop("exported_at")
+    b = generate_clients(spark, 500, seed=7).repartition(5).drop("exported_at")
+    assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+    assert a.select("customer_id").distinct().count() == 500
+    assert a.where(~F.col("email").rlike(EMAIL_PATTERN)).count() == 0
+    assert a.where((F.col("current_balance") < -1000) | (F.col("current_balance") > 1000)).count() == 0
