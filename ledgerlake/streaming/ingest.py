@@ -8,30 +8,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.messages import decode_messages
 from ledgerlake.schemas import BRONZE_COLUMNS
-from ledgerlake.streaming.sinks import write_batch
+from ledgerlake.streaming.sinks import start, write_batch
 
 RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp"]
 
 
 def _start(df: DataFrame, handler, checkpoint: str, available_now: bool,
-           query_name: str | None = None) -> StreamingQuery:
+           processing_time: str | None = None) -> StreamingQuery:
     writer = df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    if query_name:
-        writer = writer.queryName(query_name)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start(writer, available_now, processing_time)
 
 
 def drain_messages(records: DataFrame, out_path: str, checkpoint: str, stream_id: str = "s0",
-                   available_now: bool = True) -> StreamingQuery:
+                   available_now: bool = True,
+                   processing_time: str | None = None) -> StreamingQuery:
     """Copy every record with its coordinates to ``out_path``, exactly once."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select(*RECORD_COLUMNS), out_path, batch_id, stream_id)
-    return _start(records, handle, checkpoint, available_now)
+    return _start(records, handle, checkpoint, available_now, processing_time)
 
 
 def stream_to_bronze(records: DataFrame, bronze_path: str, rejects_path: str, checkpoint: str,
-                     stream_id: str = "s0", available_now: bool = True) -> StreamingQuery:
+                     stream_id: str = "s0", available_now: bool = True,
+                     processing_time: str | None = None) -> StreamingQuery:
     """Parse each message with the declared schema and append it to bronze.
 
     Rows are partitioned by the UTC day of the transaction time (and the
@@ -53,7 +52,7 @@ def stream_to_bronze(records: DataFrame, bronze_path: str, rejects_path: str, ch
             write_batch(bad, rejects_path, batch_id, stream_id)
         finally:
             decoded.unpersist()
-    return _start(records, handle, checkpoint, available_now)
+    return _start(records, handle, checkpoint, available_now, processing_time)
 
 
 def read_bronze(spark, bronze_path: str) -> DataFrame:

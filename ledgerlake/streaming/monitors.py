@@ -25,13 +25,14 @@ from ledgerlake.functions.messages import decode_messages, malformed_reason
 from ledgerlake.functions.money import MONEY, cents
 from ledgerlake.schemas import BRONZE_COLUMNS
 from ledgerlake.session import ship_library
-from ledgerlake.streaming.sinks import read_batches, write_batch
+from ledgerlake.streaming.sinks import read_batches, start, write_batch
 
 WINDOW_SCHEMA = "window_start timestamp, records bigint, malformed bigint, batch_id int"
 
 
 def malformed_per_hour(records: DataFrame, out_path: str, checkpoint: str,
-                       stream_id: str = "s0", available_now: bool = True) -> StreamingQuery:
+                       stream_id: str = "s0", available_now: bool = True,
+                       processing_time: str | None = None) -> StreamingQuery:
     """Count records and malformed records per UTC hour of the broker time.
 
     Update mode writes each changed window per micro-batch; the current
@@ -49,7 +50,7 @@ def malformed_per_hour(records: DataFrame, out_path: str, checkpoint: str,
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return start(writer, available_now, processing_time)
 
 
 def latest_windows(spark, out_path: str) -> DataFrame:
@@ -151,7 +152,8 @@ def change_rows(changes: DataFrame) -> DataFrame:
 
 def run_changes(records: DataFrame, checkpoint: str,
                 consumers: dict[str, tuple[Callable[[DataFrame], DataFrame], str]],
-                stream_id: str = "s0", available_now: bool = True) -> StreamingQuery:
+                stream_id: str = "s0", available_now: bool = True,
+                processing_time: str | None = None) -> StreamingQuery:
     """Run the first-delivery stream and feed every micro-batch of changes to consumers.
 
     ``consumers`` maps a name to ``(function of the typed changes, output
@@ -177,7 +179,7 @@ def run_changes(records: DataFrame, checkpoint: str,
     spark.conf.set(key, "false")
     try:
         writer = changes.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-        return (writer.trigger(availableNow=True) if available_now else writer).start()
+        return start(writer, available_now, processing_time)
     finally:
         spark.conf.set(key, previous)
 

@@ -30,3 +30,13 @@ def read_batches(spark, path: str, schema: str) -> DataFrame:
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
         return spark.createDataFrame([], schema)
+
+
+def start(writer, available_now: bool = True, processing_time: str | None = None):
+    """Start a stream writer: every ``processing_time`` (for example "1 minute") when given,
+    otherwise until it has caught up (``available_now``) or continuously."""
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    elif available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

@@ -149,6 +149,18 @@ def test_csv_round_trip(spark, data_dir):
     got = sorted(tuple(r[c] or "" for c in text_cols) for r in table.collect())
     want = sorted(tuple(r[c] or "" for c in text_cols) for r in raw.collect())
     assert got == want
+    import datetime as dt
+
+    def key(r, parse):
+        bal = r["current_balance"]
+        bal = None if bal is None else float(bal) if parse else bal
+        ts = r["exported_at"]
+        if parse and ts is not None:
+            ts = dt.datetime.fromisoformat(ts.replace("Z", "+00:00")).replace(tzinfo=None)
+        return (r["customer_id"] or "", r["email"] or "", str(ts),
+                "nan" if isinstance(bal, float) and math.isnan(bal) else repr(bal))
+    assert sorted(key(r, True) for r in table.collect()) == \
+        sorted(key(r, False) for r in raw.collect())
 
 
 def test_parse_json_flags_and_fields(spark, data_dir):
