@@ -79,18 +79,16 @@ def ship_library(spark: SparkSession) -> None:
 
     Jobs with Python-side operators (grouped-map state functions) need the
     package on every executor.  Clusters usually install it or pass it with
-    ``--py-files``; otherwise a zip of the package is written below the
-    checkpoint root and added to the application.
+    ``--py-files``; otherwise the package is zipped on the driver and handed
+    to ``addPyFile``, which copies it to every executor itself.
     """
     sc = spark.sparkContext
     flag = "spark.ledgerlake.shipped"
-    if sc.getLocalProperty(flag) == "1" or spark.conf.get(flag, "0") == "1":
+    if spark.conf.get(flag, "0") == "1":
         return
     import shutil
     package_dir = os.path.dirname(os.path.abspath(__file__))
     target = os.path.join(tempfile.mkdtemp(prefix="ledgerlake-lib-"), "ledgerlake")
-    if not sc.master.startswith("local"):
-        target = fresh_folder(spark, "lib").replace("file:", "") + "/ledgerlake"
     archive = shutil.make_archive(target, "zip", os.path.dirname(package_dir), "ledgerlake")
     sc.addPyFile(archive)
     spark.conf.set(flag, "1")
