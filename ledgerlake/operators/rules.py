@@ -123,7 +123,10 @@ class RowRule(Rule):
             out = out.withColumn(DROPPED_AT, F.when(active & any_fail, F.lit(position))
                                  .otherwise(F.col(DROPPED_AT)))
         for column, value in self.replacements(frame).items():
-            out = out.withColumn(column, F.when(active, value).otherwise(q(column)))
+            # Rows dropped earlier keep their value, converted without failing.
+            kind = frame.select(value.alias("_v")).schema["_v"].dataType
+            out = out.withColumn(column, F.when(active, value)
+                                 .otherwise(q(column).try_cast(kind)))
         return out
 
 

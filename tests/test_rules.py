@@ -180,3 +180,12 @@ def test_row_index_with_hot_copies_and_hot_minute(spark):
     assert sorted(pos["h"]) == list(range(1, 26))
     assert pos["m00"] == [26] and pos["m29"] == [55]
     assert pos["a"] == [56] and sorted(pos[None]) == [57, 58, 59]
+
+
+def test_replacing_rule_after_a_dropping_rule(spark):
+    df = spark.createDataFrame([(1, None, "invalid"), (2, 5, "2024-01-02"), (3, 6, "bad")],
+                               "id int, age int, d string")
+    result = CleaningChain([DropMissing(["age"]), ValidateDates(["d"])]).run(df)
+    clean = sorted((r.id, str(r.d)) for r in result.clean.collect())
+    assert clean == [(2, "2024-01-02"), (3, "None")]
+    assert [(r.id, r.d) for r in result.rejected.collect()] == [(1, None)]
