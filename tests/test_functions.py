@@ -1,10 +1,14 @@
-"""Column functions against plain-Python definitions on generated text and numbers."""
+"""Column functions against plain-Python definitions on generated text and numbers.
+
+Each example is one batch of a few hundred values evaluated in a single Spark
+job, which is why the generated inputs are deliberately large.
+"""
 
 import datetime as dt
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from ledgerlake.functions.money import cents
@@ -49,7 +53,9 @@ stamp = st.builds(
 texts = st.one_of(stamp, st.text(max_size=12), st.none())
 
 
-@settings(max_examples=3, deadline=None)
+@settings(max_examples=3, deadline=None,
+          suppress_health_check=[HealthCheck.large_base_example, HealthCheck.too_slow,
+                                 HealthCheck.data_too_large])
 @given(st.lists(texts, min_size=300, max_size=300))
 def test_iso_timestamp_matches_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "t string")
@@ -57,7 +63,9 @@ def test_iso_timestamp_matches_python(spark, values):
     assert got == [python_iso(v) for v in values]
 
 
-@settings(max_examples=3, deadline=None)
+@settings(max_examples=3, deadline=None,
+          suppress_health_check=[HealthCheck.large_base_example, HealthCheck.too_slow,
+                                 HealthCheck.data_too_large])
 @given(st.lists(texts, min_size=300, max_size=300))
 def test_strict_date_matches_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "t string")
@@ -71,7 +79,9 @@ amounts = st.one_of(
     st.just(float("nan")), st.none())
 
 
-@settings(max_examples=3, deadline=None)
+@settings(max_examples=3, deadline=None,
+          suppress_health_check=[HealthCheck.large_base_example, HealthCheck.too_slow,
+                                 HealthCheck.data_too_large])
 @given(st.lists(amounts, min_size=300, max_size=300))
 def test_cents_round_half_up_from_shortest_text(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "a double")
