@@ -3,8 +3,9 @@
 Features are built with DataFrame aggregations over silver and the client
 list: the amount, the hour, how many senders share the device, whether the
 location is the sender's usual one and which sides are clients.  A
-gradient-boosted tree model from Spark ML is trained on flagged history and
-saved, so later runs can score new transactions with the stored model.
+logistic regression from Spark ML, on standardised features, is trained on
+flagged history and saved, so later runs can score new transactions with
+the stored model.
 """
 
 from __future__ import annotations
@@ -12,16 +13,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.analytics import flagged_ids, one_row_per_id
+from ledgerlake.operators.analytics import flagged_ids
 from ledgerlake.operators.ledger import classify_counterparties
 
-FEATURES = ["amount", "large_amount", "hour", "small_hours", "device_senders", "shared_device",
+FEATURES = ["log_amount", "large_amount", "hour", "small_hours", "device_senders", "shared_device",
             "away_from_home", "sender_client", "receiver_client", "sender_txns"]
 
 
@@ -38,8 +39,12 @@ def transaction_features(silver: DataFrame, raw_clients: DataFrame) -> DataFrame
     Labels are not used, so the same features serve training and scoring.
     """
     rows = silver.where(F.col("transaction_id").isNotNull())
-    first_date = rows.groupBy("transaction_id").agg(F.min("transaction_date").alias("first_date"))
-    txns = one_row_per_id(rows, list(silver.columns))
+    rest = [c for c in silver.columns if c != "transaction_id"]
+    per_id = (rows.groupBy("transaction_id")
+              .agg(F.min(F.struct(*[F.col(c) for c in rest])).alias("_r"),
+                   F.min("transaction_date").alias("first_date")))
+    txns = per_id.select("transaction_id", "first_date",
+                         *[F.col(f"_r.{c}").alias(c) for c in rest])
     devices = (rows.groupBy("device_id")
                .agg(F.countDistinct("sender_id").alias("device_senders")))
     usual = (rows.groupBy("sender_id", _place("transaction_location").alias("_loc"))
@@ -50,12 +55,12 @@ def transaction_features(silver: DataFrame, raw_clients: DataFrame) -> DataFrame
     tagged = classify_counterparties(txns, raw_clients)
     amount = F.col("transaction_amount")
     hour = F.hour("transaction_datetime")
-    feats = (tagged.join(devices, "device_id", "left").join(usual, "sender_id", "left")
-             .join(first_date, "transaction_id"))
+    feats = tagged.join(devices, "device_id", "left").join(usual, "sender_id", "left")
     senders = F.coalesce("device_senders", F.lit(0)).cast("double")
     return feats.select(
         "transaction_id", "first_date",
-        F.when(F.isnan(amount), None).otherwise(amount).cast("double").alias("amount"),
+        F.log1p(F.when(F.isnan(amount) | (amount < 0), None).otherwise(amount))
+        .cast("double").alias("log_amount"),
         (amount >= 80).cast("double").alias("large_amount"),
         hour.cast("double").alias("hour"),
         (hour < 5).cast("double").alias("small_hours"),
@@ -70,7 +75,7 @@ def transaction_features(silver: DataFrame, raw_clients: DataFrame) -> DataFrame
 
 
 def train_fraud_model(features: DataFrame, fraud_flags: DataFrame, before: dt.date,
-                      model_path: str | None = None, seed: int = 5) -> PipelineModel:
+                      model_path: str | None = None) -> PipelineModel:
     """Fit the model on transactions first seen before ``before`` and save it if asked."""
     flags = flagged_ids(fraud_flags).withColumn("label", F.lit(1.0))
     train = (features.where(F.col("first_date") < F.lit(before))
@@ -78,9 +83,9 @@ def train_fraud_model(features: DataFrame, fraud_flags: DataFrame, before: dt.da
              .withColumn("label", F.coalesce("label", F.lit(0.0)))
              .na.fill(0.0, FEATURES))
     model = Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=3,
-                      seed=seed),
+        VectorAssembler(inputCols=FEATURES, outputCol="raw_features", handleInvalid="keep"),
+        StandardScaler(inputCol="raw_features", outputCol="features"),
+        LogisticRegression(labelCol="label", featuresCol="features", maxIter=20),
     ]).fit(train)
     if model_path:
         model.write().overwrite().save(model_path)
