@@ -26,7 +26,7 @@ from ledgerlake.sources.messages import message_records
 from ledgerlake.sources.tables import Lakehouse
 
 
-# SQL fragments for the reference statements below (DuckDB dialect, session zone UTC).
+# SQL fragments for the statements of results below (DuckDB dialect, session zone UTC).
 _REQUIRED = ("transaction_id IS NOT NULL AND sender_id IS NOT NULL AND receiver_id IS NOT NULL "
              "AND transaction_amount IS NOT NULL AND transaction_currency IS NOT NULL "
              "AND transaction_type IS NOT NULL AND transaction_location IS NOT NULL "

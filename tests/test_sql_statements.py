@@ -1,4 +1,4 @@
-"""Each query against its reference SQL run in DuckDB over the same tables."""
+"""Each query against a plain SQL statement of its result, run in DuckDB over the same tables."""
 
 import os
 
@@ -95,7 +95,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, data_dir, name, scale):
+def test_query_matches_sql_statement(spark, data_dir, name, scale):
     folder = os.path.join(data_dir, scale)
     fn, sql = CASES[name]
     cols, rows = rows_of(fn(spark, folder))
