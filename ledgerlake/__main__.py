@@ -3,6 +3,8 @@
     python -m ledgerlake list
     python -m ledgerlake run clean_transactions --tables /data/tables --show 20
     python -m ledgerlake run daily_summary --tables /data/tables --output /data/out/daily --format parquet
+    python -m ledgerlake ingest --kafka-servers host:9092 --topic transactions \
+        --bronze /lake/bronze --rejects /lake/rejects --checkpoint /lake/_checkpoints/ingest
 
 Queries are the functions of ``(spark, folder)`` in :mod:`ledgerlake.plans`.
 Session settings (master, catalog, checkpoint folder) come from the usual
@@ -43,7 +45,19 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     run.add_argument("--output", help="folder to write the result to")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
+    ingest = sub.add_parser("ingest", help="stream the transaction topic into bronze")
+    source = ingest.add_mutually_exclusive_group(required=True)
+    source.add_argument("--kafka-servers")
+    source.add_argument("--source-folder", help="folder of recorded message files")
+    ingest.add_argument("--topic", help="Kafka topic (with --kafka-servers)")
+    ingest.add_argument("--bronze", required=True)
+    ingest.add_argument("--rejects", required=True)
+    ingest.add_argument("--checkpoint", required=True)
+    ingest.add_argument("--every", help="trigger interval such as '1 minute'; default: "
+                                        "process what is available and stop")
     args = parser.parse_args(argv)
+    if args.command == "ingest":
+        return _ingest(args)
 
     queries = available()
     if args.command == "list":
@@ -66,5 +80,23 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def _ingest(args) -> int:
+    from ledgerlake.session import build_session
+    from ledgerlake.sources.messages import file_source, kafka_source
+    from ledgerlake.streaming.ingest import stream_to_bronze
+    spark = build_session(app_name="ledgerlake-ingest")
+    if args.kafka_servers:
+        if not args.topic:
+            print("--topic is required with --kafka-servers", file=sys.stderr)
+            return 2
+        records = kafka_source(spark, args.kafka_servers, args.topic)
+    else:
+        records = file_source(spark, args.source_folder)
+    query = stream_to_bronze(records, args.bronze, args.rejects, args.checkpoint,
+                             available_now=not args.every, processing_time=args.every)
+    query.awaitTermination()
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())

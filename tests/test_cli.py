@@ -18,3 +18,18 @@ def test_runs_a_query_to_a_folder(spark, data_dir, scratch):
                  "--output", out, "--format", "json"]) == 0
     assert spark.read.json(out).count() == 10
     assert main(["run", "no_such_query", "--tables", data_dir]) == 2
+
+
+def test_ingest_from_recorded_files(spark, data_dir, scratch):
+    import shutil
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    shutil.copy(os.path.join(data_dir, "sf0.001", "transaction_messages.parquet"),
+                os.path.join(inbox, "part-0.parquet"))
+    bronze, rejects = os.path.join(scratch, "bronze"), os.path.join(scratch, "rejects")
+    args = ["ingest", "--source-folder", inbox, "--bronze", bronze, "--rejects", rejects,
+            "--checkpoint", os.path.join(scratch, "ckpt")]
+    assert main(args) == 0
+    assert main(args) == 0
+    total = spark.read.parquet(bronze).count() + spark.read.parquet(rejects).count()
+    assert total == spark.read.parquet(os.path.join(inbox, "part-0.parquet")).count()
