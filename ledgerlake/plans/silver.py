@@ -142,8 +142,7 @@ def _replace_dates(lake: Lakehouse, rows: DataFrame, touched: list[dt.date]) ->
     lake.overwrite_partitions(rows, name)
     for d in touched:
         if d not in present:
-            lake.spark.sql(f"ALTER TABLE {lake.name(name)} DROP IF EXISTS "
-                           f"PARTITION (transaction_date = DATE'{d.isoformat()}')")
+            lake.drop_partition(name, "transaction_date", d)
 
 
 def silver_upsert(lake: Lakehouse, bronze: DataFrame, lookup: DataFrame,

@@ -2,9 +2,11 @@
 
 A :class:`Lakehouse` is one catalog namespace stored under one folder.
 Tables are Parquet by default and can use any format Spark knows (for
-example Iceberg, given its catalog settings and jars).  Parquet has no
-partition transforms, so "partitioned by day of a timestamp" is stored as a
-derived date column; readers of the table never see that helper column.
+example Iceberg, given its catalog settings and jars; that path is not
+exercised by the tests here).  Parquet has no partition transforms, so
+"partitioned by day of a timestamp" is stored as a derived date column;
+readers of the table never see that helper column.  Iceberg tables use
+hidden ``days``/``months`` partitioning instead.
 """
 
 from __future__ import annotations
@@ -54,18 +56,39 @@ class Lakehouse:
 
     # -- creation ---------------------------------------------------------
 
+    @property
+    def hidden_partitions(self) -> bool:
+        """Whether the format partitions by transforms of a column (Iceberg does)."""
+        return self.fmt.lower() == "iceberg"
+
     def create_partitioned_table(self, spec: TableSpec) -> None:
-        """Create the table if absent, partitioned as its spec says."""
-        schema = spec.schema
+        """Create the table if absent, partitioned as its spec says.
+
+        Formats with partition transforms get ``days(col)`` or ``months(col)``;
+        Parquet gets a derived date column instead.
+        """
+        cols = _ddl(spec.schema)
         parts = ""
-        cols = _ddl(schema)
-        if spec.helper_column:
-            cols += f", `{spec.helper_column}` date"
-        if spec.partition_column:
-            parts = f" PARTITIONED BY (`{spec.partition_column}`)"
+        if isinstance(spec.partition_by, tuple) and self.hidden_partitions:
+            transform, column = spec.partition_by
+            parts = f" PARTITIONED BY ({transform}s(`{column}`))"
+        else:
+            if spec.helper_column:
+                cols += f", `{spec.helper_column}` date"
+            if spec.partition_column:
+                parts = f" PARTITIONED BY (`{spec.partition_column}`)"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({cols}) "
                        f"USING {self.fmt}{parts}")
 
+    def drop_partition(self, table: str, column: str, value) -> None:
+        """Remove every row whose partition column equals ``value``."""
+        if self.hidden_partitions:
+            self.spark.sql(f"DELETE FROM {self.name(table)} WHERE `{column}` = "
+                           f"DATE'{value.isoformat()}'")
+        else:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS "
+                           f"PARTITION (`{column}` = DATE'{value.isoformat()}')")
+
     def create_table_as_select(self, table: str, df: DataFrame) -> bool:
         """Create ``table`` from ``df`` unless it exists; returns whether it was created."""
         if self.exists(table):
@@ -114,6 +137,8 @@ class Lakehouse:
         return df.select(*cols)
 
     def _partition_columns(self, table: str) -> list[str]:
+        if self.hidden_partitions:
+            return []
         return [c.name for c in self.spark.catalog.listColumns(f"{self.namespace}.{table}")
                 if c.isPartition]
 
