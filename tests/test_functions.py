@@ -89,3 +89,57 @@ def test_cents_round_half_up_from_shortest_text(spark, values):
     want = [None if v is None or v != v else
             Decimal(repr(v)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) for v in values]
     assert got == want
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float) and a != a and b != b:
+        return True
+    return a == b
+
+
+def _brute_force_chain(rows):
+    """The three silver rules written out in Python."""
+    distinct = []
+    for r in rows:
+        if not any(all(_same(x, y) for x, y in zip(r, d)) for d in distinct):
+            distinct.append(r)
+    required = [0, 1, 2, 3, 4, 6, 7, 8]
+    present = [r for r in distinct
+               if all(r[i] is not None for i in required) and not (r[3] != r[3])]
+    positive = [r for r in present if r[3] > 0]
+    missing = sum(1 for r in distinct for i in required
+                  if r[i] is None or (i == 3 and r[3] != r[3]))
+    return distinct, present, positive, missing
+
+
+def _canon(r):
+    return tuple("nan" if isinstance(v, float) and v != v else repr(v) for v in r)
+
+
+row_values = st.tuples(
+    st.sampled_from(["a", "b", None]), st.sampled_from(["s", None]), st.sampled_from(["r"]),
+    st.sampled_from([5.0, 0.0, -1.0, float("nan"), None]), st.sampled_from(["USD", "usd"]),
+    st.sampled_from([dt.datetime(2025, 1, 1, 9), None]), st.sampled_from(["transfer"]),
+    st.sampled_from(["X", None]), st.sampled_from(["d"]))
+
+
+@settings(max_examples=3, deadline=None,
+          suppress_health_check=[HealthCheck.large_base_example, HealthCheck.too_slow,
+                                 HealthCheck.data_too_large])
+@given(st.lists(row_values, min_size=40, max_size=120))
+def test_cleaning_chain_matches_brute_force(spark, rows):
+    from ledgerlake.operators.cleaning import CleaningChain
+    from ledgerlake.plans.silver import standard_rules
+    from ledgerlake.schemas import BRONZE_SCHEMA
+    result = CleaningChain(standard_rules()).run(spark.createDataFrame(rows, BRONZE_SCHEMA))
+    distinct, present, positive, missing = _brute_force_chain(rows)
+    assert sorted(map(_canon, result.clean.collect())) == sorted(map(_canon, positive))
+    counts = [(r.rows_in, r.rows_out) for r in result.counts().collect()]
+    assert counts == [(len(rows), len(distinct)), (len(distinct), len(present)),
+                      (len(present), len(positive))]
+    found = {}
+    for f in result.violations().collect():
+        found[f.error_type] = found.get(f.error_type, 0) + f.rows
+    assert found.get("duplicate_row", 0) == len(rows) - len(distinct)
+    assert found.get("missing_value", 0) == missing
+    assert found.get("negative_value", 0) == len(present) - len(positive)
