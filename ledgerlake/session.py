@@ -44,6 +44,14 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session, or None for a Spark Connect session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -51,21 +59,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     used as is.  Only a local-mode session without the setting gets a fresh
     folder of its own, as tests do.
     """
+    sc = _context(spark)
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc is not None and sc.getCheckpointDir():
+        root = os.path.dirname(sc.getCheckpointDir().rstrip("/"))
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-        if root:
-            root = os.path.dirname(root.rstrip("/"))
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if sc is None or not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
         # The setting is fixed at start-up; a local session without it gets a
         # checkpoint folder of its own through the context instead.
-        root = tempfile.mkdtemp(prefix="ledgerlake-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = os.path.dirname(spark.sparkContext.getCheckpointDir().rstrip("/"))
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlake-"))
+        root = os.path.dirname(sc.getCheckpointDir().rstrip("/"))
+    elif sc is not None and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 
@@ -82,7 +88,6 @@ def ship_library(spark: SparkSession) -> None:
     ``--py-files``; otherwise the package is zipped on the driver and handed
     to ``addPyFile``, which copies it to every executor itself.
     """
-    sc = spark.sparkContext
     flag = "spark.ledgerlake.shipped"
     if spark.conf.get(flag, "0") == "1":
         return
@@ -90,5 +95,9 @@ def ship_library(spark: SparkSession) -> None:
     package_dir = os.path.dirname(os.path.abspath(__file__))
     target = os.path.join(tempfile.mkdtemp(prefix="ledgerlake-lib-"), "ledgerlake")
     archive = shutil.make_archive(target, "zip", os.path.dirname(package_dir), "ledgerlake")
-    sc.addPyFile(archive)
+    sc = _context(spark)
+    if sc is not None:
+        sc.addPyFile(archive)
+    else:
+        spark.addArtifacts(archive, pyfile=True)
     spark.conf.set(flag, "1")
