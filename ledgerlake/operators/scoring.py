@@ -89,6 +89,10 @@ def train_fraud_model(features: DataFrame, fraud_flags: DataFrame, before: dt.da
     ]).fit(train)
     if model_path:
         model.write().overwrite().save(model_path)
+        # The stored model carries no training summary (which holds the
+        # session and cannot be shipped to tasks once the session has used
+        # observations), so scoring runs with the stored copy.
+        return PipelineModel.load(model_path)
     return model
 
 

@@ -173,3 +173,13 @@ def test_parse_json_flags_and_fields(spark, data_dir):
     by_sample = reports.parse_json_by_sample(spark, folder)
     assert by_sample.columns[2:] == sorted(by_sample.columns[2:])
     assert dict(by_sample.dtypes)["transaction_amount"] == "double"
+
+
+def test_scoring_after_observed_rule_counts(spark, data_dir, scratch):
+    from ledgerlake.operators.cleaning import CleaningChain
+    from ledgerlake.plans.silver import standard_rules
+    folder = os.path.join(data_dir, "sf0.001")
+    bronze = read_table(spark, folder, "bronze_transactions")
+    stored = CleaningChain(standard_rules()).run(bronze).materialize(scratch + "/annotated")
+    assert stored.observed is not None
+    table_jobs.fraud_scoring(spark, folder).write.format("noop").mode("overwrite").save()
