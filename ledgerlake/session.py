@@ -30,7 +30,8 @@ def build_session(app_name: str = "ledgerlake", master: str | None = None,
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**SESSION_DEFAULTS, **(extra or {})}.items():
+    # No web UI unless asked for through ``extra``.
+    for key, value in {"spark.ui.enabled": "false", **SESSION_DEFAULTS, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     use_utc(spark)
@@ -84,18 +85,21 @@ def ship_library(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
     Jobs with Python-side operators (grouped-map state functions) need the
-    package on every executor.  Clusters usually install it or pass it with
-    ``--py-files``; otherwise the package is zipped on the driver and handed
-    to ``addPyFile``, which copies it to every executor itself.
+    package on every executor.  On a cluster it must be installed there or
+    passed with ``--py-files``; a local session gets it from a zip of the
+    package handed to ``addPyFile``.
     """
     flag = "spark.ledgerlake.shipped"
     if spark.conf.get(flag, "0") == "1":
         return
+    sc = _context(spark)
+    master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+    if not master.startswith("local"):
+        return
     import shutil
     package_dir = os.path.dirname(os.path.abspath(__file__))
     target = os.path.join(tempfile.mkdtemp(prefix="ledgerlake-lib-"), "ledgerlake")
     archive = shutil.make_archive(target, "zip", os.path.dirname(package_dir), "ledgerlake")
-    sc = _context(spark)
     if sc is not None:
         sc.addPyFile(archive)
     else:
