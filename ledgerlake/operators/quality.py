@@ -148,7 +148,14 @@ def column_profile(df: DataFrame, rsd: float = 0.015) -> DataFrame:
     and timestamps distinct (NaN is one value).  A 1.5% relative standard
     error keeps the 5% allowance beyond three standard errors.
     """
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), q(c).cast("string").alias("v"))
+    def as_text(c: str) -> Column:
+        # -0.0 equals 0.0, so both must give the same text.
+        v = q(c)
+        if _float(df, c):
+            v = F.when(v == 0, F.lit(0.0)).otherwise(v)
+        return v.cast("string")
+
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), as_text(c).alias("v"))
                       for c in df.columns])
     order = {c: i for i, c in enumerate(df.columns)}
     stacked = df.select(F.inline(pairs))
