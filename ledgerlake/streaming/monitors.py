@@ -111,14 +111,20 @@ def _best_delivery(retention_ms: int):
 
 
 def first_delivery_changes(records: DataFrame, retention: str = "7 days",
-                           retention_ms: int = 7 * 86400 * 1000) -> DataFrame:
+                           retention_ms: int = 7 * 86400 * 1000,
+                           exact: bool = True) -> DataFrame:
     """Streaming changes that keep the first delivery of each non-null transaction id.
 
     Records are parsed as bronze rows are; malformed records and those
     without an id are skipped.  Each output row carries ``sign`` +1 for the
     delivery now kept and -1 for one it replaces.
+
+    ``exact=False`` uses Spark's own ``dropDuplicatesWithinWatermark``
+    instead: no Python, but it keeps the first delivery *processed*, so when
+    two deliveries of an id arrive in one micro-batch either may be kept
+    (the same row when redeliveries repeat the same bytes), and it never
+    retracts.
     """
-    ship_library(records.sparkSession)
     parsed = decode_messages(records, keep=["timestamp", "partition", "offset", "value"])
     payload = F.to_json(F.struct(
         *[F.unix_micros(c).alias("dt_us") if c == "transaction_datetime" else F.col(c)
@@ -127,8 +133,13 @@ def first_delivery_changes(records: DataFrame, retention: str = "7 days",
                           & F.col("transaction_id").isNotNull())
              .select("transaction_id", "timestamp", F.unix_micros("timestamp").alias("ts_us"),
                      "partition", "offset", payload.alias("payload")))
-    return (keyed.withWatermark("timestamp", retention)
-            .groupBy("transaction_id")
+    watermarked = keyed.withWatermark("timestamp", retention)
+    if not exact:
+        return (watermarked.dropDuplicatesWithinWatermark(["transaction_id"])
+                .select("transaction_id", "ts_us", "partition", "offset", "payload",
+                        F.lit(1).alias("sign")))
+    ship_library(records.sparkSession)
+    return (watermarked.groupBy("transaction_id")
             .applyInPandasWithState(_best_delivery(retention_ms), CHANGE_SCHEMA, _STATE,
                                     "append", GroupStateTimeout.EventTimeTimeout))
 
@@ -153,13 +164,13 @@ def change_rows(changes: DataFrame) -> DataFrame:
 def run_changes(records: DataFrame, checkpoint: str,
                 consumers: dict[str, tuple[Callable[[DataFrame], DataFrame], str]],
                 stream_id: str = "s0", available_now: bool = True,
-                processing_time: str | None = None) -> StreamingQuery:
+                processing_time: str | None = None, exact: bool = True) -> StreamingQuery:
     """Run the first-delivery stream and feed every micro-batch of changes to consumers.
 
     ``consumers`` maps a name to ``(function of the typed changes, output
     path)``; each output is written replay-safely per batch.
     """
-    changes = first_delivery_changes(records)
+    changes = first_delivery_changes(records, exact=exact)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = change_rows(batch)

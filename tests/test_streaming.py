@@ -188,3 +188,17 @@ def test_earlier_delivery_arriving_later_replaces_kept_row(spark, scratch):
     bal = {r.customer_id: (float(r.received), float(r.sent))
            for r in monitors.client_balances(spark, consumers["balances"][1]).collect()}
     assert bal == {"c1": (0.0, 27.0), "c2": (27.0, 0.0)}
+
+
+def test_native_dedupe_keeps_one_row_per_id(spark, data_dir, topic_files, scratch):
+    inbox = os.path.join(scratch, "inbox")
+    _copy(topic_files, inbox, sorted(os.listdir(topic_files)))
+    changes = os.path.join(scratch, "changes")
+    # One batch: files copied together may be picked up in any order.
+    monitors.run_changes(file_source(spark, inbox, "*.parquet"), os.path.join(scratch, "ckpt"),
+                         {"changes": (lambda c: c, changes)}, exact=False).awaitTermination()
+    kept = monitors.deduplicated(spark, changes)
+    firsts = _first_deliveries(spark, data_dir)
+    assert kept.count() == kept.select("transaction_id").distinct().count()
+    assert sorted(r[0] for r in kept.select("transaction_id").collect()) == \
+        sorted(r[0] for r in firsts.select("transaction_id").collect())
