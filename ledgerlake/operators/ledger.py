@@ -190,3 +190,17 @@ def counterparty_flows(txns: DataFrame) -> DataFrame:
                  sum_cents("transaction_amount").alias("amount_total"),
                  F.min("transaction_datetime").alias("first_time"),
                  F.max("transaction_datetime").alias("last_time")))
+
+
+def overdraft_events(running: DataFrame) -> DataFrame:
+    """Entries after which a client's balance drops below zero from zero or above.
+
+    Takes the output of :func:`running_balance`; the balance before an entry
+    is recovered from the entry itself, so no second window is needed.
+    """
+    before = F.when(F.col("direction") == DEBIT, F.col("balance_after") + F.col("amount")) \
+        .otherwise(F.col("balance_after") - F.col("amount")).cast(MONEY)
+    return (running.withColumn("balance_before", before)
+            .where((F.col("balance_before") >= 0) & (F.col("balance_after") < 0))
+            .select("customer_id", "transaction_id", "transaction_datetime", "direction",
+                    "amount", "balance_before", "balance_after"))

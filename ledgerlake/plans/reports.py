@@ -626,6 +626,23 @@ def running_balance(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.running_balance(silver.distinct(), raw)
 
 
+OVERDRAFT_EVENTS_SQL = f"""
+WITH r AS ({RUNNING_BALANCE_SQL}),
+b AS (SELECT *, CAST(CASE WHEN direction = 'debit' THEN balance_after + amount
+                          ELSE balance_after - amount END AS DECIMAL(18,2)) AS balance_before
+      FROM r)
+SELECT customer_id, transaction_id, transaction_datetime, direction, amount, balance_before,
+       balance_after
+FROM b WHERE balance_before >= 0 AND balance_after < 0
+"""
+
+
+def overdraft_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean transactions after which a client's balance falls below zero, with both balances."""
+    silver, raw = _tables(spark, folder, "silver_transactions", "raw_customers")
+    return ledger.overdraft_events(ledger.running_balance(silver.distinct(), raw))
+
+
 DAILY_CLOSING_BALANCES_SQL = f"""
 WITH {_OPENING},
 daily AS (SELECT account_id, transaction_date, sum(signed) AS net FROM entries GROUP BY ALL)

@@ -90,6 +90,7 @@ CASES = {
     "label_quality_report": (reports.label_quality_report, reports.LABEL_QUALITY_REPORT_SQL),
     "silver_partition_audit": (reports.silver_partition_audit,
                                reports.SILVER_PARTITION_AUDIT_SQL),
+    "overdraft_events": (reports.overdraft_events, reports.OVERDRAFT_EVENTS_SQL),
 }
 
 
