@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.plans import table_jobs
 from ledgerlake.plans.reports import PARSED_MESSAGES_SQL
 from ledgerlake.schemas import BRONZE_COLUMNS
 from ledgerlake.session import fresh_folder, use_utc
@@ -125,3 +126,17 @@ def stream_balance_updates(spark: SparkSession, folder: str) -> DataFrame:
     monitors.run_changes(_topic(spark, folder), f"{run}/checkpoint",
                          consumers).awaitTermination()
     return monitors.client_balances(spark, f"{run}/balances")
+
+
+STREAM_TO_SILVER_SQL = table_jobs.BRONZE_TO_SILVER_SQL
+
+
+def stream_to_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that streaming promotion appends to silver from the landed bronze table."""
+    from ledgerlake.streaming.promote import bronze_stream, promoted_rows
+    from ledgerlake.streaming.promote import stream_to_silver as promote
+    lake, run = table_jobs.with_given_silver(spark, folder, "stream_silver")
+    rows = bronze_stream(spark, folder, "bronze_transactions.parquet")
+    lookup = read_table(spark, folder, "months_lookup")
+    promote(rows, lake, lookup, run, f"{run}/checkpoint").awaitTermination()
+    return promoted_rows(spark, run)

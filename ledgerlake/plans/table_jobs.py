@@ -58,7 +58,7 @@ def new_lakehouse(spark: SparkSession, purpose: str) -> tuple[Lakehouse, str]:
     return lake, f"{folder}/run"
 
 
-def _with_silver(spark: SparkSession, folder: str, purpose: str) -> tuple[Lakehouse, str]:
+def with_given_silver(spark: SparkSession, folder: str, purpose: str) -> tuple[Lakehouse, str]:
     """A lakehouse whose silver table holds the given silver rows."""
     lake, run = new_lakehouse(spark, purpose)
     lake.create_partitioned_table(SILVER_TRANSACTIONS)
@@ -76,7 +76,7 @@ BRONZE_TO_SILVER_SQL = "WITH c AS (SELECT DISTINCT * FROM bronze_transactions WH
 
 def bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Rows one incremental silver load appends: unloaded ids of any date, cleaned."""
-    lake, run = _with_silver(spark, folder, "b2s")
+    lake, run = with_given_silver(spark, folder, "b2s")
     bronze, lookup = read_table(spark, folder, "bronze_transactions"), read_table(
         spark, folder, "months_lookup")
     return silver.bronze_to_silver(lake, bronze, lookup, run).appended
@@ -91,7 +91,7 @@ BRONZE_TO_SILVER_STRICT_SQL = "WITH c AS (SELECT DISTINCT * FROM bronze_transact
 
 def bronze_to_silver_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Rows the original mark-based load appends: after the mark, minus loaded ids."""
-    lake, run = _with_silver(spark, folder, "b2s_strict")
+    lake, run = with_given_silver(spark, folder, "b2s_strict")
     bronze, lookup = read_table(spark, folder, "bronze_transactions"), read_table(
         spark, folder, "months_lookup")
     return silver.bronze_to_silver(lake, bronze, lookup, run, strict=True).appended
@@ -107,7 +107,7 @@ DAILY_CATCHUP_LOAD_SQL = "WITH p AS (SELECT DISTINCT * FROM bronze_transactions
 
 def daily_catchup_load(spark: SparkSession, folder: str) -> DataFrame:
     """Rows a day-by-day catch-up appends after the mark, one silver write per day."""
-    lake, run = _with_silver(spark, folder, "catchup")
+    lake, run = with_given_silver(spark, folder, "catchup")
     bronze, lookup = read_table(spark, folder, "bronze_transactions"), read_table(
         spark, folder, "months_lookup")
     return silver.daily_catchup_load(lake, bronze, lookup, run)
@@ -125,7 +125,7 @@ SILVER_UPSERT_SQL = "WITH v AS (SELECT * FROM bronze_transactions WHERE " \
 
 def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Silver after merging valid bronze versions: one latest row per transaction id."""
-    lake, run = _with_silver(spark, folder, "upsert")
+    lake, run = with_given_silver(spark, folder, "upsert")
     bronze, lookup = read_table(spark, folder, "bronze_transactions"), read_table(
         spark, folder, "months_lookup")
     return silver.silver_upsert(lake, bronze, lookup, run)
@@ -168,7 +168,7 @@ def insert_select(spark: SparkSession, folder: str) -> DataFrame:
 
 def repair_silver_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Silver after storing every exact duplicate row once."""
-    lake, run = _with_silver(spark, folder, "repair")
+    lake, run = with_given_silver(spark, folder, "repair")
     return silver.repair_silver_duplicates(lake, run)
 
 

@@ -154,10 +154,19 @@ class Lakehouse:
         parts = self._partition_columns(table) if rebalance else []
         return out.hint("rebalance", *parts) if parts else out
 
+    def refresh(self, table: str) -> None:
+        """Drop cached file listings of ``table`` in this lakehouse's session.
+
+        Rows may be written through other sessions (a streaming micro-batch
+        runs in a copy of the session), so reads and writes refresh first.
+        """
+        self.spark.catalog.refreshTable(f"{self.namespace}.{table}")
+
     def append_by_name(self, df: DataFrame, table: str, spec: TableSpec | None = None,
                        rebalance: bool = True) -> None:
         """Append ``df``, matching columns by name and casting to the table's types."""
         self._for_write(df, table, spec, rebalance).write.insertInto(f"{self.namespace}.{table}")
+        self.refresh(table)
 
     def overwrite_partitions(self, df: DataFrame, table: str,
                              spec: TableSpec | None = None, rebalance: bool = True) -> None:
@@ -165,6 +174,7 @@ class Lakehouse:
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         self._for_write(df, table, spec, rebalance).write.insertInto(
             f"{self.namespace}.{table}", overwrite=True)
+        self.refresh(table)
 
     def insert_select(self, table: str, query: str) -> None:
         """Append the result of a SQL query, matching its columns by name."""
@@ -174,6 +184,7 @@ class Lakehouse:
 
     def table(self, table: str, spec: TableSpec | None = None) -> DataFrame:
         """Read a table by name; a derived partition column is not returned."""
+        self.refresh(table)
         df = self.spark.table(self.name(table))
         if spec and spec.helper_column:
             df = df.drop(spec.helper_column)

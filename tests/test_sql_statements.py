@@ -91,6 +91,7 @@ CASES = {
     "silver_partition_audit": (reports.silver_partition_audit,
                                reports.SILVER_PARTITION_AUDIT_SQL),
     "overdraft_events": (reports.overdraft_events, reports.OVERDRAFT_EVENTS_SQL),
+    "stream_to_silver": (stream_jobs.stream_to_silver, stream_jobs.STREAM_TO_SILVER_SQL),
 }
 
 

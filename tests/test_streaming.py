@@ -202,3 +202,33 @@ def test_native_dedupe_keeps_one_row_per_id(spark, data_dir, topic_files, scratc
     assert kept.count() == kept.select("transaction_id").distinct().count()
     assert sorted(r[0] for r in kept.select("transaction_id").collect()) == \
         sorted(r[0] for r in firsts.select("transaction_id").collect())
+
+
+def test_stream_to_silver_batches_and_replay(spark, data_dir, scratch):
+    from ledgerlake.plans import table_jobs
+    from ledgerlake.schemas import SILVER_TRANSACTIONS
+    from ledgerlake.streaming.promote import bronze_stream, promoted_rows, stream_to_silver
+    folder = os.path.join(data_dir, "sf0.01")
+    table = pq.read_table(os.path.join(folder, "bronze_transactions.parquet"))
+    step = (table.num_rows + 2) // 3
+    chunks = os.path.join(scratch, "chunks")
+    os.makedirs(chunks)
+    for i in range(3):
+        pq.write_table(table.slice(i * step, step), os.path.join(chunks, f"part_{i}.parquet"))
+    lake, run = table_jobs.with_given_silver(spark, folder, "promote")
+    before = lake.table(SILVER_TRANSACTIONS.name).count()
+    lookup = read_table(spark, folder, "months_lookup")
+    inbox, ckpt = os.path.join(scratch, "inbox"), os.path.join(scratch, "ckpt")
+    for i in range(3):
+        _copy(chunks, inbox, [f"part_{i}.parquet"])
+        stream_to_silver(bronze_stream(spark, inbox), lake, lookup, run, ckpt).awaitTermination()
+    _replay_last_batch(ckpt)
+    stream_to_silver(bronze_stream(spark, inbox), lake, lookup, run, ckpt).awaitTermination()
+    promoted = promoted_rows(spark, run)
+    once = table_jobs.bronze_to_silver(spark, folder)
+    ids = {r[0] for r in promoted.select("transaction_id").collect()}
+    assert ids == {r[0] for r in once.select("transaction_id").collect()}
+    rows = [str(r) for r in promoted.collect()]
+    assert len(rows) == len(set(rows))
+    assert set(rows) <= {str(r) for r in once.collect()}
+    assert lake.table(SILVER_TRANSACTIONS.name).count() == before + len(rows)
