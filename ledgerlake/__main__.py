@@ -55,6 +55,8 @@ def main(argv: list[str] | None = None) -> int:
     ingest.add_argument("--checkpoint", required=True)
     ingest.add_argument("--every", help="trigger interval such as '1 minute'; default: "
                                         "process what is available and stop")
+    ingest.add_argument("--min-partitions", type=int,
+                        help="split large topic partitions into at least this many tasks")
     args = parser.parse_args(argv)
     if args.command == "ingest":
         return _ingest(args)
@@ -89,7 +91,8 @@ def _ingest(args) -> int:
         if not args.topic:
             print("--topic is required with --kafka-servers", file=sys.stderr)
             return 2
-        records = kafka_source(spark, args.kafka_servers, args.topic)
+        records = kafka_source(spark, args.kafka_servers, args.topic,
+                               min_partitions=args.min_partitions)
     else:
         records = file_source(spark, args.source_folder)
     query = stream_to_bronze(records, args.bronze, args.rejects, args.checkpoint,

@@ -17,8 +17,14 @@ from ledgerlake.schemas import MESSAGE_SCHEMA
 
 def kafka_source(spark: SparkSession, servers: str, topic: str,
                  max_offsets_per_trigger: int | None = None,
-                 starting_offsets: str = "earliest") -> DataFrame:
-    """Subscribe to one Kafka topic; the checkpoint decides where a restart resumes."""
+                 starting_offsets: str = "earliest",
+                 min_partitions: int | None = None) -> DataFrame:
+    """Subscribe to one Kafka topic; the checkpoint decides where a restart resumes.
+
+    ``min_partitions`` lets Spark split the offset range of a large topic
+    partition over several tasks, so a partition that carries a busy sender's
+    messages is not read by one task alone.
+    """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", servers)
               .option("subscribe", topic)
@@ -26,6 +32,8 @@ def kafka_source(spark: SparkSession, servers: str, topic: str,
               .option("failOnDataLoss", "true"))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     return reader.load()
 
 
