@@ -98,9 +98,11 @@ def client_fraud_exposure(silver: DataFrame, fraud_flags: DataFrame,
     Work is reduced to one row per transaction and then one row per sender
     before meeting the client list.
     """
+    # The set of senders of one id holds one value in practice, so the
+    # greatest sender comes from a hash aggregation rather than a sort.
     per_txn = (silver.where(F.col("transaction_id").isNotNull())
                .groupBy("transaction_id")
-               .agg(F.max("sender_id").alias("sender_id"),
+               .agg(F.array_max(F.collect_set("sender_id")).alias("sender_id"),
                     F.max("transaction_amount").alias("amount")))
     flags = flagged_ids(fraud_flags).withColumn("_flagged", F.lit(True))
     tagged = per_txn.join(flags, "transaction_id", "left")
