@@ -56,10 +56,10 @@ def malformed_per_hour(records: DataFrame, out_path: str, checkpoint: str,
 def latest_windows(spark, out_path: str) -> DataFrame:
     """Current value of every window written by :func:`malformed_per_hour`."""
     rows = read_batches(spark, out_path, WINDOW_SCHEMA)
-    best = (rows.groupBy("window_start")
-            .agg(F.max_by(F.struct("records", "malformed"), F.col("batch_id")).alias("_v")))
-    return best.select("window_start", F.col("_v.records").cast("bigint").alias("records"),
-                       F.col("_v.malformed").cast("bigint").alias("malformed"))
+    # Fixed-width values keep this a hash aggregation.
+    return (rows.groupBy("window_start")
+            .agg(F.max_by("records", "batch_id").cast("bigint").alias("records"),
+                 F.max_by("malformed", "batch_id").cast("bigint").alias("malformed")))
 
 
 # -- first delivery per transaction id ------------------------------------
