@@ -462,6 +462,24 @@ SAMPLE_MESSAGE = ('{"transaction_id": "6f1c2a9e-0b7d-4c1e-9a55-1d2e3f4a5b6c", '
                   '"device_id": "1234abcd-5678-4ef0-9abc-def012345678"}')
 
 
+PARSE_JSON_BY_SAMPLE_SQL = f"""
+WITH raw AS (SELECT "partition", "offset", value, try(decode(value)) AS txt
+             FROM transaction_messages),
+o AS (SELECT *, CASE WHEN coalesce(octet_length(value) > 0 AND txt IS NOT NULL
+                                  AND json_valid(txt), false)
+                     THEN txt END AS checked FROM raw),
+j AS (SELECT *, CASE WHEN json_type(checked) = 'OBJECT' THEN checked END AS obj FROM o)
+SELECT "partition", "offset", {", ".join(
+    ("CASE WHEN json_type(obj, '$.transaction_amount') IN "
+     "('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') "
+     "THEN CAST(json_extract(obj, '$.transaction_amount') AS DOUBLE) END AS transaction_amount")
+    if c == "transaction_amount" else
+    f"json_extract_string(obj, '$.{c}') AS {c}"
+    for c in sorted(BRONZE_COLUMNS))}
+FROM j
+"""
+
+
 def parse_json_by_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Payloads parsed with a schema inferred from one sample message.
 
@@ -906,6 +924,18 @@ def quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_scorecard(bronze)
 
 
+DUPLICATE_ID_CONFLICTS_SQL = f"""
+WITH v AS (SELECT *, count(*) AS n FROM bronze_transactions
+           WHERE transaction_id IS NOT NULL GROUP BY ALL)
+SELECT transaction_id, count(*) AS versions, CAST(sum(n) AS BIGINT) AS copies,
+       list_filter([{", ".join(
+           f"CASE WHEN count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) > 1 "
+           f"THEN '{c}' END" for c in BRONZE_COLUMNS if c != "transaction_id")}],
+                   lambda x: x IS NOT NULL) AS differing_columns
+FROM v GROUP BY transaction_id HAVING count(*) > 1
+"""
+
+
 def duplicate_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Ids arriving in several versions, with the columns that differ between them."""
     (bronze,) = _tables(spark, folder, "bronze_transactions")

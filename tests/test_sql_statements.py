@@ -92,6 +92,9 @@ CASES = {
                                reports.SILVER_PARTITION_AUDIT_SQL),
     "overdraft_events": (reports.overdraft_events, reports.OVERDRAFT_EVENTS_SQL),
     "stream_to_silver": (stream_jobs.stream_to_silver, stream_jobs.STREAM_TO_SILVER_SQL),
+    "duplicate_id_conflicts": (reports.duplicate_id_conflicts,
+                               reports.DUPLICATE_ID_CONFLICTS_SQL),
+    "parse_json_by_sample": (reports.parse_json_by_sample, reports.PARSE_JSON_BY_SAMPLE_SQL),
 }
 
 
