@@ -201,6 +201,22 @@ EXPECTED_SILVER_TYPES = {
 }
 
 
+VALIDATE_TYPES_SQL = """
+WITH d AS (SELECT column_name,
+                  CASE column_type WHEN 'INTEGER' THEN 'INT'
+                                   WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'TIMESTAMP'
+                                   ELSE column_type END AS actual_type
+           FROM (DESCRIBE silver_transactions)),
+e AS (SELECT * FROM (VALUES ('transaction_amount', 'DECIMAL(18,2)'),
+                            ('transaction_hour', 'BIGINT'), ('transaction_date', 'DATE'),
+                            ('transaction_datetime', 'TIMESTAMP'), ('amount_usd', 'DOUBLE'))
+      t(column_name, expected_type))
+SELECT e.column_name, e.expected_type, d.actual_type
+FROM e JOIN d ON d.column_name = e.column_name
+WHERE e.expected_type <> d.actual_type
+"""
+
+
 def validate_types(spark: SparkSession, folder: str) -> DataFrame:
     """Silver columns whose declared type differs from the expected one; reads no rows."""
     (silver,) = _tables(spark, folder, "silver_transactions")

@@ -227,6 +227,15 @@ def client_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- catalog operations ---------------------------------------------------
 
+BOOTSTRAP_LAKEHOUSE_SQL = """
+SELECT table_name, CAST(column_count AS INTEGER) AS column_count,
+       CAST(row_count AS BIGINT) AS row_count
+FROM (VALUES ('bronze_transactions', 9, 0), ('bronze_clients', 8, 0),
+             ('bronze_fraud_labels', 2, 0), ('months_lookup', 2, 12),
+             ('silver_transactions', 13, 0)) t(table_name, column_count, row_count)
+"""
+
+
 def bootstrap_lakehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Create the lakehouse tables twice over a catalog holding the given month lookup."""
     lake, _ = new_lakehouse(spark, "bootstrap")

@@ -95,6 +95,8 @@ CASES = {
     "duplicate_id_conflicts": (reports.duplicate_id_conflicts,
                                reports.DUPLICATE_ID_CONFLICTS_SQL),
     "parse_json_by_sample": (reports.parse_json_by_sample, reports.PARSE_JSON_BY_SAMPLE_SQL),
+    "validate_types": (reports.validate_types, reports.VALIDATE_TYPES_SQL),
+    "bootstrap_lakehouse": (table_jobs.bootstrap_lakehouse, table_jobs.BOOTSTRAP_LAKEHOUSE_SQL),
 }
 
 
