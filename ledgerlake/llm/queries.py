@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import exact_dedup, quality, toxicity
+from ledgerlake.llm import contamination, exact_dedup, line_runs, passages, quality, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +41,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of each group of texts that are equal but for white space."""
     return exact_dedup.exact_duplicates(spark, _table(spark, folder, "documents"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that an earlier document already holds, with their offsets, for removal."""
+    return passages.repeated_passages(spark, _table(spark, folder, "documents"))
+
+
+def shared_line_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of lines that an earlier document already holds, for removal."""
+    return line_runs.repeated_line_runs(spark, _table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents contain almost or fully."""
+    return contamination.contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

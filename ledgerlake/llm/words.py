@@ -114,6 +114,14 @@ def hash_spans(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: boo
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
+def hash_runs(words: np.ndarray, begins: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """One hash for each run ``words[begin:stop]``, dependent on the order of its words."""
+    power, inverse = _power_table(len(words))
+    sums = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * power[:len(words)], out=sums[1:])
+    return mix((sums[stops] - sums[begins]) * inverse[begins] + (stops - begins).astype(np.uint64))
+
+
 def shingle_hashes(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``width`` words, and where those of each text begin.
 
