@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import contamination, exact_dedup, line_runs, passages, quality, toxicity
+from ledgerlake.llm import (contamination, exact_dedup, line_runs, mixture, passages, quality, token_store,
+                            toxicity, wrappers)
+from ledgerlake.session import fresh_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +58,31 @@ def shared_line_runs(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that documents contain almost or fully."""
     return contamination.contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def word_count(text: str = "text") -> Column:
+    """Number of words between white space; 0 for null."""
+    return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix of the sources by weights 1, 2, 3."""
+    documents = _table(spark, folder, "documents").select("doc_id", F.array("source").alias("sources"),
+                                                          word_count().alias("size"))
+    chosen, sources = mixture.mix(spark, documents, weights=[1, 2, 3])
+    same = F.element_at("sources", 1).eqNullSafe(F.col("source"))
+    return chosen.join(F.broadcast(sources), same).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"))
+
+
+def token_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of every document and look each of them up again."""
+    documents, store = _table(spark, folder, "documents"), fresh_folder(spark, "tokens")
+    token_store.write_tokens(spark, documents, store, token_store.default_tokenizer())
+    return token_store.stored_documents(spark, store, documents)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = wrappers.main_texts(spark, _table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
