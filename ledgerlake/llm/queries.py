@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import (contamination, exact_dedup, line_runs, mixture, passages, quality, token_store,
-                            toxicity, wrappers)
+from ledgerlake.llm import (contamination, exact_dedup, line_runs, mixture, passages, quality, similar_sets,
+                            token_store, toxicity, wrappers)
 from ledgerlake.session import fresh_folder
 
 
@@ -86,3 +86,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     found = wrappers.main_texts(spark, _table(spark, folder, "pages"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 90% of their three-word shingles."""
+    return similar_sets.similar_documents(spark, _table(spark, folder, "documents"), width=3, percent=90)
