@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.steps import arrow_tasks, stored, texts
 from ledgerlake.llm.words import hash_spans, text_groups, word_spans
+from ledgerlake.session import ship_library
 
 # Most labelled texts that the model is fitted on; scoring reads every row.
 FIT_ROWS = 20_000
@@ -197,3 +198,16 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
                 [batch.column(0), pa.array(model.score(batch.column(1)), pa.float64())], ["doc_id", "score"])
 
     return arrow_tasks(texts(documents), task, "doc_id long, score double")
+
+
+def without_toxic(documents: DataFrame, model: ToxicityModel, *, threshold: float = 0.7,
+                  text: str = "text") -> DataFrame:
+    """The rows of ``documents``, with all their columns, whose text scores below ``threshold``."""
+    place = documents.columns.index(text)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.score(batch.column(place)) < threshold))
+
+    ship_library(documents.sparkSession)
+    return documents.mapInArrow(task, documents.schema)
