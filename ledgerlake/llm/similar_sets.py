@@ -186,8 +186,9 @@ def similar_documents(spark: SparkSession, documents: DataFrame, *, width: int =
     chained = arrow_tasks(slots.repartition("slot").sortWithinPartitions("slot", "doc_id"), _chain, "a long, b long")
     coarse = connected_components(spark, chained.distinct())
     coarse = coarse.select(F.col("node").alias("doc_id"), F.col("component").alias("coarse"))
+    # A merge join at any size: the table of groups grows with the corpus and is not broadcast.
     sets = stored(spark, arrow_tasks(
-        rows.join(coarse, "doc_id", "left").select("doc_id", "text", "coarse"), _set_task(width),
+        rows.join(coarse.hint("merge"), "doc_id", "left").select("doc_id", "text", "coarse"), _set_task(width),
         "doc_id long, coarse long, n_shingles long, set_sum long, shingles binary"), "sets")
 
     same = ["coarse", "n_shingles", "set_sum"]

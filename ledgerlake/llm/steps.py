@@ -7,9 +7,13 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlake.session import fresh_folder, ship_library
 
+# Size of the batches that Python tasks get; a longer text is a batch of its own.
+BATCH_BYTES = 8 << 20
+
 
 def stored(spark: SparkSession, frame: DataFrame, purpose: str) -> DataFrame:
     """Write a step to the shared folder and read it back.
@@ -23,9 +27,10 @@ def stored(spark: SparkSession, frame: DataFrame, purpose: str) -> DataFrame:
 
 
 def arrow_tasks(frame: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-                schema: str) -> DataFrame:
-    """Run ``task`` over the Arrow batches of every partition."""
+                schema: str | StructType) -> DataFrame:
+    """Run ``task`` over the Arrow batches of every partition, whole texts in batches of bounded size."""
     ship_library(frame.sparkSession)
+    frame.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return frame.mapInArrow(task, schema)
 
 

@@ -91,7 +91,8 @@ class TextEncoder:
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
         if len(self.hashes) + len(hashes) > MEMORY:
             self._forget()
-        found = [encoding.ids for encoding in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
+        found = [encoding.ids for begin in range(0, len(pieces), 2048)       # encodings are large: a few at a time
+                 for encoding in self.tokenizer.encode_batch(pieces[begin:begin + 2048], add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         places = np.arange(len(found)) + len(self.bounds) - 1
         self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(lengths)])

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.steps import arrow_tasks, stored, texts
 from ledgerlake.llm.words import hash_spans, text_groups, word_spans
-from ledgerlake.session import ship_library
 
 # Most labelled texts that the model is fitted on; scoring reads every row.
 FIT_ROWS = 20_000
@@ -68,20 +67,24 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def present(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Text number and position in ``buckets`` of each feature that a text has, without repeats."""
-        slot = np.full(_BUCKETS, -1, dtype=np.int32)
+    def slots(self) -> np.ndarray:
+        """Position in ``buckets`` of every bucket, -1 for those without a weight; built once a task."""
+        slot = np.full(_BUCKETS, -1, dtype=np.int16)
         slot[self.buckets] = np.arange(len(self.buckets))
+        return slot
+
+    def present(self, column: pa.Array, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Text number and position in ``buckets`` of each feature that a text has, without repeats."""
         found = []
         for row, owner, buckets in word_features(column):
             place = slot[buckets]
             known = place >= 0
-            found.append(np.unique((owner[known] + row) * max(len(self.buckets), 1) + place[known]))
+            found.append(np.unique((owner[known] + row) * max(len(self.buckets), 1) + place[known].astype(np.int64)))
         both = np.concatenate(found) if found else np.zeros(0, np.int64)
         return np.divmod(both, max(len(self.buckets), 1))
 
-    def score(self, column: pa.Array) -> np.ndarray:
-        owner, place = self.present(column)
+    def score(self, column: pa.Array, slot: np.ndarray) -> np.ndarray:
+        owner, place = self.present(column, slot)
         value = self.bias + np.bincount(owner, weights=self.weights[place], minlength=len(column))
         return 1 / (1 + np.exp(-np.clip(value, -30, 30)))
 
@@ -145,12 +148,13 @@ def fit_toxicity(spark: SparkSession, documents: DataFrame, labels: DataFrame, *
     model = ToxicityModel(np.array(sorted({*buckets.tolist(), *identity}), dtype=np.int64), np.zeros(0), 0.0)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slot = model.slots()
         for batch in batches:
             plain = batch.column(1)
             swapped = pa.array([swap_identities(text) for text in plain.to_pylist()], pa.string())
             columns = []
             for column in (plain, swapped):
-                owner, place = model.present(column)
+                owner, place = model.present(column, slot)
                 bounds = np.searchsorted(owner, np.arange(len(column) + 1))
                 columns.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(place, pa.int64())))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *columns],
@@ -193,9 +197,10 @@ def fit_toxicity(spark: SparkSession, documents: DataFrame, labels: DataFrame, *
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``(doc_id, score)`` for every row; null text scores like empty text."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slot = model.slots()
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(model.score(batch.column(1)), pa.float64())], ["doc_id", "score"])
+                [batch.column(0), pa.array(model.score(batch.column(1), slot), pa.float64())], ["doc_id", "score"])
 
     return arrow_tasks(texts(documents), task, "doc_id long, score double")
 
@@ -206,8 +211,8 @@ def without_toxic(documents: DataFrame, model: ToxicityModel, *, threshold: floa
     place = documents.columns.index(text)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slot = model.slots()
         for batch in batches:
-            yield batch.filter(pa.array(model.score(batch.column(place)) < threshold))
+            yield batch.filter(pa.array(model.score(batch.column(place), slot) < threshold))
 
-    ship_library(documents.sparkSession)
-    return documents.mapInArrow(task, documents.schema)
+    return arrow_tasks(documents, task, documents.schema)
