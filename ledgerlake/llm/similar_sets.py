@@ -196,7 +196,7 @@ def similar_documents(spark: SparkSession, documents: DataFrame, *, width: int =
     firsts = stored(spark, grouped.groupBy(*same).agg(F.min("doc_id").alias("first_id")), "firsts")
     blocks = firsts.groupBy("coarse").agg(F.count("*").alias("sets"),
                                           F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    distinct = (grouped.join(firsts.withColumnRenamed("first_id", "doc_id"), [*same, "doc_id"])
+    distinct = (firsts.withColumnRenamed("first_id", "doc_id").drop("set_sum")
                 .join(blocks.where("sets > 1"), "coarse"))
     # A little wider than the threshold, so that rounding never parts a pair by two bands.
     band = F.floor(F.log("n_shingles") / float(np.log(100 / percent) * 1.0001))
@@ -205,7 +205,9 @@ def similar_documents(spark: SparkSession, documents: DataFrame, *, width: int =
         F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.transform(
             F.array(band - 1, band), lambda lower: F.xxhash64(
                 "coarse", lower, F.least(other, block), F.greatest(other, block))))))
-    tiled = distinct.select(F.explode(tiles).alias("tile"), "doc_id", "shingles")
+    # The shingles, by far the largest column, move once to their tiles' numbers and once to the tiles.
+    tiled = (grouped.select("doc_id", "shingles").join(distinct.select("doc_id", tiles.alias("tiles")).hint("merge"), "doc_id")
+             .select(F.explode("tiles").alias("tile"), "doc_id", "shingles"))
     links = arrow_tasks(tiled.repartition("tile").sortWithinPartitions("tile"), _tile_task(percent), "a long, b long")
     components = connected_components(spark, links)
 
