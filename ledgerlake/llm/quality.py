@@ -122,14 +122,15 @@ def fit_non_negative(good: np.ndarray, mixed: np.ndarray, prior: float, *, steps
     return QualityModel(centre, scale, weights[:-1], float(weights[-1]), prior)
 
 
-def _features_of(frame: DataFrame, rows: int) -> np.ndarray:
-    """Features of at most ``rows`` texts, chosen by the hash of their id."""
+def _features_of(documents: DataFrame, ids: DataFrame, rows: int) -> np.ndarray:
+    """Features of the texts of at most ``rows`` of ``ids``, chosen by hash; only these ids are broadcast."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = style_features(batch.column(0))
             yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in values], pa.binary())], ["row"])
 
-    chosen = frame.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select("text").repartition(16)
+    ids = ids.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    chosen = documents.join(F.broadcast(ids), "doc_id", "left_semi").select("text")
     found = arrow_tasks(chosen, task, "row binary").toArrow().column(0).to_pylist()
     matrix = np.frombuffer(b"".join(sorted(found)), dtype=np.float32)   # sorted: the same sums in every run
     return matrix.reshape(-1, WIDTH)
@@ -149,8 +150,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, *, prior: float | None
     if prior is None:
         prior = labels.agg(F.avg(F.col("good").cast("double"))).first()[0]
         prior = min(max(0.5 if prior is None else prior, 0.01), 0.99)
-    good = _features_of(documents.join(labels.where("good = 1").select("doc_id").distinct(), "doc_id"), rows)
-    mixed = _features_of(documents, rows)
+    good = _features_of(documents, labels.where("good = 1"), rows)
+    mixed = _features_of(documents, documents, rows)
     if not len(good) or not len(mixed):
         return QualityModel(np.zeros(WIDTH), np.ones(WIDTH), np.zeros(WIDTH),
                             float(np.log(prior / (1 - prior))), prior)

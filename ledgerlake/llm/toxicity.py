@@ -1,8 +1,8 @@
 """Toxicity scores that do not depend on which group a text mentions.
 
 A logistic model over the words of a text and their beginnings.  Labelled
-texts that mention an identity term are copied with the term swapped for
-another one, and the squared change of the score is part of the training loss:
+texts that mention an identity term are copied with the term swapped for a
+neutral one, and the squared change of the score is part of the training loss:
 terms that merely occur in toxic texts get no weight of their own, so neutral
 mentions of a group are not flagged.
 """
@@ -28,7 +28,7 @@ FEATURES = 4096
 _BUCKETS = 1 << 22
 _BEGINNINGS = (4, 5, 6)
 
-# Terms within a line are swapped with each other; the last one is neutral.
+# Groups that texts name; the last term of a line is the neutral one that takes their place.
 IDENTITY_TERMS = (
     ("women", "men", "people"), ("woman", "man", "person"), ("girls", "boys", "children"),
     ("muslims", "christians", "jews", "hindus", "buddhists", "atheists", "people"),
@@ -90,13 +90,12 @@ class ToxicityModel:
 
 
 def swap_identities(text: str) -> str:
-    """The text with every identity term replaced by the next one of its line."""
-    return _TERM.sub(lambda found: _NEXT[found.group().lower()], text)
+    """The text with every identity term replaced by the neutral one of its line."""
+    return _TERM.sub(lambda found: _NEUTRAL[found.group().lower()], text)
 
 
-_NEXT = {term: line[(place + 1) % len(line)] for line in reversed(IDENTITY_TERMS)
-         for place, term in enumerate(line[:-1])}
-_TERM = re.compile(r"\b(?:" + "|".join(sorted(_NEXT)) + r")\b", re.IGNORECASE)
+_NEUTRAL = {term: line[-1] for line in IDENTITY_TERMS for term in line[:-1]}
+_TERM = re.compile(r"\b(?:" + "|".join(sorted(_NEUTRAL)) + r")\b", re.IGNORECASE)
 
 
 def _choose_features(sample: DataFrame) -> np.ndarray:
@@ -138,12 +137,14 @@ def fit_toxicity(spark: SparkSession, documents: DataFrame, labels: DataFrame, *
     terms.  Without examples of both kinds every text scores the share of
     toxic labels (0 without labels).
     """
-    labelled = texts(documents).join(
-        labels.where("toxic is not null").select(F.col("doc_id").cast("long").alias("doc_id"),
-                                                 F.col("toxic").cast("int").alias("toxic")), "doc_id")
-    sample = stored(spark, labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).repartition(16), "labelled")
+    chosen = (labels.where("toxic is not null")
+              .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(rows))
+    # At most ``rows`` ids and labels are broadcast; the texts stay where they are.
+    sample = stored(spark, texts(documents).join(F.broadcast(chosen), "doc_id").repartition(16), "labelled")
     buckets = _choose_features(sample)
-    identity = {int(bucket) for _, _, found in word_features(pa.array(sorted({*_NEXT, *_NEXT.values()})))
+    # Neutral terms get no weight for being neutral, which would only move the bias there.
+    identity = {int(bucket) for _, _, found in word_features(pa.array(sorted(_NEUTRAL)))
                 for bucket in found}
     model = ToxicityModel(np.array(sorted({*buckets.tolist(), *identity}), dtype=np.int64), np.zeros(0), 0.0)
 

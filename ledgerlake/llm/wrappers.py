@@ -97,7 +97,9 @@ def slot_paths(symbols: list[str]) -> Iterator[str]:
             yield "".join(open_)
         elif symbol[0] == "<":
             name = symbol.rstrip("!")
-            if name[1:] in SELF_CLOSING and open_ and open_[-1].rstrip("!") == name:
+            # Any block ends a paragraph; list items and table cells end their like.
+            if open_ and (open_[-1].rstrip("!") == "<p"
+                          or name[1:] in SELF_CLOSING and open_[-1].rstrip("!") == name):
                 open_.pop()
             open_.append(symbol)
         else:
@@ -111,7 +113,7 @@ def needed(symbols: list[str]) -> tuple[str, ...]:
     following = [*symbols[1:], "/"]
     return tuple(symbol for symbol, after in zip(symbols, following) if not (
         symbol[0] == "/" and symbol[1:] in SELF_CLOSING
-        and (after[0] == "/" or after.rstrip("!") == "<" + symbol[1:])))
+        and (after[0] == "/" or after.rstrip("!") == "<" + symbol[1:] or symbol == "/p" and after[0] == "<")))
 
 
 # A wrapper is a tuple of symbols, ("+", *part) for a repeated and ("?", *part) for an optional part.
