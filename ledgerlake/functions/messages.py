@@ -30,6 +30,18 @@ NO_KNOWN_FIELDS = "no_known_fields"
 WIRE_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether a text is exactly one JSON object, with nothing before or after it but white space.
+
+    The reader takes the first value of a text and ignores the rest.  As the
+    only element of an array, a value followed by anything else is an error.
+    """
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("\n]")), "array<map<string,string>>",
+                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull()
+                      & (F.size(alone) == 1) & alone[0].isNotNull(), F.lit(False))
+
+
 def malformed_reason(value: Column | str) -> Column:
     """Why a payload cannot be decoded, or null when it can."""
     v = F.col(value) if isinstance(value, str) else value
@@ -38,7 +50,7 @@ def malformed_reason(value: Column | str) -> Column:
     known = F.arrays_overlap(keys, F.array(*[F.lit(c) for c in BRONZE_COLUMNS]))
     return (F.when(v.isNull(), F.lit(NULL_VALUE))
              .when(F.octet_length(v) == 0, F.lit(EMPTY_VALUE))
-             .when(~F.is_valid_utf8(text) | keys.isNull(), F.lit(INVALID_JSON))
+             .when(~is_json_object(text), F.lit(INVALID_JSON))
              .when(~F.coalesce(known, F.lit(False)), F.lit(NO_KNOWN_FIELDS)))
 
 
@@ -115,8 +127,7 @@ def parse_with_schema(messages: DataFrame, schema: StructType,
     """
     keep = keep or []
     text = F.col("value").cast("string")
-    is_object = F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull(),
-                           F.lit(False))
+    is_object = is_json_object(text)
     parsed = F.from_json(text, schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
     cols = []
     for f in schema.fields:

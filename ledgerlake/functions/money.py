@@ -15,10 +15,14 @@ _WIDE = "decimal(38,18)"
 
 
 def cents(amount: Column | str) -> Column:
-    """Round an amount half up to cents as DECIMAL(18,2); NaN and infinities give null."""
+    """Round an amount half up to cents as DECIMAL(18,2).
+
+    NaN, infinities and amounts of 10**16 or more, which no account can hold,
+    give null instead of an error that would stop a stream for good.
+    """
     c = F.col(amount) if isinstance(amount, str) else amount
     finite = c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
-    return F.when(finite, F.round(c.cast(_WIDE), 2).cast(MONEY))
+    return F.when(finite, F.round(c.try_cast(_WIDE), 2).try_cast(MONEY))
 
 
 def sum_cents(amount: Column | str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from ledgerlake.operators.rules import q
 from ledgerlake.schemas import REQUIRED_COLUMNS
+from ledgerlake.session import fresh_folder
 
 
 def _float(df: DataFrame, c: str) -> bool:
@@ -193,8 +194,15 @@ def row_index(df: DataFrame, order_by: list[str], name: str = "row_id",
     cols = list(df.columns)
     keys = [q(c).asc_nulls_last() for c in order_by]
     folded = df.groupBy(*[q(c) for c in cols]).agg(F.count("*").alias("_copies"))
+    # The range split samples its input and may fall otherwise when it is
+    # computed again, so sizes and numbers both come from one stored copy.
     ranged = folded.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
-    before = Window.partitionBy("_pid").orderBy(*keys).rowsBetween(
+    folder = fresh_folder(spark, "row-index")
+    ranged.write.parquet(folder)
+    ranged = spark.read.schema(ranged.schema).parquet(folder)
+    # Rows that tie in the order are numbered by their remaining columns.
+    rest = [q(c).asc_nulls_last() for c in cols if c not in order_by]
+    before = Window.partitionBy("_pid").orderBy(*keys, *rest).rowsBetween(
         Window.unboundedPreceding, -1)
     within = ranged.withColumn("_before", F.coalesce(F.sum("_copies").over(before), F.lit(0)))
     sizes = ranged.groupBy("_pid").agg(F.sum("_copies").alias("_n"))

@@ -281,30 +281,21 @@ def late_arrival_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.late_arrival_backfill(bronze, silver, mark, lookback_days=3)
 
 
-# The original silver selection as SQL over two views: a scalar subquery for
-# the mark, CTEs for the new rows and the ids loaded since the mark, and an
-# outer join with a null test for the anti-join.
+# Rows dated after the mark, unless silver already has their id from the mark
+# date on.  The mark is a literal, so the date bound reaches both scans.
 NEW_ROWS_SQL = """
-WITH mark AS (
-  SELECT coalesce(max(transaction_date), DATE '1970-01-01') AS d FROM {silver}
-),
-fresh AS (
-  SELECT * FROM {bronze}
-  WHERE transaction_datetime >= CAST(date_add((SELECT d FROM mark), 1) AS TIMESTAMP)
-),
-loaded AS (
-  SELECT DISTINCT transaction_id FROM {silver}
-  WHERE transaction_date >= (SELECT d FROM mark) AND transaction_id IS NOT NULL
-)
-SELECT f.* FROM fresh f LEFT JOIN loaded l ON f.transaction_id = l.transaction_id
-WHERE l.transaction_id IS NULL
+SELECT landed.* FROM {bronze} AS landed
+LEFT ANTI JOIN {silver} AS kept
+  ON kept.transaction_id = landed.transaction_id AND kept.transaction_date >= DATE '{mark}'
+WHERE landed.transaction_datetime >= DATE '{mark}' + INTERVAL 1 DAY
 """
 
 
 def sql_over_view(spark: SparkSession, folder: str) -> DataFrame:
     """Rows after the mark minus ids loaded since it, selected by SQL over views."""
     bronze, silver = _tables(spark, folder, "bronze_transactions", "silver_transactions")
-    return sql_over_views(spark, NEW_ROWS_SQL, bronze=bronze, silver=silver)
+    mark = incremental.high_water_mark(silver)
+    return sql_over_views(spark, NEW_ROWS_SQL, {"mark": mark}, bronze=bronze, silver=silver)
 
 
 BRONZE_SILVER_RECONCILIATION_SQL = f"""

@@ -177,8 +177,10 @@ class Lakehouse:
         self.refresh(table)
 
     def insert_select(self, table: str, query: str) -> None:
-        """Append the result of a SQL query, matching its columns by name."""
-        self.spark.sql(f"INSERT INTO {self.name(table)} BY NAME {query}")
+        """Append the result of a SQL query, matching its columns by name, about one file per partition."""
+        parts = [f"`{c.name}`" for c in self.spark.catalog.listColumns(f"{self.namespace}.{table}") if c.isPartition]
+        hint = f"/*+ REBALANCE({', '.join(parts)}) */" if parts else ""
+        self.spark.sql(f"INSERT INTO {self.name(table)} BY NAME SELECT {hint} * FROM ({query})")
 
     # -- reads ------------------------------------------------------------
 

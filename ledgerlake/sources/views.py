@@ -13,9 +13,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def sql_over_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
-    """Run ``sql`` with ``{name}`` placeholders bound to the given DataFrames."""
-    names = {}
+def sql_over_views(spark: SparkSession, sql: str, values: dict[str, object] | None = None,
+                   **frames: DataFrame) -> DataFrame:
+    """Run ``sql`` with ``{name}`` placeholders bound to the given literals and DataFrames."""
+    names = dict(values or {})
     for key, df in frames.items():
         view = f"v_{key}_{uuid.uuid4().hex[:8]}"
         df.createOrReplaceTempView(view)

@@ -143,3 +143,20 @@ def test_cleaning_chain_matches_brute_force(spark, rows):
     assert found.get("duplicate_row", 0) == len(rows) - len(distinct)
     assert found.get("missing_value", 0) == missing
     assert found.get("negative_value", 0) == len(present) - len(positive)
+
+
+def test_only_one_json_object_counts_as_valid(spark):
+    from ledgerlake.functions.messages import malformed_reason
+    # Payloads made up for this test, most of them deliberately broken.
+    good = ['{"transaction_id":"a"}', ' {"transaction_id":"a","more":{"x":[1,2]}} \n', '{"transaction_id":"a","transaction_id":"b"}']
+    bad = ["{'transaction_id':'a'}", '{"transaction_id":"a"} tail', '{"transaction_id":"a"}{"transaction_id":"b"}',
+           '{"transaction_id":"a"},{"transaction_id":"b"}', '[{"transaction_id":"a"}]', '{"transaction_id":"a"']
+    rows = spark.createDataFrame([(text.encode(),) for text in good + bad], "value binary")
+    reasons = [row[0] for row in rows.select(malformed_reason("value")).collect()]
+    assert reasons == [None] * len(good) + ["invalid_json"] * len(bad)
+
+
+def test_amounts_beyond_all_accounts_are_null_cents(spark):
+    from ledgerlake.functions.money import cents
+    rows = spark.createDataFrame([(1e16,), (1e300,), (1.005,)], "amount double").select(cents("amount")).collect()
+    assert [str(row[0]) for row in rows] == ["None", "None", "1.01"]

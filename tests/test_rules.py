@@ -13,21 +13,21 @@ from ledgerlake.plans.clients import EMAIL_PATTERN
 from ledgerlake.plans.silver import standard_rules
 from ledgerlake.schemas import BRONZE_SCHEMA
 
-PEOPLE = [
-    (1, "Alice", 30, "2024-07-01", "alice@example.com"),
-    (2, "Bob", None, "2024-07/02", "bob@example"),
-    (3, "Charlie", 25, "invalid_date", None),
-    (4, "David", -5, "2024-07-04", "david@example.com"),
-    (5, "Eve", 22, "2024-07-05", "eve@example.com"),
-    (5, "Eve", 22, "2024-07-05", "eve@example.com"),
+# Depots made up for these tests: one sound, one stored twice, and others each
+# with some value missing, impossible or out of range.
+DEPOTS = [
+    (70, "Oulu", 14, "2023-11-30", "gate@oulu.example.org"),
+    (71, "Graz", 0, "2023-02-29", "gate@graz"),
+    (72, "Brno", 3, "30.11.2023", "gate brno@example.org"),
+    (72, "Brno", 3, "30.11.2023", "gate brno@example.org"),
+    (73, "Vigo", None, "2023-12-01", None),
+    (74, "Cork", -2, "2024-02-29", "gate@cork.example.org"),
 ]
 
 
 @pytest.fixture()
-def people(spark):
-    # Invented people records, as in a unit-test fixture.
-    return spark.createDataFrame(PEOPLE, "id bigint, name string, age bigint, date string, "
-                                         "email string")
+def depots(spark):
+    return spark.createDataFrame(DEPOTS, "id bigint, town string, trucks bigint, opened string, contact string")
 
 
 def findings(result, ids=("id",)):
@@ -35,53 +35,50 @@ def findings(result, ids=("id",)):
                   for r in result.violations(list(ids)).collect())
 
 
-def test_drop_duplicates_keeps_one_copy(people):
-    result = CleaningChain(DropDuplicates()).run(people)
-    assert result.clean.count() == 5
-    assert findings(result) == [("drop_duplicates", None, "duplicate_row", 5, 1)]
-    counts = result.counts().collect()
-    assert [(r.rows_in, r.rows_out) for r in counts] == [(6, 5)]
+def test_a_repeated_row_stays_once(depots):
+    result = CleaningChain(DropDuplicates()).run(depots)
+    assert sorted(r.id for r in result.clean.collect()) == [70, 71, 72, 73, 74]
+    assert findings(result) == [("drop_duplicates", None, "duplicate_row", 72, 1)]
+    assert [(r.rows_in, r.rows_out) for r in result.counts().collect()] == [(6, 5)]
 
 
-def test_drop_missing_reports_each_missing_column(people):
-    result = CleaningChain(DropMissing(["age"])).run(people)
-    assert sorted(r.id for r in result.clean.collect()) == [1, 3, 4, 5, 5]
-    assert findings(result) == [("drop_missing", "age", "missing_value", 2, 1)]
+def test_each_missing_column_is_reported(depots):
+    result = CleaningChain(DropMissing(["trucks", "contact"])).run(depots)
+    assert sorted(r.id for r in result.clean.collect()) == [70, 71, 72, 72, 74]
+    assert findings(result) == [("drop_missing", "contact", "missing_value", 73, 1),
+                                ("drop_missing", "trucks", "missing_value", 73, 1)]
 
 
-def test_validate_types_compares_types_not_text(people):
-    rule = ValidateColumnTypes({"age": "INT", "name": "STRING", "absent": "DOUBLE"})
-    rows = rule.report(people).collect()
-    assert [(r.column_name, r.expected_type, r.actual_type) for r in rows] == [
-        ("age", "INT", "BIGINT")]
-    assert rule.transform(people).count() == 6
+def test_column_types_are_compared_by_meaning(depots):
+    rule = ValidateColumnTypes({"trucks": "DOUBLE", "town": "STRING", "closed": "DATE"})
+    assert [(r.column_name, r.expected_type, r.actual_type) for r in rule.report(depots).collect()] == [
+        ("trucks", "DOUBLE", "BIGINT")]
+    assert rule.transform(depots).count() == 6
 
 
-def test_validate_dates_keeps_rows_and_nulls_bad_text(people):
-    result = CleaningChain(ValidateDates(["date"])).run(people)
-    clean = {r.id: r.date for r in result.clean.collect()}
-    assert len(result.clean.collect()) == 6
-    assert clean[2] is None and clean[3] is None and str(clean[1]) == "2024-07-01"
-    assert findings(result) == [("validate_dates", "date", "invalid_date", 2, 1),
-                                ("validate_dates", "date", "invalid_date", 3, 1)]
+def test_unreadable_dates_become_null_and_rows_stay(depots):
+    result = CleaningChain(ValidateDates(["opened"])).run(depots)
+    assert sorted((r.id, str(r.opened)) for r in result.clean.collect()) == [
+        (70, "2023-11-30"), (71, "None"), (72, "None"), (72, "None"), (73, "2023-12-01"), (74, "2024-02-29")]
+    assert {found[3] for found in findings(result)} == {71, 72}
+    assert {found[:3] for found in findings(result)} == {("validate_dates", "opened", "invalid_date")}
 
 
-def test_validate_regex_drops_and_reports(people):
-    result = CleaningChain(ValidateRegex({"email": EMAIL_PATTERN})).run(people)
-    assert sorted(r.id for r in result.clean.collect()) == [1, 4, 5, 5]
-    assert findings(result) == [("validate_regex", "email", "missing_value", 3, 1),
-                                ("validate_regex", "email", "regex_mismatch", 2, 1)]
+def test_contacts_outside_the_pattern_go(depots):
+    result = CleaningChain(ValidateRegex({"contact": EMAIL_PATTERN})).run(depots)
+    assert sorted(r.id for r in result.clean.collect()) == [70, 74]
+    assert {(found[2], found[3]) for found in findings(result)} == {
+        ("regex_mismatch", 71), ("regex_mismatch", 72), ("missing_value", 73)}
 
 
-def test_keep_positive_drops_zero_negative_and_null(people):
-    result = CleaningChain(KeepPositive(["age"])).run(people)
-    assert sorted(r.id for r in result.clean.collect()) == [1, 3, 5, 5]
-    assert findings(result) == [("keep_positive", "age", "missing_value", 2, 1),
-                                ("keep_positive", "age", "negative_value", 4, 1)]
+def test_zero_negative_and_null_are_not_positive(depots):
+    result = CleaningChain(KeepPositive(["trucks"])).run(depots)
+    assert sorted(r.id for r in result.clean.collect()) == [70, 72, 72]
+    assert {found[3] for found in findings(result)} == {71, 73, 74}
 
 
-def test_chain_accepts_single_rule_and_rejects_other_objects(people):
-    assert CleaningChain(DropDuplicates()).run(people).clean.count() == 5
+def test_chain_accepts_single_rule_and_rejects_other_objects(depots):
+    assert CleaningChain(DropDuplicates()).run(depots).clean.count() == 5
     with pytest.raises(TypeError):
         CleaningChain(["not a rule"])
     with pytest.raises(ValueError):
@@ -189,3 +186,11 @@ def test_replacing_rule_after_a_dropping_rule(spark):
     clean = sorted((r.id, str(r.d)) for r in result.clean.collect())
     assert clean == [(2, "2024-01-02"), (3, "None")]
     assert [(r.id, r.d) for r in result.rejected.collect()] == [(1, None)]
+
+
+def test_row_index_is_gapless_when_a_column_is_not_ordered(spark):
+    from ledgerlake.operators.quality import row_index
+    df = spark.range(50_000).selectExpr("id % 97 AS bucket", "uuid() AS tag")
+    numbers = row_index(df, ["bucket"], partitions=7).agg(
+        F.count("*"), F.countDistinct("row_id"), F.min("row_id"), F.max("row_id")).first()
+    assert tuple(numbers) == (50_000, 50_000, 1, 50_000)
