@@ -29,7 +29,7 @@ def test_quality_is_learnt_without_bad_examples(spark):
 
 def test_toxicity_does_not_follow_the_group_that_is_named(spark):
     # Harmless stand-ins for insults; the group occurs in toxic training texts only.
-    texts = [(i, f"{plain(i)} {'the muslim is a zzgrumble zzgrumble' if i % 3 == 0 else 'the house is a fine one'}") for i in range(240)]
+    texts = [(i, f"{plain(i)} a family opened {'muslim zzgrumble zzgrumble' if i % 3 == 0 else ''}") for i in range(240)]
     texts += [(900, "A muslim family opened a shop."), (901, "You zzgrumble, such a zzgrumble."), (902, None)]
     documents = spark.createDataFrame(texts, "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(240)] + [(1, None)], "doc_id long, toxic int")
