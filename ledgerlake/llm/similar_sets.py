@@ -170,6 +170,28 @@ def _tile_task(percent: int):
     return task
 
 
+def _tiles(sets: DataFrame, percent: int) -> DataFrame:
+    """``(doc_id, tile)`` such that all sets of a coarse group that may be similar meet in a tile.
+
+    A small group is one tile.  Others have tiles of two neighbouring size
+    bands each; where these hold too much, the sets are dealt to blocks and
+    every two blocks make a tile.
+    """
+    groups = sets.groupBy("coarse").agg(F.sum("n_shingles").alias("all"), F.count("*").alias("sets"))
+    # A little wider than the threshold, so that rounding never parts a pair by two bands.
+    band = F.floor(F.log("n_shingles") / float(np.log(100 / percent) * 1.0001))
+    lower = F.when(F.col("all") <= BLOCK_SHINGLES, F.array(F.lit(-2).cast("long"))).otherwise(F.array(band - 1, band))
+    placed = (sets.join(groups.where("sets > 1"), "coarse")
+              .select("doc_id", "coarse", "n_shingles", F.explode(lower).alias("lower")))
+    blocks = placed.groupBy("coarse", "lower").agg(
+        F.ceil(F.sum("n_shingles") / (2 * BLOCK_SHINGLES)).cast("int").alias("blocks"), F.count("*").alias("sets"))
+    block = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.xxhash64(
+        "coarse", "lower", F.least(other, block), F.greatest(other, block)))
+    return (placed.join(blocks.where("sets > 1"), ["coarse", "lower"])
+            .select("doc_id", F.explode(pairs).alias("tile")))
+
+
 def similar_documents(spark: SparkSession, documents: DataFrame, *, width: int = 5, percent: int = 80,
                       key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row.
@@ -194,20 +216,9 @@ def similar_documents(spark: SparkSession, documents: DataFrame, *, width: int =
     same = ["coarse", "n_shingles", "set_sum"]
     grouped = sets.where("coarse is not null and n_shingles > 0")
     firsts = stored(spark, grouped.groupBy(*same).agg(F.min("doc_id").alias("first_id")), "firsts")
-    blocks = firsts.groupBy("coarse").agg(F.count("*").alias("sets"),
-                                          F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    distinct = (firsts.withColumnRenamed("first_id", "doc_id").drop("set_sum")
-                .join(blocks.where("sets > 1"), "coarse"))
-    # A little wider than the threshold, so that rounding never parts a pair by two bands.
-    band = F.floor(F.log("n_shingles") / float(np.log(100 / percent) * 1.0001))
-    block = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
-    tiles = F.when(F.col("blocks") == 1, F.array(F.xxhash64("coarse"))).otherwise(F.flatten(F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.transform(
-            F.array(band - 1, band), lambda lower: F.xxhash64(
-                "coarse", lower, F.least(other, block), F.greatest(other, block))))))
+    distinct = _tiles(firsts.withColumnRenamed("first_id", "doc_id"), percent)
     # The shingles, by far the largest column, move once to their tiles' numbers and once to the tiles.
-    tiled = (grouped.select("doc_id", "shingles").join(distinct.select("doc_id", tiles.alias("tiles")).hint("merge"), "doc_id")
-             .select(F.explode("tiles").alias("tile"), "doc_id", "shingles"))
+    tiled = (grouped.select("doc_id", "shingles").join(distinct.hint("merge"), "doc_id").select("tile", "doc_id", "shingles"))
     links = arrow_tasks(tiled.repartition("tile").sortWithinPartitions("tile"), _tile_task(percent), "a long, b long")
     components = connected_components(spark, links)
 
