@@ -18,11 +18,13 @@ from ledgerlake.sources.messages import file_source
 from ledgerlake.streaming import ingest, monitors
 
 TOPIC_FILE = "transaction_messages.parquet"
+# Bounds a micro-batch when a recorded topic has many files.
+FILES_PER_BATCH = 64
 
 
 def _topic(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return file_source(spark, folder, TOPIC_FILE)
+    return file_source(spark, folder, TOPIC_FILE, FILES_PER_BATCH)
 
 
 DRAIN_MESSAGES_SQL = ("SELECT topic, \"partition\", \"offset\", key, value, \"timestamp\" "
@@ -78,10 +80,8 @@ STREAM_DEDUPE_SQL = f"WITH {_FIRSTS} SELECT {', '.join(BRONZE_COLUMNS)} FROM fir
 def stream_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """The first delivery of each transaction id from the stream."""
     run = fresh_folder(spark, "dedupe")
-    consumers = {"changes": (lambda changes: changes, f"{run}/changes")}
-    monitors.run_changes(_topic(spark, folder), f"{run}/checkpoint",
-                         consumers).awaitTermination()
-    return monitors.deduplicated(spark, f"{run}/changes")
+    monitors.run_changes(_topic(spark, folder), f"{run}/checkpoint", {}).awaitTermination()
+    return monitors.deduplicated(spark, monitors.kept_changes(f"{run}/checkpoint"))
 
 
 STREAM_HOURLY_VOLUME_SQL = f"""

@@ -1,30 +1,28 @@
 """Live views over the transaction topic.
 
 * :func:`malformed_per_hour`: malformed records per broker hour, a native
-  event-time window aggregation with a watermark.
-* :func:`first_delivery_changes`: keeps the first delivery of each
-  transaction id (earliest broker time, then lower partition and offset)
-  with ``applyInPandasWithState``.  A delivery that beats the one emitted
-  before produces a retraction of the old row and the new row, so
-  downstream totals stay exact.  State expires by event-time timeout once
-  the watermark passes an id's retention, which bounds it.
+  event-time window aggregation.
+* :func:`run_changes`: keeps the first delivery of each transaction id
+  (earliest broker time, then lower partition and offset).  Every micro-batch
+  is folded to one delivery per id and compared with the stored ones.  A
+  delivery that beats the one kept before produces a retraction of the old row
+  and the new row, so downstream totals stay exact.  Nothing expires: a record
+  or a redelivery counts the same however late it comes.
 * Consumers of those changes (hourly volume, per-client balances) write
   additive per-batch deltas; their current value is the sum of the deltas.
 """
 
 from __future__ import annotations
 
-from typing import Callable, Iterator
+from typing import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlake.functions.messages import decode_messages, malformed_reason
 from ledgerlake.functions.money import MONEY, cents
 from ledgerlake.schemas import BRONZE_COLUMNS
-from ledgerlake.session import ship_library
 from ledgerlake.streaming.sinks import read_batches, start, write_batch
 
 WINDOW_SCHEMA = "window_start timestamp, records bigint, malformed bigint, batch_id int"
@@ -65,85 +63,7 @@ def latest_windows(spark, out_path: str) -> DataFrame:
 # -- first delivery per transaction id ------------------------------------
 
 _FIELDS = [c for c in BRONZE_COLUMNS if c != "transaction_id"]
-# The eight non-key fields travel through the state function as one JSON
-# text (times as microseconds), which keeps the Python side to four columns.
-_PAYLOAD_SCHEMA = ("sender_id string, receiver_id string, transaction_amount double, "
-                   "transaction_currency string, dt_us long, transaction_type string, "
-                   "transaction_location string, device_id string")
-_STATE = "ts_us long, partition int, offset long, payload string"
-CHANGE_SCHEMA = "transaction_id string, " + _STATE + ", sign int"
-_OUT_COLS = ["transaction_id", "ts_us", "partition", "offset", "payload", "sign"]
-
-
-def _best_delivery(retention_ms: int):
-    import pandas as pd
-
-    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        best = None
-        for pdf in pdfs:
-            ts = pdf["ts_us"].to_numpy()
-            part = pdf["partition"].to_numpy()
-            off = pdf["offset"].to_numpy()
-            body = pdf["payload"].to_numpy()
-            for i in range(len(ts)):
-                cand = (int(ts[i]), int(part[i]), int(off[i]), body[i])
-                if best is None or cand[:3] < best[:3]:
-                    best = cand
-        if best is None:
-            return
-        old = state.get if state.exists else None
-        if old is None or best[:3] < tuple(old[:3]):
-            rows = [(key[0], *best, 1)]
-            if old is not None:
-                rows.insert(0, (key[0], *old, -1))
-            state.update(best)
-            yield pd.DataFrame(rows, columns=_OUT_COLS)
-            first_ts = best[0]
-        else:
-            first_ts = old[0]
-        floor = state.getCurrentWatermarkMs() + 1
-        state.setTimeoutTimestamp(max(first_ts // 1000 + retention_ms, floor))
-
-    return step
-
-
-def first_delivery_changes(records: DataFrame, retention: str = "7 days",
-                           retention_ms: int = 7 * 86400 * 1000,
-                           exact: bool = True) -> DataFrame:
-    """Streaming changes that keep the first delivery of each non-null transaction id.
-
-    Records are parsed as bronze rows are; malformed records and those
-    without an id are skipped.  Each output row carries ``sign`` +1 for the
-    delivery now kept and -1 for one it replaces.
-
-    ``exact=False`` uses Spark's own ``dropDuplicatesWithinWatermark``
-    instead: no Python, but it keeps the first delivery *processed*, so when
-    two deliveries of an id arrive in one micro-batch either may be kept
-    (the same row when redeliveries repeat the same bytes), and it never
-    retracts.
-    """
-    parsed = decode_messages(records, keep=["timestamp", "partition", "offset", "value"])
-    payload = F.to_json(F.struct(
-        *[F.unix_micros(c).alias("dt_us") if c == "transaction_datetime" else F.col(c)
-          for c in _FIELDS]))
-    keyed = (parsed.where(F.col("malformed_reason").isNull()
-                          & F.col("transaction_id").isNotNull())
-             .select("transaction_id", "timestamp", F.unix_micros("timestamp").alias("ts_us"),
-                     "partition", "offset", payload.alias("payload")))
-    watermarked = keyed.withWatermark("timestamp", retention)
-    if not exact:
-        return (watermarked.dropDuplicatesWithinWatermark(["transaction_id"])
-                .select("transaction_id", "ts_us", "partition", "offset", "payload",
-                        F.lit(1).alias("sign")))
-    ship_library(records.sparkSession)
-    return (watermarked.groupBy("transaction_id")
-            .applyInPandasWithState(_best_delivery(retention_ms), CHANGE_SCHEMA, _STATE,
-                                    "append", GroupStateTimeout.EventTimeTimeout))
-
-
+_DELIVERY = ["broker_time", "partition", "offset", *_FIELDS]
 CHANGE_ROW_SCHEMA = (
     "transaction_id string, sender_id string, receiver_id string, transaction_amount double, "
     "transaction_currency string, transaction_datetime timestamp, transaction_type string, "
@@ -151,56 +71,76 @@ CHANGE_ROW_SCHEMA = (
     "offset bigint, sign int")
 
 
-def change_rows(changes: DataFrame) -> DataFrame:
-    """Changes with typed bronze columns, parsed back from the payload in the JVM."""
-    body = F.from_json("payload", _PAYLOAD_SCHEMA)
-    return changes.select(
-        "transaction_id", *[F.timestamp_micros(body["dt_us"]).alias(c)
-                            if c == "transaction_datetime" else body[c].alias(c)
-                            for c in _FIELDS],
-        F.timestamp_micros("ts_us").alias("broker_time"), "partition", "offset", "sign")
+def kept_changes(checkpoint: str) -> str:
+    """Where a first-delivery stream stores its changes, which are also its state.
+
+    They lie in its checkpoint folder, since neither is of use without the other.
+    """
+    return f"{checkpoint}/first_deliveries"
+
+
+def first_deliveries(rows: DataFrame, name: str = "first") -> DataFrame:
+    """``transaction_id`` and its first delivery as a struct; copies of an id fold before the shuffle."""
+    return rows.groupBy("transaction_id").agg(F.min(F.struct(*_DELIVERY)).alias(name))
+
+
+def first_delivery_changes(firsts: DataFrame, kept: DataFrame) -> DataFrame:
+    """Changes that the first deliveries of a micro-batch make to those ``kept`` before.
+
+    Each row carries ``sign`` +1 for the delivery now kept and -1 for one it
+    replaces.  Of the kept rows only those of the batch's ids are folded; the
+    ids are broadcast when they are few, and ``kept`` is then only scanned.
+    """
+    touched = kept.where("sign > 0").join(firsts.select("transaction_id"), "transaction_id", "left_semi")
+    better = (firsts.join(first_deliveries(touched, "before"), "transaction_id", "left")
+              .where(F.col("before").isNull() | (F.col("first") < F.col("before"))))
+    signed = F.array(F.struct(F.col("first").alias("row"), F.lit(1).alias("sign")),
+                     F.struct(F.col("before").alias("row"), F.lit(-1).alias("sign")))
+    return (better.select("transaction_id", F.inline(signed)).where("row is not null")
+            .select("transaction_id", *[F.col(f"row.{c}").alias(c) for c in _DELIVERY], "sign"))
 
 
 def run_changes(records: DataFrame, checkpoint: str,
                 consumers: dict[str, tuple[Callable[[DataFrame], DataFrame], str]],
                 stream_id: str = "s0", available_now: bool = True,
-                processing_time: str | None = None, exact: bool = True) -> StreamingQuery:
+                processing_time: str | None = None) -> StreamingQuery:
     """Run the first-delivery stream and feed every micro-batch of changes to consumers.
 
-    ``consumers`` maps a name to ``(function of the typed changes, output
-    path)``; each output is written replay-safely per batch.
+    Records are parsed as bronze rows are; malformed records and those
+    without an id are skipped.  ``consumers`` maps a name to ``(function of
+    the changes, output path)``.  A batch is compared with the changes of
+    earlier batches only and each output is written replay-safely, so a
+    replay gives the same rows.
     """
-    changes = first_delivery_changes(records, exact=exact)
+    parsed = decode_messages(records, keep=["timestamp", "partition", "offset", "value"])
+    keyed = (parsed.where(F.col("malformed_reason").isNull() & F.col("transaction_id").isNotNull())
+             .select("transaction_id", F.col("timestamp").alias("broker_time"), "partition", "offset", *_FIELDS))
+    path = kept_changes(checkpoint)
+
+    def stored(spark) -> DataFrame:
+        return read_batches(spark, path, f"{CHANGE_ROW_SCHEMA}, batch_id int")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = change_rows(batch)
-        typed.persist()
+        spark = batch.sparkSession
+        firsts = first_deliveries(batch).persist()
         try:
-            for fn, path in consumers.values():
-                write_batch(fn(typed), path, batch_id, stream_id)
+            changes = first_delivery_changes(firsts, stored(spark).where(F.col("batch_id") < batch_id))
+            write_batch(changes, path, batch_id, stream_id)
         finally:
-            typed.unpersist()
-
-    # Expired ids are removed when the next batch with data runs, rather than
-    # in extra batches that only advance the watermark.  The query keeps the
-    # settings it starts with, so the caller's value is restored at once.
-    spark = records.sparkSession
-    key = "spark.sql.streaming.noDataMicroBatches.enabled"
-    previous = spark.conf.get(key, "true")
-    spark.conf.set(key, "false")
-    try:
-        writer = changes.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-        return start(writer, available_now, processing_time)
-    finally:
-        spark.conf.set(key, previous)
+            firsts.unpersist()
+        changes = stored(spark).where(F.col("batch_id") == batch_id).drop("batch_id", "stream_id")
+        for fn, out in consumers.values():
+            write_batch(fn(changes), out, batch_id, stream_id)
+
+    writer = keyed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return start(writer, available_now, processing_time)
 
 
 def deduplicated(spark, changes_path: str) -> DataFrame:
     """Current first delivery of each id from the stored changes."""
     rows = read_batches(spark, changes_path, CHANGE_ROW_SCHEMA)
-    best = (rows.where(F.col("sign") > 0).groupBy("transaction_id")
-            .agg(F.min(F.struct("broker_time", "partition", "offset", *_FIELDS)).alias("_b")))
-    return best.select("transaction_id", *[F.col(f"_b.{c}").alias(c) for c in _FIELDS])
+    return (first_deliveries(rows.where("sign > 0"))
+            .select("transaction_id", *[F.col(f"first.{c}").alias(c) for c in _FIELDS]))
 
 
 def hourly_volume_deltas(changes: DataFrame) -> DataFrame:

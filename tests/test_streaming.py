@@ -1,6 +1,8 @@
 """Streaming jobs against batch brute force, across restarts and replayed batches."""
 
+import datetime as dt
 import glob
+import json
 import os
 import shutil
 
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.messages import decode_messages
 from ledgerlake.functions.money import MONEY, cents
+from ledgerlake.schemas import MESSAGE_SCHEMA
 from ledgerlake.sources.files import read_table
 from ledgerlake.sources.messages import file_source
 from ledgerlake.streaming import ingest, monitors
@@ -150,58 +153,56 @@ def test_malformed_per_hour_matches_batch(spark, data_dir, topic_files, scratch)
     assert _rows(monitors.latest_windows(spark, out)) == _rows(expected)
 
 
-def test_earlier_delivery_arriving_later_replaces_kept_row(spark, scratch):
-    import datetime as dt
-    import json
-
-    from ledgerlake.schemas import MESSAGE_SCHEMA
+def _record(tid, amount, broker, partition, offset):
+    # Made-up transaction message for the tests.
+    body = {"transaction_id": tid, "sender_id": "c1", "receiver_id": "c2",
+            "transaction_amount": amount, "transaction_currency": "USD",
+            "transaction_datetime": "2025-12-01T10:15:00", "transaction_type": "transfer",
+            "transaction_location": "Northport", "device_id": "d1"}
+    return (b"c1", json.dumps(body).encode(), "t", partition, offset, broker, 0)
 
-    def record(tid, amount, broker, partition, offset):
-        # Made-up transaction message for the test.
-        body = {"transaction_id": tid, "sender_id": "c1", "receiver_id": "c2",
-                "transaction_amount": amount, "transaction_currency": "USD",
-                "transaction_datetime": "2025-12-01T10:15:00", "transaction_type": "transfer",
-                "transaction_location": "Northport", "device_id": "d1"}
-        return (b"c1", json.dumps(body).encode(), "t", partition, offset, broker, 0)
 
-    t0 = dt.datetime(2025, 12, 1, 11, 0, 0)
-    first = [record("x", 10, t0, 1, 5), record("y", 7, t0, 1, 6)]
-    later = [record("x", 20, t0 - dt.timedelta(minutes=1), 0, 3)]
-    inbox = os.path.join(scratch, "inbox")
+def _run_batches(spark, scratch, batches):
+    """Ids and amounts kept, hourly volume and balances after one micro-batch per list of records."""
+    inbox, ckpt = os.path.join(scratch, "inbox"), os.path.join(scratch, "ckpt")
     os.makedirs(inbox)
     clients = spark.createDataFrame([("c1",), ("c2",)], "customer_id string")
-    consumers = {"changes": (lambda c: c, os.path.join(scratch, "changes")),
-                 "hourly": (monitors.hourly_volume_deltas, os.path.join(scratch, "hourly")),
+    consumers = {"hourly": (monitors.hourly_volume_deltas, os.path.join(scratch, "hourly")),
                  "balances": (monitors.balance_deltas(clients), os.path.join(scratch, "bal"))}
-    ckpt = os.path.join(scratch, "ckpt")
-    for i, rows in enumerate([first, later]):
-        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(
-            os.path.join(scratch, f"stage{i}"))
-        part = glob.glob(os.path.join(scratch, f"stage{i}", "*.parquet"))[0]
-        shutil.copy(part, os.path.join(inbox, f"batch_{i}.parquet"))
+    for i, rows in enumerate(batches):
+        staged = os.path.join(scratch, f"stage{i}")
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(staged)
+        shutil.copy(glob.glob(os.path.join(staged, "*.parquet"))[0], os.path.join(inbox, f"batch_{i}.parquet"))
         monitors.run_changes(_source(spark, inbox), ckpt, consumers).awaitTermination()
     kept = {r.transaction_id: r.transaction_amount
-            for r in monitors.deduplicated(spark, consumers["changes"][1]).collect()}
-    assert kept == {"x": 20.0, "y": 7.0}
-    hourly = monitors.hourly_volume(spark, consumers["hourly"][1]).collect()
-    assert [(r.transactions, float(r.amount_total)) for r in hourly] == [(2, 27.0)]
-    bal = {r.customer_id: (float(r.received), float(r.sent))
-           for r in monitors.client_balances(spark, consumers["balances"][1]).collect()}
-    assert bal == {"c1": (0.0, 27.0), "c2": (27.0, 0.0)}
+            for r in monitors.deduplicated(spark, monitors.kept_changes(ckpt)).collect()}
+    hourly = [(r.transactions, float(r.amount_total))
+              for r in monitors.hourly_volume(spark, consumers["hourly"][1]).collect()]
+    balances = {r.customer_id: (float(r.received), float(r.sent))
+                for r in monitors.client_balances(spark, consumers["balances"][1]).collect()}
+    return kept, hourly, balances
 
 
-def test_native_dedupe_keeps_one_row_per_id(spark, data_dir, topic_files, scratch):
-    inbox = os.path.join(scratch, "inbox")
-    _copy(topic_files, inbox, sorted(os.listdir(topic_files)))
-    changes = os.path.join(scratch, "changes")
-    # One batch: files copied together may be picked up in any order.
-    monitors.run_changes(file_source(spark, inbox, "*.parquet"), os.path.join(scratch, "ckpt"),
-                         {"changes": (lambda c: c, changes)}, exact=False).awaitTermination()
-    kept = monitors.deduplicated(spark, changes)
-    firsts = _first_deliveries(spark, data_dir)
-    assert kept.count() == kept.select("transaction_id").distinct().count()
-    assert sorted(r[0] for r in kept.select("transaction_id").collect()) == \
-        sorted(r[0] for r in firsts.select("transaction_id").collect())
+def test_earlier_delivery_arriving_later_replaces_kept_row(spark, scratch):
+    t0 = dt.datetime(2025, 12, 1, 11, 0, 0)
+    kept, hourly, balances = _run_batches(spark, scratch, [
+        [_record("x", 10, t0, 1, 5), _record("y", 7, t0, 1, 6)],
+        [_record("x", 20, t0 - dt.timedelta(minutes=1), 0, 3)]])
+    assert kept == {"x": 20.0, "y": 7.0}
+    assert hourly == [(2, 27.0)]
+    assert balances == {"c1": (0.0, 27.0), "c2": (27.0, 0.0)}
+
+
+def test_late_partitions_redeliveries_and_huge_amounts_in_any_batches(spark, scratch):
+    t0 = dt.datetime(2025, 12, 20, 11, 0, 0)
+    records = [_record("x", 10, t0 - dt.timedelta(days=12), 1, 5), _record("y", 3, t0, 1, 6),
+               _record("late", 5, t0 - dt.timedelta(days=11), 0, 3),
+               _record("x", 10, t0 + dt.timedelta(days=9), 1, 7),
+               _record("huge", 1e17, t0, 1, 8), _record("z", 2, t0 + dt.timedelta(days=9), 1, 9)]
+    many = _run_batches(spark, os.path.join(scratch, "many"), [[record] for record in records])
+    assert many == _run_batches(spark, os.path.join(scratch, "one"), [records])
+    assert many[0] == {"x": 10.0, "y": 3.0, "late": 5.0, "huge": 1e17, "z": 2.0}
+    assert many[1] == [(5, 20.0)]
 
 
 def test_stream_to_silver_batches_and_replay(spark, data_dir, scratch):
