@@ -43,10 +43,16 @@ def hourly_activity(txns: DataFrame) -> DataFrame:
 
 
 def approx_distinct_counterparties(txns: DataFrame, rsd: float = 0.015) -> DataFrame:
-    """HyperLogLog++ estimate of distinct receivers per sender, with exact transaction counts."""
-    return (txns.groupBy("sender_id")
-            .agg(F.approx_count_distinct("receiver_id", rsd).alias("receivers"),
-                 F.countDistinct("transaction_id").alias("transactions")))
+    """HyperLogLog++ estimate of distinct receivers per sender, with exact transaction counts.
+
+    The two are aggregated apart: an exact distinct count beside the sketch
+    would shuffle a sketch per sender and transaction.
+    """
+    receivers = txns.groupBy("sender_id").agg(F.approx_count_distinct("receiver_id", rsd).alias("receivers"))
+    counts = (txns.groupBy(F.col("sender_id").alias("_sender"))
+              .agg(F.countDistinct("transaction_id").alias("transactions")))
+    return (receivers.join(counts, F.col("sender_id").eqNullSafe(F.col("_sender")))
+            .select("sender_id", "receivers", "transactions"))
 
 
 def amount_percentiles(txns: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -90,11 +90,10 @@ def running_balance(txns: DataFrame, raw_clients: DataFrame) -> DataFrame:
     amount.  To keep a busy account from landing in one task, running sums
     are computed within (account, minute) buckets and offset by the totals
     of the account's earlier minutes, a window over one small row per
-    bucket.
+    bucket.  Opening balances join these rows: joined to the entries, they
+    would gather each account's entries in one task again.
     """
-    entries = ledger_entries(txns).join(
-        opening_balances(raw_clients).withColumnRenamed("customer_id", "account_id"),
-        "account_id", "inner")
+    entries = ledger_entries(txns)
     bucket = ["account_id", "_minute"]
     entries = entries.withColumn("_minute", F.date_trunc("minute", "transaction_datetime"))
     order = [F.col("transaction_datetime").asc_nulls_last(), F.col("transaction_id"),
@@ -106,6 +105,8 @@ def running_balance(txns: DataFrame, raw_clients: DataFrame) -> DataFrame:
         F.col("_minute").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*bucket, F.coalesce(F.sum("_bucket_total").over(earlier), F.lit(0))
                             .alias("_before"))
+    opening = opening_balances(raw_clients).withColumnRenamed("customer_id", "account_id")
+    offsets = offsets.join(opening, "account_id")
     running = entries.withColumn("_within", F.sum("signed").over(within))
     out = running.join(offsets, [running[c].eqNullSafe(offsets[c]) for c in bucket], "inner")
     return out.select(

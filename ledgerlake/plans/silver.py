@@ -21,7 +21,8 @@ from ledgerlake.operators.incremental import (high_water_mark, incremental_anti_
 from ledgerlake.operators.quality import valid_for_silver
 from ledgerlake.operators.rules import DropDuplicates, DropMissing, KeepPositive
 from ledgerlake.operators.transforms import to_silver
-from ledgerlake.schemas import BRONZE_COLUMNS, REQUIRED_COLUMNS, SILVER_COLUMNS, SILVER_TRANSACTIONS
+from ledgerlake.schemas import BRONZE_COLUMNS, REQUIRED_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA, \
+    SILVER_TRANSACTIONS
 from ledgerlake.sources.tables import Lakehouse
 
 
@@ -49,8 +50,7 @@ def _store(df: DataFrame, path: str, partition_by: str | None = None) -> DataFra
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def _clean_and_append(lake: Lakehouse, candidates: DataFrame, lookup: DataFrame,
-                      folder: str) -> LoadRun:
+def _clean(lake: Lakehouse, candidates: DataFrame, lookup: DataFrame, folder: str) -> LoadRun:
     result: CleaningResult = CleaningChain(standard_rules()).run(candidates.select(*BRONZE_COLUMNS))
     result = result.materialize(f"{folder}/annotated")
     counts = _store(result.counts(), f"{folder}/rule_counts")
@@ -58,14 +58,13 @@ def _clean_and_append(lake: Lakehouse, candidates: DataFrame, lookup: DataFrame,
     violations.write.mode("overwrite").json(f"{folder}/violations")
     rows = to_silver(result.clean, lookup)
     staged = _store(rows, f"{folder}/appended")
-    lake.append_by_name(staged, SILVER_TRANSACTIONS.name)
     stored = lake.spark.read.schema(violations.schema).json(f"{folder}/violations")
     return LoadRun(staged.select(*SILVER_COLUMNS), counts, stored, folder)
 
 
-def bronze_to_silver(lake: Lakehouse, bronze: DataFrame, lookup: DataFrame, folder: str,
-                     lookback_days: int | None = None, strict: bool = False) -> LoadRun:
-    """Append new bronze rows to silver after cleaning them.
+def prepare_load(lake: Lakehouse, bronze: DataFrame, lookup: DataFrame, folder: str,
+                 lookback_days: int | None = None, strict: bool = False) -> LoadRun:
+    """Clean the new bronze rows and store in ``folder`` what silver is to get.
 
     By default a row is new when its id is in no silver row, whatever its
     date, so late arrivals load too; ``lookback_days`` bounds both scans to
@@ -82,7 +81,27 @@ def bronze_to_silver(lake: Lakehouse, bronze: DataFrame, lookup: DataFrame, fold
         candidates = candidates.where(F.col("transaction_id").isNotNull())
     else:
         candidates = not_yet_loaded(bronze, silver)
-    return _clean_and_append(lake, candidates, lookup, folder)
+    return _clean(lake, candidates, lookup, folder)
+
+
+def bronze_to_silver(lake: Lakehouse, bronze: DataFrame, lookup: DataFrame, folder: str,
+                     lookback_days: int | None = None, strict: bool = False) -> LoadRun:
+    """Append new bronze rows to silver after cleaning them, chosen as in :func:`prepare_load`."""
+    load = prepare_load(lake, bronze, lookup, folder, lookback_days, strict)
+    lake.append_by_name(load.appended, SILVER_TRANSACTIONS.name)
+    return load
+
+
+def finish_load(lake: Lakehouse, folder: str) -> None:
+    """Append the rows that :func:`prepare_load` stored in ``folder`` and silver does not hold yet.
+
+    For a load that stopped somewhere between its first and last appended row.
+    """
+    staged = lake.spark.read.schema(SILVER_SCHEMA).parquet(f"{folder}/appended").select(*SILVER_COLUMNS)
+    held = (lake.table(SILVER_TRANSACTIONS.name).select(*SILVER_COLUMNS)
+            .join(staged.select("transaction_id").distinct(), "transaction_id", "left_semi"))
+    missing = _store(staged.exceptAll(held.select(*SILVER_COLUMNS)), f"{folder}/missing")
+    lake.append_by_name(missing, SILVER_TRANSACTIONS.name)
 
 
 def daily_catchup_load(lake: Lakehouse, bronze: DataFrame, lookup: DataFrame,
@@ -152,14 +171,19 @@ def silver_upsert(lake: Lakehouse, bronze: DataFrame, lookup: DataFrame,
     The latest version has the latest time, then the larger amount, then
     the least remaining columns.  Everything is aggregation: versions are
     folded per distinct row, then per id (map-side partial aggregation
-    absorbs an id with very many versions).  An id is changed unless it had
-    exactly one silver row and that row wins; only the date partitions of
-    changed ids are rewritten.
+    absorbs an id with very many versions).  Only ids that arrive or have
+    several silver rows are folded; of the rest of silver just the id column
+    is read.  An id is changed unless it had exactly one silver row and that
+    row wins; only the date partitions of changed ids are rewritten.
     """
     silver = lake.table(SILVER_TRANSACTIONS.name).select(*SILVER_COLUMNS)
     valid = bronze.where(valid_for_silver(bronze)).select(*BRONZE_COLUMNS)
     incoming = to_silver(valid, lookup)
-    pool = (silver.withColumn("_in_silver", F.lit(1))
+    repeated = silver.groupBy("transaction_id").count().where("count > 1")
+    ids = valid.select("transaction_id").union(repeated.select("transaction_id")).distinct()
+    ids = _store(ids, f"{folder}/ids").withColumnRenamed("transaction_id", "_id")
+    of_ids = F.col("transaction_id").eqNullSafe(F.col("_id"))
+    pool = (silver.join(ids, of_ids, "left_semi").withColumn("_in_silver", F.lit(1))
             .unionByName(incoming.withColumn("_in_silver", F.lit(0)))
             .groupBy(*SILVER_COLUMNS)
             .agg(F.sum("_in_silver").alias("_silver_copies")))
@@ -180,7 +204,9 @@ def silver_upsert(lake: Lakehouse, bronze: DataFrame, lookup: DataFrame,
     touched = [r["d"] for r in winners.where("_changed")
                .select(F.explode("_dates").alias("d")).distinct().collect()]
     if touched:
-        rows = winners.where(F.col("transaction_date").isin(touched)).select(*SILVER_COLUMNS)
+        on_dates = F.col("transaction_date").isin(touched)
+        rows = (silver.where(on_dates).join(ids, of_ids, "left_anti")
+                .unionByName(winners.where(on_dates).select(*SILVER_COLUMNS)))
         rows = _store(rows, f"{folder}/rewrite")
         _replace_dates(lake, rows, touched)
     return lake.table(SILVER_TRANSACTIONS.name).select(*SILVER_COLUMNS)
@@ -189,16 +215,13 @@ def silver_upsert(lake: Lakehouse, bronze: DataFrame, lookup: DataFrame,
 def repair_silver_duplicates(lake: Lakehouse, folder: str) -> DataFrame:
     """Store every exact duplicate silver row once, rewriting only affected dates."""
     silver = lake.table(SILVER_TRANSACTIONS.name).select(*SILVER_COLUMNS)
-    grouped = _store(silver.groupBy(*SILVER_COLUMNS).agg(F.count("*").alias("_copies")),
-                     f"{folder}/grouped")
-    touched = [r["transaction_date"] for r in
-               grouped.where(F.col("_copies") > 1).select("transaction_date").distinct()
-               .collect()]
+    repeated = silver.groupBy(*SILVER_COLUMNS).count().where("count > 1")
+    touched = [r["transaction_date"] for r in repeated.select("transaction_date").distinct().collect()]
     if touched:
-        rows = grouped.where(F.col("transaction_date").isin(touched)).select(*SILVER_COLUMNS)
+        rows = _store(silver.where(F.col("transaction_date").isin(touched)).distinct(), f"{folder}/rewrite")
         _replace_dates(lake, rows, touched)
     return lake.table(SILVER_TRANSACTIONS.name).select(*SILVER_COLUMNS)
 
 
-__all__ = ["standard_rules", "bronze_to_silver", "daily_catchup_load", "silver_upsert",
+__all__ = ["standard_rules", "prepare_load", "finish_load", "bronze_to_silver", "daily_catchup_load", "silver_upsert",
            "repair_silver_duplicates", "LoadRun"]

@@ -2,9 +2,9 @@
 
 Each micro-batch runs the same job as a batch load: rows whose id silver
 does not hold yet are cleaned, given calendar columns and appended.  A batch
-marks itself done after its append, so a replay of a finished batch is
-skipped; a replay of an unfinished one is cut down by the anti-join against
-silver ids, so promotion is exactly once per transaction id across restarts.
+marks when its rows are stored and when they are appended.  A replay of a
+finished batch is skipped; one that stopped in between appends those of the
+stored rows that silver lacks, so promotion is exactly once across restarts.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlake.schemas import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
+from ledgerlake.schemas import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, SILVER_TRANSACTIONS
 from ledgerlake.sources.tables import Lakehouse
 from ledgerlake.streaming.sinks import start
 
@@ -34,28 +34,36 @@ def stream_to_silver(rows: DataFrame, lake: Lakehouse, lookup: DataFrame, folder
     Each batch keeps its rule counts, findings and appended rows under
     ``folder/batches/<batch id>``.
     """
-    from ledgerlake.plans.silver import bronze_to_silver
+    from ledgerlake.plans.silver import finish_load, prepare_load
 
     spark = rows.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         run = f"{folder}/batches/{batch_id}"
-        if _finished(spark, run):
+        if _marked(spark, f"{run}/done"):
             return
-        bronze_to_silver(lake, batch, lookup, run)
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite") \
-            .parquet(f"{run}/done")
+        if _marked(spark, f"{run}/prepared"):
+            finish_load(lake, run)
+        else:
+            load = prepare_load(lake, batch, lookup, run)
+            _mark(spark, f"{run}/prepared", batch_id)
+            lake.append_by_name(load.appended, SILVER_TRANSACTIONS.name)
+        _mark(spark, f"{run}/done", batch_id)
 
     writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return start(writer, available_now, processing_time)
 
 
-def _finished(spark: SparkSession, run: str) -> bool:
-    """Whether a batch already appended its rows (a replay then adds nothing)."""
+def _mark(spark: SparkSession, path: str, batch_id: int) -> None:
+    """Record that a batch completed a step."""
+    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(path)
+
+
+def _marked(spark: SparkSession, path: str) -> bool:
+    """Whether a batch completed the step that ``path`` marks."""
     from pyspark.errors import AnalysisException
     try:
-        spark.read.parquet(f"{run}/done").count()
-        return True
+        return spark.read.schema("batch_id long").parquet(path).count() > 0
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise

@@ -88,6 +88,35 @@ def test_silver_upsert_rerun_changes_nothing(spark, data_dir):
     assert len(ids) == len(set(ids))
 
 
+def _files_by_date(lake):
+    rows = (lake.table(SILVER_TRANSACTIONS.name).select("transaction_date", F.input_file_name().alias("file"))
+            .distinct().collect())
+    return {(r.transaction_date, r.file) for r in rows}
+
+
+def test_upsert_and_repair_keep_files_of_other_dates(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    lookup = read_table(spark, folder, "months_lookup")
+    lake, run = _lake_with_silver(spark, folder)
+    silver.repair_silver_duplicates(lake, run + "/clean")
+    silver.silver_upsert(lake, read_table(spark, folder, "bronze_transactions"), lookup, run + "/all")
+    before = _files_by_date(lake)
+    row = lake.table(SILVER_TRANSACTIONS.name).orderBy("transaction_id").limit(1)
+    row = spark.createDataFrame(row.collect(), row.schema)
+    day = row.first().transaction_date
+    newer = row.withColumn("transaction_amount", F.col("transaction_amount") + 1)
+    merged = silver.silver_upsert(lake, newer, lookup, run + "/one")
+    kept = merged.where(F.col("transaction_id") == row.first().transaction_id).collect()
+    assert [r.transaction_amount for r in kept] == [row.first().transaction_amount + 1]
+    assert {file for file in before if file[0] != day} == {file for file in _files_by_date(lake) if file[0] != day}
+
+    before = _files_by_date(lake)
+    rows = lake.table(SILVER_TRANSACTIONS.name).count()
+    lake.append_by_name(newer, SILVER_TRANSACTIONS.name)
+    assert silver.repair_silver_duplicates(lake, run + "/copy").count() == rows
+    assert {file for file in before if file[0] != day} == {file for file in _files_by_date(lake) if file[0] != day}
+
+
 def test_repair_rerun_changes_nothing(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     lake, run = _lake_with_silver(spark, folder)

@@ -1,6 +1,7 @@
 """Physical plans: JVM-only batch reports, pushed filters, bounded broadcasts."""
 
 import os
+import re
 
 import pytest
 
@@ -73,3 +74,22 @@ def test_day_filter_prunes_bronze_partitions(spark, folder):
     assert "PartitionFilters: [isnotnull(" + day in plan
     assert one_day.count() == read_table(spark, folder, "bronze_transactions").where(
         F.to_date("transaction_datetime") == F.lit("2025-03-01").cast("date")).count()
+
+
+def test_running_balance_splits_busy_accounts(spark, folder):
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(reports.running_balance(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    below = plan[plan.index("_within"):]
+    below = below[below.index("Window ["):]
+    assert re.match(r"Exchange hashpartitioning\(account_id#\d+, _minute#\d+", below[below.index("Exchange "):])
+
+
+def test_distinct_sketch_is_per_sender(spark, folder):
+    plan = _plan(reports.approx_distinct_counterparties(spark, folder))
+    for line in plan.splitlines():
+        if "approx_count_distinct" in line:
+            assert "transaction_id" not in line

@@ -233,3 +233,32 @@ def test_stream_to_silver_batches_and_replay(spark, data_dir, scratch):
     assert len(rows) == len(set(rows))
     assert set(rows) <= {str(r) for r in once.collect()}
     assert lake.table(SILVER_TRANSACTIONS.name).count() == before + len(rows)
+
+
+@pytest.mark.parametrize("stop", ["before", "during", "after"])
+def test_promotion_finishes_a_stopped_append(spark, data_dir, scratch, monkeypatch, stop):
+    from ledgerlake.plans import table_jobs
+    from ledgerlake.schemas import SILVER_TRANSACTIONS
+    from ledgerlake.streaming.promote import bronze_stream, promoted_rows, stream_to_silver
+    folder = os.path.join(data_dir, "sf0.001")
+    expected = _rows(table_jobs.bronze_to_silver(spark, folder))
+    lake, run = table_jobs.with_given_silver(spark, folder, "stopped")
+    before = lake.table(SILVER_TRANSACTIONS.name).count()
+    lookup, append = read_table(spark, folder, "months_lookup"), lake.append_by_name
+
+    def stopped(rows, table):
+        if stop != "before":
+            append(rows.where("crc32(transaction_id) % 2 = 0") if stop == "during" else rows, table)
+        raise RuntimeError("stopped")
+
+    def promote():
+        rows = bronze_stream(spark, folder, "bronze_transactions.parquet")
+        stream_to_silver(rows, lake, lookup, run, os.path.join(scratch, "ckpt")).awaitTermination()
+
+    monkeypatch.setattr(lake, "append_by_name", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        promote()
+    monkeypatch.setattr(lake, "append_by_name", append)
+    promote()
+    assert _rows(promoted_rows(spark, run)) == expected
+    assert lake.table(SILVER_TRANSACTIONS.name).count() == before + len(expected)
