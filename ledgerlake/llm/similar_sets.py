@@ -2,7 +2,9 @@
 
 1. Candidates.  Two sets above the threshold differ in few shingles.  Each set
    is dealt by hash to more slots than that, so similar sets agree in a whole
-   slot.  Documents with an equal slot are chained; chains give coarse groups.
+   slot.  Each set leaves out its most common slots, as many as it has to spare,
+   so that a passage shared by many documents does not join them all.  Documents
+   with an equal slot are chained; chains give coarse groups.
 2. Tiles.  Equal sets of a coarse group are merged.  Groups too large for one
    task are split by size band and hash into tiles, such that every pair whose
    sizes allow the threshold meets in a tile.
@@ -19,7 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.steps import arrow_tasks, connected_components, stored, texts
@@ -44,15 +46,18 @@ def _band(band: int, percent: int) -> tuple[int, int, int]:
     return largest, differ + 1 + spare, spare
 
 
-def slot_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a set such that two similar sets always share one.
+def slot_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a set such that two similar sets always share one, and the deal of each key.
+
+    The low half of a deal's number says how many of its keys the set can
+    spare: two similar sets share more keys than that.
 
     A set belongs to the band of its size and to lower bands that hold sets
     small enough to be similar.  If more slots are empty than there are spare
     ones, a pair might agree in empty slots only; the set is then dealt anew
     by another hash as well, and in the last turn its empty slots count too.
     """
-    size, keys = len(shingles), []
+    size, keys, deals = len(shingles), [], []
     band = 0
     while _band(band, percent)[0] < size:
         band += 1
@@ -68,10 +73,12 @@ def slot_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
             key = mix(key + np.arange(slots, dtype=np.uint64))
             enough = slots - filled.sum() <= spare
             keys.append(key[filled] if enough or turn < 3 else key)
+            left = spare - int(slots - filled.sum()) if enough else 0
+            deals.append(np.full(len(keys[-1]), (band * 4 + turn << 32) + left, np.int64))
             if enough:
                 break
         band -= 1
-    return np.concatenate(keys)
+    return np.concatenate(keys), np.concatenate(deals)
 
 
 def _slot_task(width: int, percent: int):
@@ -79,15 +86,29 @@ def _slot_task(width: int, percent: int):
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for row, hashes, begin in text_shingles(batch.column(1), width):
-                found = [slot_keys(np.unique(hashes[a:b]), percent) if b > a else np.zeros(0, np.uint64)
+                none = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+                found = [slot_keys(np.unique(hashes[a:b]), percent) if b > a else none
                          for a, b in zip(begin[:-1], begin[1:])]
-                owner = np.repeat(ids[row:row + len(found)], [len(keys) for keys in found])
+                owner = np.repeat(ids[row:row + len(found)], [len(keys) for keys, _ in found])
+                keys, deals = (np.concatenate(column) for column in zip(*found))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(found).view(np.int64)), pa.array(owner)], ["slot", "doc_id"])
+                    [pa.array(keys.view(np.int64)), pa.array(owner), pa.array(deals)], ["slot", "doc_id", "deal"])
 
     return task
 
 
+def _telling_slots(slots: DataFrame) -> DataFrame:
+    """``(slot, doc_id)`` of slots that several rows have, without those each set can spare.
+
+    All sets rank slots alike, the most common first.  Similar sets share more
+    slots than either leaves out, so at least one stays with both.
+    """
+    common = slots.withColumn("rows", F.count("*").over(Window.partitionBy("slot"))).where("rows > 1")
+    rank = F.dense_rank().over(Window.partitionBy("doc_id", "deal").orderBy(F.desc("rows"), "slot"))
+    return (common.withColumn("rank", rank).where(F.col("rank") > F.col("deal").bitwiseAND(0xFFFFFFFF))
+            .select("slot", "doc_id"))
+
+
 def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of neighbours with the same slot, from rows sorted by slot."""
     last_slot, last_id = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -204,7 +225,7 @@ def similar_documents(spark: SparkSession, documents: DataFrame, *, width: int =
     id are one document: any of them links it.
     """
     rows = texts(documents, key=key, text=text)
-    slots = arrow_tasks(rows, _slot_task(width, percent), "slot long, doc_id long")
+    slots = _telling_slots(arrow_tasks(rows, _slot_task(width, percent), "slot long, doc_id long, deal long"))
     chained = arrow_tasks(slots.repartition("slot").sortWithinPartitions("slot", "doc_id"), _chain, "a long, b long")
     coarse = connected_components(spark, chained.distinct())
     coarse = coarse.select(F.col("node").alias("doc_id"), F.col("component").alias("coarse"))
