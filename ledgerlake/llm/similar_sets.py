@@ -121,22 +121,29 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_slot, last_id = slots[-1:], ids[-1:]
 
 
-def _set_task(width: int):
-    """Sizes of all sets, and the sorted shingles of those in a coarse group."""
+def _size_task(width: int):
+    """Size of each set, and a sum of its shingles by which equal sets are found."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = batch.column(2)
-            grouped = groups.is_valid().to_pylist()
             for row, hashes, begin in text_shingles(batch.column(1), width):
                 sets = [np.unique(hashes[a:b]) for a, b in zip(begin[:-1], begin[1:])]
-                count = len(sets)
                 sums = np.array([mix(found).sum(dtype=np.uint64) for found in sets], np.uint64).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, count), groups.slice(row, count),
-                     pa.array([len(found) for found in sets], pa.int64()), pa.array(sums),
-                     pa.array([found.tobytes() if wanted else None
-                               for found, wanted in zip(sets, grouped[row:row + count])], pa.binary())],
-                    ["doc_id", "coarse", "n_shingles", "set_sum", "shingles"])
+                    [batch.column(0).slice(row, len(sets)), pa.array([len(found) for found in sets], pa.int64()),
+                     pa.array(sums)], ["doc_id", "n_shingles", "set_sum"])
+
+    return task
+
+
+def _set_task(width: int):
+    """Sorted shingles of each text, beside the tiles that it belongs to."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, hashes, begin in text_shingles(batch.column(1), width):
+                sets = [np.unique(hashes[a:b]).tobytes() for a, b in zip(begin[:-1], begin[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(row, len(sets)), batch.column(2).slice(row, len(sets)),
+                     pa.array(sets, pa.binary())], ["doc_id", "tiles", "shingles"])
 
     return task
 
@@ -229,17 +236,19 @@ def similar_documents(spark: SparkSession, documents: DataFrame, *, width: int =
     chained = arrow_tasks(slots.repartition("slot").sortWithinPartitions("slot", "doc_id"), _chain, "a long, b long")
     coarse = connected_components(spark, chained.distinct())
     coarse = coarse.select(F.col("node").alias("doc_id"), F.col("component").alias("coarse"))
-    # A merge join at any size: the table of groups grows with the corpus and is not broadcast.
-    sets = stored(spark, arrow_tasks(
-        rows.join(coarse.hint("merge"), "doc_id", "left").select("doc_id", "text", "coarse"), _set_task(width),
-        "doc_id long, coarse long, n_shingles long, set_sum long, shingles binary"), "sets")
+    sizes = arrow_tasks(rows, _size_task(width), "doc_id long, n_shingles long, set_sum long")
+    sets = stored(spark, sizes.join(coarse, "doc_id", "left"), "sets")
 
     same = ["coarse", "n_shingles", "set_sum"]
     grouped = sets.where("coarse is not null and n_shingles > 0")
     firsts = stored(spark, grouped.groupBy(*same).agg(F.min("doc_id").alias("first_id")), "firsts")
-    distinct = _tiles(firsts.withColumnRenamed("first_id", "doc_id"), percent)
-    # The shingles, by far the largest column, move once to their tiles' numbers and once to the tiles.
-    tiled = (grouped.select("doc_id", "shingles").join(distinct.hint("merge"), "doc_id").select("tile", "doc_id", "shingles"))
+    tiles = (_tiles(firsts.withColumnRenamed("first_id", "doc_id"), percent)
+             .groupBy("doc_id").agg(F.collect_set("tile").alias("tiles")))
+    # Shingles, larger than their text, are made after the join and move only to the tiles.
+    # A merge join at any size: the table of tiles grows with the corpus and is not broadcast.
+    tiled = arrow_tasks(rows.join(tiles.hint("merge"), "doc_id").select("doc_id", "text", "tiles"), _set_task(width),
+                        "doc_id long, tiles array<long>, shingles binary")
+    tiled = tiled.select(F.explode("tiles").alias("tile"), "doc_id", "shingles")
     links = arrow_tasks(tiled.repartition("tile").sortWithinPartitions("tile"), _tile_task(percent), "a long, b long")
     components = connected_components(spark, links)
 
