@@ -42,9 +42,10 @@ class LoadRun:
 
 
 def _store(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        writer = df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by)
+    else:
+        writer = df.write.mode("overwrite")
     writer.parquet(path)
     # The schema is given so that an empty result reads back as an empty frame.
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

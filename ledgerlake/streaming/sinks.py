@@ -13,8 +13,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int, stream_id: str,
     """Write one micro-batch's rows under its own (stream, batch) partition.
 
     Dynamic partition overwrite replaces exactly this batch's partitions, so
-    a replay of the batch leaves one copy of its rows.
+    a replay of the batch leaves one copy of its rows.  Rows are gathered by
+    ``partition_by`` first, so that each partition gets few files.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     parts = ["stream_id", BATCH] + (partition_by or [])
     (df.withColumn("stream_id", F.lit(stream_id)).withColumn(BATCH, F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
