@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -49,20 +50,59 @@ _MARK = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
 
 
+def _element_ends(page: str, tokens: list[re.Match]) -> dict[int, int]:
+    """Where the element of each start tag ends, by the position of the tag.
+
+    An element without an end tag of its own ends at the next block tag.
+    """
+    ends: dict[int, int] = {}
+    open_: list[tuple[str, int]] = []
+    depth: Counter[str] = Counter()
+    for token in tokens:
+        name = (token[3] or "").lower()
+        if not name or name in VOID:
+            continue
+        if not token[2]:
+            open_.append((name, token.start()))
+            depth[name] += 1
+        elif depth[name]:
+            found = ""
+            while found != name:
+                found, start = open_.pop()
+                depth[found] -= 1
+            ends[start] = token.end()
+    block = len(page)
+    for token in reversed(tokens):
+        ends.setdefault(token.start(), block)
+        if token[3] and token[3].lower() not in INLINE:
+            block = token.start()
+    return ends
+
+
 def page_symbols(page: str) -> Iterator[tuple[str, str]]:
     """``(symbol, text)`` of a page: ``<tag``, ``/tag`` or ``#`` for a text block.
 
-    The symbol of an element beside the article ends in ``!``.
+    The symbol of an element beside the article ends in ``!``.  An inline
+    element beside the article is left out with its text, so that the block
+    around it stays one block.
     """
     text: list[str] = []
     at = 0
-    for token in _TOKEN.finditer(page):
+    tokens = list(_TOKEN.finditer(page))
+    ends: dict[int, int] = {}
+    for token in tokens:
+        if token.start() < at:
+            continue
         text.append(page[at:token.start()])
         at = token.end()
         name = (token[3] or "").lower()
-        if not name or (name in INLINE and not _beside(name, token[4])):
+        if not name or name in INLINE:
             if name in ("br", "img"):
                 text.append(" ")
+            elif name and not token[2] and name not in VOID and _beside(name, token[4]):
+                ends = ends or _element_ends(page, tokens)
+                at = ends[token.start()]
+                text.append(" ")
             continue
         block = " ".join(html.unescape("".join(text)).split())
         text = []

@@ -110,3 +110,11 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
                                    (4, "https://b.example/", "")], "page_id long, url string, html string")
     found = {r.page_id: r.text for r in wrappers.main_texts(spark, pages).collect()}
     assert found == {1: "Tea & rain\n\nOne two three\n\nFour", 2: "", 3: "Just text", 4: ""}
+
+
+@pytest.mark.parametrize("marked", ['<a class="share">Share</a>', '<span class="ad">Buy <span>now</span></span>'])
+def test_inline_elements_beside_the_article_end_with_their_tag(marked):
+    page = f"<article><h1>T</h1>{marked}<p>One {marked} two</p><p>Three</p></article>"
+    assert [text for symbol, text in wrappers.page_symbols(page) if symbol == "#"] == ["T", "One two", "Three"]
+    never_closed = page.replace("</a>", "").replace("</span>", "")
+    assert [text for symbol, text in wrappers.page_symbols(never_closed) if symbol == "#"] == ["T", "One", "Three"]
