@@ -2,8 +2,8 @@
 
 Pages of one host come from templates.  Each page is reduced to the sequence
 of its block tags and text slots.  Repeated neighbours fold to one repeated
-group, and the different sequences of a host are aligned one after another:
-what only one side has becomes optional.  The outcome is a regular expression
+group, and the different sequences of a host are aligned one after another,
+element by element: what only one side has becomes optional as a whole.  The outcome is a regular expression
 without alternatives, the wrapper.  Its text slots are then judged once for
 the host by the elements around them: slots of the article are main text,
 slots of menus, notices, forms and the like are not.
@@ -14,7 +14,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 
 import pandas as pd
@@ -42,6 +42,8 @@ INLINE = frozenset(
 VOID = frozenset("br img input hr meta link area base col embed source track wbr".split())
 # Elements that the next one of their kind closes.
 SELF_CLOSING = frozenset("p li dt dd tr td th".split())
+# Elements nested deeper than this are aligned as they are.
+DEEPEST = 100
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -129,47 +131,73 @@ def _beside(name: str, attributes: str) -> bool:
     return not BESIDE.isdisjoint(words) or bool(_HIDDEN.search(attributes))
 
 
-def slot_paths(symbols: list[str]) -> Iterator[str]:
-    """The open elements around each text slot of a symbol sequence."""
+def closed(symbols: Iterable[str]) -> Iterator[str]:
+    """The symbols with every implied end tag and without stray ones, so that tidy and sloppy pages look alike."""
     open_: list[str] = []
+    count: Counter[str] = Counter()
     for symbol in symbols:
+        if symbol[0] == "<":
+            name = symbol[1:].rstrip("!")
+            # Any block ends a paragraph; list items and table cells end their like.
+            for ended in ("p", name if name in SELF_CLOSING else ""):
+                if open_ and open_[-1] == ended:
+                    count[open_.pop()] -= 1
+                    yield "/" + ended
+            open_.append(name)
+            count[name] += 1
+            yield symbol
+        elif symbol == "#":
+            yield symbol
+        elif count[symbol[1:]]:
+            ended = ""
+            while ended != symbol[1:]:
+                ended = open_.pop()
+                count[ended] -= 1
+                yield "/" + ended
+    yield from ("/" + name for name in reversed(open_))
+
+
+def slot_paths(symbols: Iterable[str]) -> Iterator[str]:
+    """The open elements around each text slot of a symbol sequence."""
+    open_: list[str] = []
+    for symbol in closed(symbols):
         if symbol == "#":
             yield "".join(open_)
         elif symbol[0] == "<":
-            name = symbol.rstrip("!")
-            # Any block ends a paragraph; list items and table cells end their like.
-            if open_ and (open_[-1].rstrip("!") == "<p"
-                          or name[1:] in SELF_CLOSING and open_[-1].rstrip("!") == name):
-                open_.pop()
             open_.append(symbol)
         else:
-            names = [element.rstrip("!") for element in open_]
-            if "<" + symbol[1:] in names:
-                del open_[len(names) - 1 - names[::-1].index("<" + symbol[1:]):]
+            open_.pop()
 
 
-def needed(symbols: list[str]) -> tuple[str, ...]:
-    """The symbols without end tags that what follows implies, so that tidy and sloppy pages look alike."""
-    following = [*symbols[1:], "/"]
-    return tuple(symbol for symbol, after in zip(symbols, following) if not (
-        symbol[0] == "/" and symbol[1:] in SELF_CLOSING
-        and (after[0] == "/" or after.rstrip("!") == "<" + symbol[1:] or symbol == "/p" and after[0] == "<")))
+# A wrapper is a tuple of symbols, ("+", *part) for a repeated and ("?", *part) for an optional part.
+def whole(nodes: tuple) -> bool:
+    """Whether ``nodes`` hold only whole elements; end tags that are implied may lack."""
+    open_: list[str] = []
+    for node in nodes:
+        if isinstance(node, tuple) or node == "#":
+            continue
+        if node[0] == "<":
+            open_.append(node[1:].rstrip("!"))
+            continue
+        while open_ and open_[-1] != node[1:] and open_[-1] in SELF_CLOSING:
+            open_.pop()
+        if not open_ or open_.pop() != node[1:]:
+            return False
+    return all(name in SELF_CLOSING for name in open_)
 
 
-# A wrapper is a tuple of symbols, ("+", *part) for a repeated and ("?", *part) for an optional part.
 def fold(nodes: tuple, longest: int = 12) -> tuple:
-    """Turn neighbouring equal parts into one repeated part, short ones first."""
+    """Turn neighbouring equal parts of whole elements into one repeated part, short ones first."""
     for size in range(1, longest + 1):
         out: list = []
         at = 0
         while at < len(nodes):
             part = nodes[at:at + size]
             stop = at + size
-            while nodes[stop:stop + size] == part and len(part) == size:
-                stop += size
-            if stop > at + size:
-                group = part[0] if size == 1 and part[0][0] == "+" else ("+", *part)
-                out.append(group)
+            if nodes[stop:stop + size] == part and whole(part):
+                while nodes[stop:stop + size] == part:
+                    stop += size
+                out.append(part[0] if size == 1 and part[0][0] == "+" else ("+", *part))
             elif out and out[-1] == ("+", *part):
                 pass                                     # one more of the part just repeated
             else:
@@ -180,21 +208,62 @@ def fold(nodes: tuple, longest: int = 12) -> tuple:
     return nodes
 
 
-def align(wrapper: tuple, page: tuple) -> tuple:
-    """The smallest extension of ``wrapper`` that also matches ``page``."""
+def _elements(nodes: tuple) -> list[tuple[str, tuple]]:
+    """Cut a sequence into its outermost elements, slots and groups, each with its marks ``+`` and ``?``."""
+    ends: dict[int, int] = {}
+    open_: list[tuple[str, int]] = []
+    for place, node in enumerate(nodes):
+        if isinstance(node, str) and node[0] == "<":
+            open_.append((node[1:].rstrip("!"), place))
+        elif isinstance(node, str) and node[0] == "/":
+            while open_:
+                name, start = open_.pop()
+                if name == node[1:]:
+                    ends[start] = place
+                    break
+    found, at = [], 0
+    while at < len(nodes):
+        stop = ends.get(at, at) + 1
+        marks, part = "", nodes[at:stop]
+        while len(part) == 1 and isinstance(part[0], tuple):
+            marks, part = marks + part[0][0], part[0][1:]
+        found.append((marks, part))
+        at = stop
+    return found
+
+
+def _marked(marks: str, part: tuple) -> tuple:
+    if "+" in marks:
+        part = (("+", *part),)
+    return (("?", *part),) if "?" in marks else part
+
+
+def align(wrapper: tuple, page: tuple, depth: int = 0) -> tuple:
+    """The smallest extension of ``wrapper`` that also matches ``page``.
+
+    Elements of the same tag are aligned inside; others become optional as a
+    whole.  Elements deeper than ``DEEPEST`` are not looked into.
+    """
     if wrapper == page:
         return wrapper
+    left, right = _elements(wrapper), _elements(page)
+    if depth < DEEPEST:
+        heads = [[tuple(part[0] for _, part in _elements(body)) for _, body in side] for side in (left, right)]
+    else:
+        heads = [[body for _, body in side] for side in (left, right)]
     out: list = []
-    plain = lambda node: node[1:] if isinstance(node, tuple) else (node,)
-    left, right = [plain(node) for node in wrapper], [plain(node) for node in page]
-    for kind, a, b, c, d in SequenceMatcher(None, left, right, autojunk=False).get_opcodes():
+    for kind, a, b, c, d in SequenceMatcher(None, *heads, autojunk=False).get_opcodes():
         if kind == "equal":
-            for old, new in zip(wrapper[a:b], page[c:d]):
+            for (old_marks, old), (new_marks, new) in zip(left[a:b], right[c:d]):
                 # Once here and repeated there is repeated; optional stays optional.
-                out.append(old if isinstance(old, tuple) else new)
+                if old != new and len(_elements(old)) == 1:
+                    old = (old[0], *align(old[1:-1], new[1:-1], depth + 1), old[-1])
+                elif old != new:
+                    old = align(old, new, depth + 1)
+                out += _marked(old_marks + new_marks, old)
         else:
-            out += [node if isinstance(node, tuple) and node[0] == "?" else ("?", node)
-                    for node in (*wrapper[a:b], *page[c:d])]
+            for marks, part in (*left[a:b], *right[c:d]):
+                out += _marked(marks + "?", part)
     return fold(tuple(out))
 
 
@@ -222,7 +291,7 @@ def _host(url: str) -> Column:
 
 def _page_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        shapes = {(host, repr(fold(needed([symbol for symbol, _ in page_symbols(page)]))))
+        shapes = {(host, repr(fold(tuple(closed(symbol for symbol, _ in page_symbols(page))))))
                   for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())}
         yield pa.RecordBatch.from_arrays([pa.array(column, pa.string()) for column in zip(*sorted(shapes))]
                                          or [pa.array([], pa.string())] * 2, ["host", "shape"])
@@ -252,21 +321,24 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     from ast import literal_eval
-    known: dict[str, set[str]] = {}
+    known: dict[str, tuple[set[str], set[str]]] = {}
     for batch in batches:
         out = []
         for shape, page in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
             if shape not in known:
                 if len(known) > 1000:
                     known.clear()
-                known[shape] = set(main_slots(literal_eval(shape)))
+                wrapper = literal_eval(shape)
+                known[shape] = set(main_slots(wrapper)), set(slot_paths(flat(wrapper)))
             found = list(page_symbols(page))
             symbols = [symbol for symbol, _ in found]
             blocks = [text for symbol, text in found if symbol == "#"]
             paths = list(slot_paths(symbols))
-            slots = known[shape]
+            slots, judged = known[shape]
             if slots.isdisjoint(paths):                  # a page of another kind than the rest of its host
-                slots = set(main_slots(needed(symbols)))
+                slots = set(main_slots(tuple(symbols)))
+            elif not judged.issuperset(paths):           # slots that the wrapper lacks are judged by their page
+                slots = slots.union(path for path in main_slots(tuple(symbols)) if path not in judged)
             out.append("\n\n".join(text for path, text in zip(paths, blocks) if path in slots))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.string())],
                                          ["page_id", "url", "text"])

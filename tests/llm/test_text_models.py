@@ -118,3 +118,19 @@ def test_inline_elements_beside_the_article_end_with_their_tag(marked):
     assert [text for symbol, text in wrappers.page_symbols(page) if symbol == "#"] == ["T", "One two", "Three"]
     never_closed = page.replace("</a>", "").replace("</span>", "")
     assert [text for symbol, text in wrappers.page_symbols(never_closed) if symbol == "#"] == ["T", "One", "Three"]
+
+
+def test_pages_of_a_host_may_differ_in_enclosing_tags(spark):
+    page = "<body><div>Top</div><article><{0}>Head</{0}><p>Text</p><{1}><li>One<li>Two</{1}></article></body>"
+    nested = "<body><article><div><div><p>Deep</p></div></div><p>Text</p></article></body>"
+    pages = spark.createDataFrame([(1, "https://a.example/1", page.format("h1", "ul")), (3, "https://a.example/3", nested),
+                                   (2, "https://a.example/2", page.format("h2", "ol"))], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in wrappers.main_texts(spark, pages).collect()}
+    assert found == {1: "Head\n\nText\n\nOne\n\nTwo", 2: "Head\n\nText\n\nOne\n\nTwo", 3: "Deep\n\nText"}
+
+
+def test_alignment_keeps_elements_whole():
+    one, two = ((f"<{tag}", "<li", "#", "/li", f"/{tag}", "<p", "#", "/p") for tag in ("ul", "ol"))
+    merged = wrappers.align(one, two)
+    assert set(wrappers.slot_paths(wrappers.flat(merged))) == {"<ul<li", "<ol<li", "<p"}
+    assert wrappers.align(merged, one) == wrappers.align(merged, two) == merged
