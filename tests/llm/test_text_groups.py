@@ -99,6 +99,19 @@ def test_repeated_line_runs_are_deleted_once(spark):
     assert cleaned == {**dict(texts), 2: "x\ny", 5: "r\ns\nz"}
 
 
+def test_long_lines_are_deleted_alone_and_short_ones_are_not(spark):
+    long, half = " ".join(words(30, 1)), " ".join(words(15, 2))
+    texts = [(1, long), (2, long), (3, f"own\n{long}\nend"), (4, f"other\n{half}\nend\nlast"), (5, f"{half}\nnew\nend"),
+             (6, f"{long}\nx\n{long}\nend")]
+    found = line_runs.repeated_line_runs(spark, rows(spark, texts))
+    assert {tuple(r) for r in found.collect()} == {(2, 0, 0, 1, 1), (3, 1, 1, 1, 1), (6, 0, 0, 1, 1), (6, 2, 3, 2, 3)}
+    every = line_runs.repeated_line_runs(spark, rows(spark, texts[3:5]), min_lines=1)
+    assert {tuple(r) for r in every.collect()} == {(5, 0, 0, 1, 4), (5, 2, 2, 1, 4)}
+    pair = [(1, f"{half}\n{half}a"), (2, f"x\n{half}\n{half}a"), (3, "a\nb"), (4, "a\nb")]
+    by_words = line_runs.repeated_line_runs(spark, rows(spark, pair), min_lines=3)
+    assert {tuple(r) for r in by_words.collect()} == {(2, 1, 2, 2, 1)}
+
+
 def test_empty_tables_give_empty_results(spark):
     none = rows(spark, [(1, "a")]).where(F.lit(False))
     for found in (exact_dedup.exact_duplicates(spark, none), similar_sets.similar_documents(spark, none),
