@@ -4,12 +4,14 @@ Byte-level BPE encodes the pieces between certain borders one by one, and most
 pieces occur again and again.  Borders between plain letters, digits, signs
 and white space are found with numpy; every different piece is encoded once by
 the tokenizer itself and remembered.  Stretches with anything else, such as
-apostrophes or other scripts, are handed to the tokenizer as they are.
+apostrophes or other scripts, are handed to the tokenizer as they are.  The
+strings of added tokens are pieces of their own.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -42,11 +44,16 @@ def _byte_classes(raw: np.ndarray) -> np.ndarray:
     return kind
 
 
-def piece_starts(offsets: np.ndarray, raw: np.ndarray) -> np.ndarray:
-    """Byte positions at which the texts of a group can be cut without changing their ids."""
+def piece_starts(offsets: np.ndarray, raw: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Byte positions at which the texts of a group can be cut without changing their ids.
+
+    ``whole`` has the start and end of each stretch that is one piece; the
+    tokenizer treats what stands before and after it as texts of their own.
+    """
     size = len(raw)
     edge = np.zeros(size + 1, dtype=bool)
     edge[offsets] = True
+    edge[whole.ravel()] = True
     edge = edge[:size]
     kind = _byte_classes(raw)
     before = np.append(np.uint8(_OTHER), kind[:-1])
@@ -69,17 +76,23 @@ def piece_starts(offsets: np.ndarray, raw: np.ndarray) -> np.ndarray:
         keep = start[safe]
         start &= ~np.repeat(inner, np.diff(np.append(safe, size)))
         start[safe] = keep
+    for begin, end in whole:
+        start[begin + 1:end] = False
     return np.flatnonzero(start)
 
 
 class TextEncoder:
-    """Encodes text columns with the tokenizer file at ``path``; special strings are ordinary text."""
+    """Encodes text columns like the tokenizer file at ``path`` without tokens around the text."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        names = sorted((token.content.encode() for token in added), key=len, reverse=True)
+        self.added = re.compile(b"|".join(map(re.escape, names))) if names else None
+        # Such tokens depend on what stands around them.
+        self.bound = any(token.lstrip or token.rstrip or token.single_word for token in added)
         self._forget()
 
     def _forget(self) -> None:
@@ -88,6 +101,15 @@ class TextEncoder:
         self.bounds = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def _whole(self, offsets: np.ndarray, data: bytes) -> np.ndarray:
+        """Start and end of each added token, or of each text with one if they depend on their surroundings."""
+        found: list[tuple[int, int]] = []
+        if self.added and self.added.search(data):
+            for begin, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+                spans = [match.span() for match in self.added.finditer(data, begin, end)]
+                found += [(begin, end)] if spans and self.bound else spans
+        return np.array(found, np.int64).reshape(-1, 2)
+
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
         if len(self.hashes) + len(hashes) > MEMORY:
             self._forget()
@@ -106,7 +128,8 @@ class TextEncoder:
         for row, offsets, raw in text_groups(column):
             if not len(raw):
                 continue
-            starts = piece_starts(offsets, raw)
+            data = raw.tobytes()
+            starts = piece_starts(offsets, raw, self._whole(offsets, data))
             ends = np.append(starts[1:], len(raw))
             hashes, first, back = np.unique(hash_spans(raw, starts, ends), return_index=True, return_inverse=True)
             new = self._unknown(hashes)
@@ -114,7 +137,6 @@ class TextEncoder:
                 self._forget()
                 new = np.arange(len(hashes))
             if len(new):
-                data = raw.tobytes()
                 self._learn(hashes[new], [data[a:b].decode() for a, b in zip(starts[first[new]], ends[first[new]])])
             place = self.places[np.searchsorted(self.hashes, hashes)][back]
             length = self.bounds[place + 1] - self.bounds[place]

@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from ledgerlake.llm import mixture, quality, token_store, toxicity, wrappers
 from ledgerlake.llm.tokens import TextEncoder
@@ -45,13 +46,19 @@ def tokenizer_path():
 
 
 def test_pieces_encode_like_whole_texts(tokenizer_path):
-    encoder, draw = TextEncoder(tokenizer_path), random.Random(4)
+    encoder, tokenizer, draw = TextEncoder(tokenizer_path), Tokenizer.from_file(tokenizer_path), random.Random(4)
     parts = ["a", "The", "é", "ñ", "×", "12", ".", ",", "'s", "'", " ", "  ", "\n", "\t", "中", "😀", "<|endoftext|>", "\x1c", "²"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(3000)] + [None, ""]
     ids, counts = encoder.encode(pa.array(texts, pa.string()))
     ends = np.cumsum(counts)
     for text, end, count in zip(texts, ends, counts):
-        assert ids[end - count:end].tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert ids[end - count:end].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
+def test_added_tokens_keep_their_id(tokenizer_path):
+    texts = ["<|endoftext|>", "One  <|endoftext|> two", "<|endof", "text|>"]
+    ids, counts = TextEncoder(tokenizer_path).encode(pa.array(texts))
+    assert ids[0] == 50256 and counts[0] == 1 and (ids == 50256).sum() == 2
 
 
 def test_token_store_round_trip_with_repeated_keys(spark, scratch, tokenizer_path, monkeypatch):
@@ -59,7 +66,7 @@ def test_token_store_round_trip_with_repeated_keys(spark, scratch, tokenizer_pat
     texts = [(i * 7 - 50, plain(i, i % 30)) for i in range(150)] + [(5000, None), (6000, "twice"), (6000, "twice")]
     documents = spark.createDataFrame(texts, "doc_id long, text string")
     token_store.write_tokens(spark, documents, f"file://{scratch}/store", tokenizer_path)
-    encoder, start, expected = TextEncoder(tokenizer_path).tokenizer, 0, []
+    encoder, start, expected = Tokenizer.from_file(tokenizer_path), 0, []
     for doc_id, text in sorted(texts, key=lambda row: row[0]):
         ids = np.array(encoder.encode(text or "", add_special_tokens=False).ids + [0], "<u4")
         expected.append((doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
