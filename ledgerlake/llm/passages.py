@@ -1,4 +1,4 @@
-"""Removal of passages that documents share, by hashing their sentences and lines.
+"""Removal of passages that documents share, by hashing their sentences, lines and word windows.
 
 A text is cut at line breaks and sentence ends.  Each unit is normalised
 (lower case, white space ignored) and hashed; all units are grouped by digest
@@ -6,6 +6,11 @@ across the corpus and the first occurrence, by document id and position,
 stays.  Later occurrences are joined into runs, and runs of enough words are
 removed.  Short formulas that many texts contain on their own therefore stay,
 while a passage is found wherever it stands within a line.
+
+Passages also begin and end within sentences.  So every window of the fewest
+words is compared too, wherever it begins.  Most windows are ruled out first:
+equal windows have the same smallest shingle, so only those whose smallest
+shingle occurs again are hashed and grouped.
 """
 
 from __future__ import annotations
@@ -53,32 +58,138 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array(ids[row + text_of]), pa.array(unit.astype(np.int32)), pa.array(digest.view(np.int64)),
                  pa.array((points[starts[begins]] - base).astype(np.int32)),
                  pa.array((points[ends[stops - 1]] - base).astype(np.int32)),
-                 pa.array((stops - begins).astype(np.int32)), pa.array(again)],
-                ["doc_id", "unit", "digest", "start", "stop", "n_words", "again"])
+                 pa.array((stops - begins).astype(np.int32)), pa.array(again),
+                 pa.array((begins - first[text_of]).astype(np.int32))],
+                ["doc_id", "unit", "digest", "start", "stop", "n_words", "again", "word"])
+
+
+def _smallest_shingles(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word and smallest shingle of each window of ``size`` words, and whether the window holds it twice."""
+    width = size // 2 + 1
+    begins = np.arange(max(len(words) - width + 1, 0))
+    shingles = hash_runs(words, begins, begins + width)
+    left = np.repeat(first[1:], np.diff(first)) - np.arange(len(words))          # words to the end of the text
+    windows = np.flatnonzero(left >= size)
+    if not len(windows):
+        return windows, np.zeros(0, np.uint64), np.zeros(0, bool)
+    count = len(shingles) - (size - width)
+    smallest, twice = shingles[:count].copy(), np.zeros(count, dtype=bool)
+    for step in range(1, size - width + 1):
+        other = shingles[step:step + count]
+        twice = (twice & (other >= smallest)) | (other == smallest)
+        np.minimum(smallest, other, out=smallest)
+    return windows, smallest[windows], twice[windows]
+
+
+def _anchors(size: int):
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The smallest shingles of each text, once for each stretch of windows that share one."""
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for row, offsets, raw in text_groups(batch.column(1)):
+                starts, ends, first = word_spans(offsets, raw)
+                windows, smallest, twice = _smallest_shingles(hash_spans(raw, starts, ends, lower=True), first, size)
+                if not len(windows):
+                    continue
+                begins = np.flatnonzero(np.append(True, (smallest[1:] != smallest[:-1]) | (np.diff(windows) > 1)))
+                length = np.diff(np.append(begins, len(windows)))
+                # One place of a shingle serves few windows; a longer stretch has it in several places.
+                often = np.logical_or.reduceat(twice, begins) | (length > size - size // 2)
+                text_of = np.searchsorted(first, windows[begins], side="right") - 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[row + text_of]), pa.array(smallest[begins].view(np.int64)),
+                     pa.array(1 + often.astype(np.int32))], ["doc_id", "anchor", "places"])
+
+    return task
+
+
+def _windows(size: int):
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Windows of ``size`` words whose smallest shingle is among the given ones."""
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            wanted = np.unique(batch.column(2).flatten().to_numpy()).view(np.uint64)
+            for row, offsets, raw in text_groups(batch.column(1)):
+                starts, ends, first = word_spans(offsets, raw)
+                words = hash_spans(raw, starts, ends, lower=True)
+                begins, smallest, _ = _smallest_shingles(words, first, size)
+                begins = begins[np.isin(smallest, wanted)]
+                if not len(begins):
+                    continue
+                digest = hash_runs(words, begins, begins + size)
+                text_of = np.searchsorted(first, begins, side="right") - 1
+                points = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
+                base = points[offsets[:-1]][text_of]
+                # A repeat within a text begins after the first occurrence ends.
+                order = np.lexsort((begins, digest, text_of))
+                fresh = np.append(True, (digest[order][1:] != digest[order][:-1]) | (text_of[order][1:] != text_of[order][:-1]))
+                earliest = begins[order][np.flatnonzero(fresh)][np.cumsum(fresh) - 1]
+                again = np.zeros(len(begins), dtype=bool)
+                again[order] = begins[order] >= earliest + size
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[row + text_of]), pa.array(digest.view(np.int64)),
+                     pa.array((begins - first[text_of]).astype(np.int32)),
+                     pa.array((points[starts[begins]] - base).astype(np.int32)),
+                     pa.array((points[ends[begins + size - 1]] - base).astype(np.int32)), pa.array(again)],
+                    ["doc_id", "digest", "word", "start", "stop", "again"])
+
+    return task
+
+
+def _later(rows: DataFrame) -> DataFrame:
+    """The rows whose digest an earlier document, or their own text before them, holds."""
+    firsts = (rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+              .where("copies > 1").select("digest", "first_id"))
+    return rows.join(firsts, "digest").where("again or doc_id > first_id")
+
+
+def _repeated_windows(spark: SparkSession, rows: DataFrame, size: int) -> DataFrame:
+    """Every window of ``size`` words that repeats."""
+    anchors = stored(spark, arrow_tasks(rows, _anchors(size), "doc_id long, anchor long, places int"), "anchors")
+    common = anchors.groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1").select("anchor")
+    wanted = anchors.join(common, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    windows = stored(spark, arrow_tasks(
+        rows.join(wanted, "doc_id").select("doc_id", "text", "anchors"), _windows(size),
+        "doc_id long, digest long, word int, start int, stop int, again boolean"), "windows")
+    return _later(windows)
 
 
 def repeated_passages(spark: SparkSession, documents: DataFrame, *, key: str = "doc_id", text: str = "text",
                       min_words: int = MIN_WORDS) -> DataFrame:
     """Passages to remove: ``doc_id, start, stop, n_words, keep_id``.
 
+    These are runs of whole repeated sentences or lines with ``min_words``
+    words or more, and all other runs of so many words that repeat.
     ``start`` and ``stop`` are offsets in code points of the original text;
-    ``keep_id`` is the smallest document that holds one of the run's units
+    ``keep_id`` is the smallest document that holds a part of the run
     first (the document itself for a repeat within it).  Null and empty texts
     have no units.  Rows with the same id count as one document, so they are
     not repeats of each other.
     """
+    rows = texts(documents, key=key, text=text)
     units = stored(spark, arrow_tasks(
-        texts(documents, key=key, text=text), _units,
-        "doc_id long, unit int, digest long, start int, stop int, n_words int, again boolean"), "units")
-    firsts = (units.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-              .where("copies > 1").select("digest", "first_id"))
-    later = units.join(firsts, "digest").where("again or doc_id > first_id")
+        rows, _units,
+        "doc_id long, unit int, digest long, start int, stop int, n_words int, again boolean, word int"), "units")
+    later = _later(units)
     # Neighbouring units keep the same distance from their number among the removed ones.
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("unit", "start"))
     runs = (later.withColumn("run", F.col("unit") - place).groupBy("doc_id", "run")
             .agg(F.min("start").alias("start"), F.max("stop").alias("stop"),
+                 F.min("word").alias("word"), F.max(F.col("word") + F.col("n_words")).alias("end"),
                  F.sum("n_words").alias("n_words"), F.min("first_id").alias("keep_id")))
-    return runs.where(F.col("n_words") >= min_words).select("doc_id", "start", "stop", "n_words", "keep_id")
+    columns = ["doc_id", "word", "end", "start", "stop", "keep_id"]
+    windows = (_repeated_windows(spark, rows, min_words).withColumn("end", F.col("word") + min_words)
+               .withColumnRenamed("first_id", "keep_id"))
+    # Runs and windows that overlap or touch are one passage.
+    order = Window.partitionBy("doc_id").orderBy("word")
+    reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    found = runs.where(F.col("n_words") >= min_words).select(columns).unionByName(windows.select(columns))
+    return (found.withColumn("fresh", F.coalesce((F.col("word") > reach).cast("int"), F.lit(1)))
+            .withColumn("run", F.sum("fresh").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("doc_id", "run")
+            .agg(F.min("start").alias("start"), F.max("stop").alias("stop"),
+                 (F.max("end") - F.min("word")).cast("long").alias("n_words"), F.min("keep_id").alias("keep_id"))
+            .select("doc_id", "start", "stop", "n_words", "keep_id"))
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -91,6 +91,30 @@ def test_shared_passage_is_cut_wherever_it_stands(spark):
     assert cleaned == {**dict(texts), 2: "Other start here. \nOther end."}
 
 
+def test_passages_that_begin_and_end_within_sentences_match_brute_force(spark):
+    draw, shared, texts = random.Random(5), words(60, 1), []
+    for i in range(40):
+        begin, size = draw.randrange(20), draw.choice([10, 24, 25, 26, 40])
+        texts.append((i, " ".join(words(9, 100 + i) + shared[begin:begin + size] + words(7, 200 + i))))
+    texts += [(50, " ".join(shared[:30] + ["é"] + shared[:30])), (51, "la " * 70)]
+    seen, expected = set(), {}
+    for i, text in texts:
+        found = text.split()
+        windows = [tuple(found[k:k + 25]) for k in range(len(found) - 24)]
+        for k, window in enumerate(windows):
+            if window in seen or window in windows[:max(k - 24, 0)]:
+                expected.setdefault(i, set()).update(range(k, k + 25))
+        seen.update(windows)
+    result = passages.repeated_passages(spark, rows(spark, texts)).collect()
+    covered = {}
+    for r in result:
+        text = dict(texts)[r.doc_id]
+        begin = len(text[:r.start].split())
+        assert len(text[r.start:r.stop].split()) == r.n_words
+        covered.setdefault(r.doc_id, set()).update(range(begin, begin + r.n_words))
+    assert covered == expected and len(expected) > 10
+
+
 def test_repeated_line_runs_are_deleted_once(spark):
     texts = [(1, "a\nb\nc\nd"), (2, "x\nb\n\nc\nd\ny"), (3, "b\ny"), (4, None), (5, "r\ns\nz\nr\ns"), (6, "d")]
     found = line_runs.repeated_line_runs(spark, rows(spark, texts))
