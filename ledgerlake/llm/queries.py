@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import (contamination, exact_dedup, line_runs, mixture, passages, quality, similar_sets,
+from ledgerlake.llm import (contamination, exact_dedup, languages, line_runs, mixture, passages, quality, similar_sets,
                             token_store, toxicity, wrappers)
 from ledgerlake.session import fresh_folder
 
@@ -91,3 +91,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 90% of their three-word shingles."""
     return similar_sets.similar_documents(spark, _table(spark, folder, "documents"), width=3, percent=90)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a fifth of the documents is held out to measure it."""
+    documents = _table(spark, folder, "documents")
+    model = languages.fit_languages(spark, documents.where(_fold(5) != 0))
+    found = languages.identify_languages(documents, model)
+    return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score")
