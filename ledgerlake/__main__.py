@@ -4,7 +4,11 @@
     python -m ledgerlake run clean_transactions --tables /data/tables --show 20
     python -m ledgerlake run daily_summary --tables /data/tables --output /data/out/daily --format parquet
     python -m ledgerlake ingest --kafka-servers host:9092 --topic transactions \
-        --bronze /lake/bronze --rejects /lake/rejects --checkpoint /lake/_checkpoints/ingest
+        --lakehouse /lake
+    python -m ledgerlake load --lakehouse /lake
+
+``ingest`` streams the topic into the lakehouse's bronze table and ``load``
+promotes new bronze rows to silver.  Both go on where the last run stopped.
 
 Queries are the functions of ``(spark, folder)`` in :mod:`ledgerlake.plans`.
 Session settings (master, catalog, checkpoint folder) come from the usual
@@ -17,9 +21,9 @@ import argparse
 import inspect
 import sys
 
-from ledgerlake.plans import reports, stream_jobs, table_jobs
+from ledgerlake.plans import lakehouse_queries, reports, stream_jobs, table_jobs
 
-MODULES = (reports, table_jobs, stream_jobs)
+MODULES = (reports, table_jobs, stream_jobs, lakehouse_queries)
 
 
 def available() -> dict:
@@ -50,16 +54,22 @@ def main(argv: list[str] | None = None) -> int:
     source.add_argument("--kafka-servers")
     source.add_argument("--source-folder", help="folder of recorded message files")
     ingest.add_argument("--topic", help="Kafka topic (with --kafka-servers)")
-    ingest.add_argument("--bronze", required=True)
-    ingest.add_argument("--rejects", required=True)
-    ingest.add_argument("--checkpoint", required=True)
+    ingest.add_argument("--lakehouse", required=True, help="folder of the lakehouse's tables")
     ingest.add_argument("--every", help="trigger interval such as '1 minute'; default: "
                                         "process what is available and stop")
     ingest.add_argument("--min-partitions", type=int,
                         help="split large topic partitions into at least this many tasks")
+    load = sub.add_parser("load", help="promote new bronze rows to silver")
+    load.add_argument("--lakehouse", required=True, help="folder of the lakehouse's tables")
     args = parser.parse_args(argv)
     if args.command == "ingest":
         return _ingest(args)
+    if args.command == "load":
+        from ledgerlake.plans.lakehouse import load_silver
+        from ledgerlake.session import build_session
+        from ledgerlake.sources.tables import Lakehouse
+        load_silver(Lakehouse(build_session(app_name="ledgerlake-load"), args.lakehouse))
+        return 0
 
     queries = available()
     if args.command == "list":
@@ -85,7 +95,8 @@ def main(argv: list[str] | None = None) -> int:
 def _ingest(args) -> int:
     from ledgerlake.session import build_session
     from ledgerlake.sources.messages import file_source, kafka_source
-    from ledgerlake.streaming.ingest import stream_to_bronze
+    from ledgerlake.plans.lakehouse import ingest_topic
+    from ledgerlake.sources.tables import Lakehouse
     spark = build_session(app_name="ledgerlake-ingest")
     if args.kafka_servers:
         if not args.topic:
@@ -95,9 +106,7 @@ def _ingest(args) -> int:
                                min_partitions=args.min_partitions)
     else:
         records = file_source(spark, args.source_folder)
-    query = stream_to_bronze(records, args.bronze, args.rejects, args.checkpoint,
-                             available_now=not args.every, processing_time=args.every)
-    query.awaitTermination()
+    ingest_topic(Lakehouse(spark, args.lakehouse), records, every=args.every)
     return 0
 
 

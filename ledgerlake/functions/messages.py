@@ -33,13 +33,16 @@ WIRE_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 def is_json_object(text: Column) -> Column:
     """Whether a text is exactly one JSON object, with nothing before or after it but white space.
 
-    The reader takes the first value of a text and ignores the rest.  As the
-    only element of an array, a value followed by anything else is an error.
+    The reader takes the first value of a text and ignores the rest.  So the
+    text is read as the only element of an array and as the only member of an
+    object; no text with more than one value can close both.
     """
-    alone = F.from_json(F.concat(F.lit("["), text, F.lit("\n]")), "array<map<string,string>>",
-                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    element = F.from_json(F.concat(F.lit("["), text, F.lit("\n]")), "array<map<string,string>>", options)
+    member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("\n}")), "map<string,string>", options)
     return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull()
-                      & (F.size(alone) == 1) & alone[0].isNotNull(), F.lit(False))
+                      & (F.size(element) == 1) & element[0].isNotNull()
+                      & (F.map_keys(member) == F.array(F.lit("v"))), F.lit(False))
 
 
 def malformed_reason(value: Column | str) -> Column:

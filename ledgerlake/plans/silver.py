@@ -41,7 +41,7 @@ class LoadRun:
     folder: str
 
 
-def _store(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def store(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     if partition_by:
         writer = df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by)
     else:
@@ -54,11 +54,11 @@ def _store(df: DataFrame, path: str, partition_by: str | None = None) -> DataFra
 def _clean(lake: Lakehouse, candidates: DataFrame, lookup: DataFrame, folder: str) -> LoadRun:
     result: CleaningResult = CleaningChain(standard_rules()).run(candidates.select(*BRONZE_COLUMNS))
     result = result.materialize(f"{folder}/annotated")
-    counts = _store(result.counts(), f"{folder}/rule_counts")
+    counts = store(result.counts(), f"{folder}/rule_counts")
     violations = result.violations(["transaction_id"])
     violations.write.mode("overwrite").json(f"{folder}/violations")
     rows = to_silver(result.clean, lookup)
-    staged = _store(rows, f"{folder}/appended")
+    staged = store(rows, f"{folder}/appended")
     stored = lake.spark.read.schema(violations.schema).json(f"{folder}/violations")
     return LoadRun(staged.select(*SILVER_COLUMNS), counts, stored, folder)
 
@@ -101,7 +101,7 @@ def finish_load(lake: Lakehouse, folder: str) -> None:
     staged = lake.spark.read.schema(SILVER_SCHEMA).parquet(f"{folder}/appended").select(*SILVER_COLUMNS)
     held = (lake.table(SILVER_TRANSACTIONS.name).select(*SILVER_COLUMNS)
             .join(staged.select("transaction_id").distinct(), "transaction_id", "left_semi"))
-    missing = _store(staged.exceptAll(held.select(*SILVER_COLUMNS)), f"{folder}/missing")
+    missing = store(staged.exceptAll(held.select(*SILVER_COLUMNS)), f"{folder}/missing")
     lake.append_by_name(missing, SILVER_TRANSACTIONS.name)
 
 
@@ -125,7 +125,7 @@ def daily_catchup_load(lake: Lakehouse, bronze: DataFrame, lookup: DataFrame,
     # with very many rows), joined back instead of a window over each id.
     first = passing.groupBy("transaction_id").agg(F.min("_day").alias("_day"))
     plan = passing.join(first, ["transaction_id", "_day"], "left_semi").drop("_day")
-    staged = _store(to_silver(plan, lookup), f"{folder}/plan", "transaction_date")
+    staged = store(to_silver(plan, lookup), f"{folder}/plan", "transaction_date")
     days = [r["transaction_date"] for r in
             staged.select("transaction_date").distinct().orderBy("transaction_date").collect()]
     for d in days:
@@ -154,7 +154,7 @@ def _latest_version_key() -> F.Column:
     return F.struct(*parts)
 
 
-def _replace_dates(lake: Lakehouse, rows: DataFrame, touched: list[dt.date]) -> None:
+def replace_dates(lake: Lakehouse, rows: DataFrame, touched: list[dt.date]) -> None:
     """Replace silver's partitions for ``touched`` dates with ``rows`` (stored first)."""
     name = SILVER_TRANSACTIONS.name
     present = {r["transaction_date"] for r in
@@ -182,7 +182,7 @@ def silver_upsert(lake: Lakehouse, bronze: DataFrame, lookup: DataFrame,
     incoming = to_silver(valid, lookup)
     repeated = silver.groupBy("transaction_id").count().where("count > 1")
     ids = valid.select("transaction_id").union(repeated.select("transaction_id")).distinct()
-    ids = _store(ids, f"{folder}/ids").withColumnRenamed("transaction_id", "_id")
+    ids = store(ids, f"{folder}/ids").withColumnRenamed("transaction_id", "_id")
     of_ids = F.col("transaction_id").eqNullSafe(F.col("_id"))
     pool = (silver.join(ids, of_ids, "left_semi").withColumn("_in_silver", F.lit(1))
             .unionByName(incoming.withColumn("_in_silver", F.lit(0)))
@@ -201,15 +201,15 @@ def silver_upsert(lake: Lakehouse, bronze: DataFrame, lookup: DataFrame,
         ((F.col("_silver_rows") != 1) | (F.col("_w.r._silver_copies") != 1)).alias("_changed"),
         F.array_union("_silver_dates", F.array(F.col("_w.r.transaction_date")))
         .alias("_dates"))
-    winners = _store(winners, f"{folder}/winners")
+    winners = store(winners, f"{folder}/winners")
     touched = [r["d"] for r in winners.where("_changed")
                .select(F.explode("_dates").alias("d")).distinct().collect()]
     if touched:
         on_dates = F.col("transaction_date").isin(touched)
         rows = (silver.where(on_dates).join(ids, of_ids, "left_anti")
                 .unionByName(winners.where(on_dates).select(*SILVER_COLUMNS)))
-        rows = _store(rows, f"{folder}/rewrite")
-        _replace_dates(lake, rows, touched)
+        rows = store(rows, f"{folder}/rewrite")
+        replace_dates(lake, rows, touched)
     return lake.table(SILVER_TRANSACTIONS.name).select(*SILVER_COLUMNS)
 
 
@@ -219,8 +219,8 @@ def repair_silver_duplicates(lake: Lakehouse, folder: str) -> DataFrame:
     repeated = silver.groupBy(*SILVER_COLUMNS).count().where("count > 1")
     touched = [r["transaction_date"] for r in repeated.select("transaction_date").distinct().collect()]
     if touched:
-        rows = _store(silver.where(F.col("transaction_date").isin(touched)).distinct(), f"{folder}/rewrite")
-        _replace_dates(lake, rows, touched)
+        rows = store(silver.where(F.col("transaction_date").isin(touched)).distinct(), f"{folder}/rewrite")
+        replace_dates(lake, rows, touched)
     return lake.table(SILVER_TRANSACTIONS.name).select(*SILVER_COLUMNS)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans import table_jobs
 from ledgerlake.plans.reports import PARSED_MESSAGES_SQL
-from ledgerlake.schemas import BRONZE_COLUMNS
+from ledgerlake.schemas import BRONZE_COLUMNS, BRONZE_TRANSACTIONS
 from ledgerlake.session import fresh_folder, use_utc
 from ledgerlake.sources.files import read_table
 from ledgerlake.sources.messages import file_source
@@ -45,10 +45,9 @@ STREAM_TO_BRONZE_SQL = (f"WITH {PARSED_MESSAGES_SQL} SELECT {', '.join(BRONZE_CO
 
 def stream_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """The bronze table after streaming the topic into it, malformed records set aside."""
-    run = fresh_folder(spark, "ingest")
-    ingest.stream_to_bronze(_topic(spark, folder), f"{run}/bronze", f"{run}/rejects",
-                            f"{run}/checkpoint").awaitTermination()
-    return ingest.read_bronze(spark, f"{run}/bronze")
+    lake, run = table_jobs.new_lakehouse(spark, "ingest")
+    ingest.stream_to_bronze(_topic(spark, folder), lake, f"{run}/stream").awaitTermination()
+    return lake.table(BRONZE_TRANSACTIONS.name, BRONZE_TRANSACTIONS)
 
 
 STREAM_MALFORMED_COUNT_SQL = f"""

@@ -86,12 +86,14 @@ class TableSpec:
 
     ``partition_by`` is ``None``, a column name, or ``(transform, column)``
     with transform ``"day"`` or ``"month"``.  Formats without partition
-    transforms store the derived value in ``helper_column``.
+    transforms store the derived value in ``helper_column``.  ``origin`` lists
+    columns that tell where a row came from; readers do not see them.
     """
 
     name: str
     schema: StructType
     partition_by: str | tuple[str, str] | None = None
+    origin: StructType = StructType([])
 
     @property
     def helper_column(self) -> str | None:
@@ -107,7 +109,24 @@ class TableSpec:
         return self.partition_by
 
 
-BRONZE_TRANSACTIONS = TableSpec("bronze_transactions", BRONZE_SCHEMA, ("day", "transaction_datetime"))
+# The topic record that a streamed row came from; null for rows loaded otherwise.
+RECORD_ORIGIN = StructType([
+    StructField("source_topic", StringType()),
+    StructField("source_partition", IntegerType()),
+    StructField("source_offset", LongType()),
+])
+
+# Records that could not become a row, with their bytes.
+REJECT_SCHEMA = StructType([
+    StructField("topic", StringType()),
+    StructField("partition", IntegerType()),
+    StructField("offset", LongType()),
+    StructField("raw_value", BinaryType()),
+    StructField("reason", StringType()),
+])
+
+BRONZE_TRANSACTIONS = TableSpec("bronze_transactions", BRONZE_SCHEMA, ("day", "transaction_datetime"), RECORD_ORIGIN)
+MESSAGE_REJECTS = TableSpec("message_rejects", REJECT_SCHEMA)
 BRONZE_CLIENTS = TableSpec("bronze_clients", CLIENT_SCHEMA, ("month", "registration_datetime"))
 BRONZE_FRAUD_LABELS = TableSpec("bronze_fraud_labels", FRAUD_LABEL_SCHEMA, ("month", "labeled_at"))
 MONTHS_LOOKUP = TableSpec("months_lookup", MONTHS_SCHEMA, None)

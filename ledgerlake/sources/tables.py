@@ -11,6 +11,9 @@ hidden ``days``/``months`` partitioning instead.
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -65,9 +68,14 @@ class Lakehouse:
         """Create the table if absent, partitioned as its spec says.
 
         Formats with partition transforms get ``days(col)`` or ``months(col)``;
-        Parquet gets a derived date column instead.
+        Parquet gets a derived date column instead.  If the table's files are
+        older than the catalog, as in a new session without a metastore, the
+        table is found again with all its partitions; dropping it then leaves
+        its files.
         """
-        cols = _ddl(spec.schema)
+        if self.exists(spec.name):
+            return
+        cols = _ddl(StructType(spec.schema.fields + spec.origin.fields))
         parts = ""
         if isinstance(spec.partition_by, tuple) and self.hidden_partitions:
             transform, column = spec.partition_by
@@ -77,8 +85,15 @@ class Lakehouse:
                 cols += f", `{spec.helper_column}` date"
             if spec.partition_column:
                 parts = f" PARTITIONED BY (`{spec.partition_column}`)"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({cols}) "
-                       f"USING {self.fmt}{parts}")
+        create = f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({cols}) USING {self.fmt}{parts}"
+        try:
+            self.spark.sql(create)
+        except AnalysisException as err:
+            if err.getCondition() != "LOCATION_ALREADY_EXISTS":
+                raise
+            self.spark.sql(f"{create} LOCATION '{self.path(spec.name)}'")
+            if parts:
+                self.spark.sql(f"ALTER TABLE {self.name(spec.name)} RECOVER PARTITIONS")
 
     def drop_partition(self, table: str, column: str, value) -> None:
         """Remove every row whose partition column equals ``value``."""
@@ -185,13 +200,32 @@ class Lakehouse:
     # -- reads ------------------------------------------------------------
 
     def table(self, table: str, spec: TableSpec | None = None) -> DataFrame:
-        """Read a table by name; a derived partition column is not returned."""
+        """Read a table by name; derived partition columns and a row's origin are not returned."""
         self.refresh(table)
         df = self.spark.table(self.name(table))
-        if spec and spec.helper_column:
-            df = df.drop(spec.helper_column)
+        if spec:
+            df = df.select(*[c for c in df.columns if c != spec.helper_column and c not in spec.origin.names])
         return df
 
+    def time_range(self, spec: TableSpec, start: dt.datetime, stop: dt.datetime) -> DataFrame:
+        """Rows whose time is at or after ``start`` and before ``stop``, reading only the partitions in between.
+
+        Both are UTC unless they name a zone.  The bound on the time implies one
+        on the derived partition column, which the table does not know itself.
+        """
+        transform, column = spec.partition_by
+        utc = [t.replace(tzinfo=dt.timezone.utc) if t.tzinfo is None else t.astimezone(dt.timezone.utc)
+               for t in (start, stop)]
+        low, high = [F.lit(t.isoformat()).cast("timestamp") for t in utc]
+        self.refresh(spec.name)
+        df = self.spark.table(self.name(spec.name)).where((F.col(column) >= low) & (F.col(column) < high))
+        if not self.hidden_partitions:
+            first, last = utc[0].date(), (utc[1] - dt.timedelta(microseconds=1)).date()
+            if transform == "month":
+                first = first.replace(day=1)
+            df = df.where(F.col(spec.helper_column).between(F.lit(first), F.lit(last)))
+        return df.select(*spec.schema.names)
+
     def declared_columns(self, spec: TableSpec) -> int:
         cols = self.spark.table(self.name(spec.name)).columns
-        return len([c for c in cols if c != spec.helper_column])
+        return len([c for c in cols if c != spec.helper_column and c not in spec.origin.names])

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.schemas import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, SILVER_TRANSACTIONS
 from ledgerlake.sources.tables import Lakehouse
-from ledgerlake.streaming.sinks import start
+from ledgerlake.streaming.sinks import mark, marked, start
 
 
 def bronze_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -40,36 +40,20 @@ def stream_to_silver(rows: DataFrame, lake: Lakehouse, lookup: DataFrame, folder
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         run = f"{folder}/batches/{batch_id}"
-        if _marked(spark, f"{run}/done"):
+        if marked(spark, f"{run}/done"):
             return
-        if _marked(spark, f"{run}/prepared"):
+        if marked(spark, f"{run}/prepared"):
             finish_load(lake, run)
         else:
             load = prepare_load(lake, batch, lookup, run)
-            _mark(spark, f"{run}/prepared", batch_id)
+            mark(spark, f"{run}/prepared", batch_id)
             lake.append_by_name(load.appended, SILVER_TRANSACTIONS.name)
-        _mark(spark, f"{run}/done", batch_id)
+        mark(spark, f"{run}/done", batch_id)
 
     writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return start(writer, available_now, processing_time)
 
 
-def _mark(spark: SparkSession, path: str, batch_id: int) -> None:
-    """Record that a batch completed a step."""
-    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(path)
-
-
-def _marked(spark: SparkSession, path: str) -> bool:
-    """Whether a batch completed the step that ``path`` marks."""
-    from pyspark.errors import AnalysisException
-    try:
-        return spark.read.schema("batch_id long").parquet(path).count() > 0
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return False
-
-
 def promoted_rows(spark: SparkSession, folder: str) -> DataFrame:
     """All rows appended so far by :func:`stream_to_silver` runs writing to ``folder``."""
     from pyspark.errors import AnalysisException

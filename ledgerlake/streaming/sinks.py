@@ -35,6 +35,22 @@ def read_batches(spark, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def mark(spark, path: str, batch_id: int) -> None:
+    """Record that a batch completed a step."""
+    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(path)
+
+
+def marked(spark, path: str) -> bool:
+    """Whether a batch completed the step that ``path`` marks."""
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.schema("batch_id long").parquet(path).count() > 0
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return False
+
+
 def start(writer, available_now: bool = True, processing_time: str | None = None):
     """Start a stream writer: every ``processing_time`` (for example "1 minute") when given,
     otherwise until it has caught up (``available_now``) or continuously."""

@@ -150,7 +150,10 @@ def test_only_one_json_object_counts_as_valid(spark):
     # Payloads made up for this test, most of them deliberately broken.
     good = ['{"transaction_id":"a"}', ' {"transaction_id":"a","more":{"x":[1,2]}} \n', '{"transaction_id":"a","transaction_id":"b"}']
     bad = ["{'transaction_id':'a'}", '{"transaction_id":"a"} tail', '{"transaction_id":"a"}{"transaction_id":"b"}',
-           '{"transaction_id":"a"},{"transaction_id":"b"}', '[{"transaction_id":"a"}]', '{"transaction_id":"a"']
+           '{"transaction_id":"a"},{"transaction_id":"b"}', '[{"transaction_id":"a"}]', '{"transaction_id":"a"',
+           '{"transaction_id":"a"}]', '{"transaction_id":"a"}] any words', '{"transaction_id":"a"}],[{"transaction_id":"b"}',
+           '{"transaction_id":"a"}}', '{"transaction_id":"a"}} any words', '{"transaction_id":"a"},"v":{"transaction_id":"b"}',
+           '{"transaction_id":"a"},"w":{"transaction_id":"b"}}']
     rows = spark.createDataFrame([(text.encode(),) for text in good + bad], "value binary")
     reasons = [row[0] for row in rows.select(malformed_reason("value")).collect()]
     assert reasons == [None] * len(good) + ["invalid_json"] * len(bad)

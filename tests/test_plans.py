@@ -4,6 +4,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.plans import reports
 
@@ -48,7 +49,12 @@ def test_month_lookup_is_broadcast(spark, folder):
 
 
 def test_row_numbering_is_range_partitioned(spark, folder):
-    assert "rangepartitioning" in _plan(reports.row_index(spark, folder)).lower()
+    # The numbers come from a stored copy, whose parts must be slices of the order.
+    stored = spark.read.parquet(*reports.row_index(spark, folder).inputFiles())
+    slices = stored.where("transaction_datetime is not null").groupBy("_pid").agg(
+        F.min("transaction_datetime").alias("first"), F.max("transaction_datetime").alias("last")).orderBy("_pid").collect()
+    assert len(slices) > 1
+    assert all(one.last <= other.first for one, other in zip(slices, slices[1:]))
 
 
 def test_column_projection_reaches_the_scan(spark, folder):
@@ -58,8 +64,6 @@ def test_column_projection_reaches_the_scan(spark, folder):
 
 
 def test_day_filter_prunes_bronze_partitions(spark, folder):
-    from pyspark.sql import functions as F
-
     from ledgerlake.plans.table_jobs import new_lakehouse
     from ledgerlake.schemas import BRONZE_TRANSACTIONS
     from ledgerlake.sources.files import read_table
