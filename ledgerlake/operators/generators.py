@@ -54,8 +54,11 @@ def _pick(words: list[str], d: Column) -> Column:
                         (d % F.lit(len(words)) + 1).cast("int"))
 
 
-def generate_clients(spark: SparkSession, n: int, seed: int = 7) -> DataFrame:
-    """``n`` client export records with ids, names, contact data and a balance in [-1000, 1000]."""
+def generate_clients(spark: SparkSession, n: int, seed: int = 7, exported_at: dt.datetime | None = None) -> DataFrame:
+    """``n`` client export records with ids, names, contact data and a balance in [-1000, 1000].
+
+    ``exported_at`` is a time in UTC, by default the present.
+    """
     r = F.col("id")
     first = _pick(FIRST_NAMES, draw(seed, "first", r))
     last = _pick(LAST_NAMES, draw(seed, "last", r))
@@ -73,7 +76,8 @@ def generate_clients(spark: SparkSession, n: int, seed: int = 7) -> DataFrame:
         F.date_format(birth, "yyyy-MM-dd").alias("date_of_birth"),
         F.date_format(reg, "yyyy-MM-dd'T'HH:mm:ss").alias("registration_datetime"),
         F.round(unit(seed, "balance", r) * 2000 - 1000, 2).alias("current_balance"),
-        F.current_timestamp().alias("exported_at"))
+        (F.lit(f"{exported_at.isoformat()}Z").cast("timestamp") if exported_at else F.current_timestamp())
+        .alias("exported_at"))
 
 
 def indexed_clients(raw_clients: DataFrame) -> DataFrame:

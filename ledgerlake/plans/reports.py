@@ -15,9 +15,11 @@ from ledgerlake.functions.messages import decode_messages, parse_with_schema, sa
 from ledgerlake.functions.times import calendar_columns, iso_timestamp
 from ledgerlake.operators import analytics, incremental, ledger, quality, transforms
 from ledgerlake.operators.cleaning import CleaningChain
+from ledgerlake.operators.message_fields import message_fields
 from ledgerlake.operators.rules import (DropDuplicates, DropMissing, ExpressionRule, KeepPositive,
                                         RejectSelfTransfers, ValidateColumnTypes, ValidateDates,
                                         ValidateRegex)
+from ledgerlake.operators.sender_history import sender_history
 from ledgerlake.plans.clients import EMAIL_PATTERN
 from ledgerlake.plans.silver import standard_rules
 from ledgerlake.schemas import BRONZE_COLUMNS, RAW_CLIENT_COLUMNS, REQUIRED_COLUMNS, SILVER_COLUMNS
@@ -458,6 +460,50 @@ def parse_json(spark: SparkSession, folder: str) -> DataFrame:
                           F.col("malformed_reason").isNotNull().alias("malformed"))
 
 
+MESSAGE_SCHEMA_DRIFT_SQL = f"""
+WITH {PARSED_MESSAGES_SQL},
+k AS (SELECT "timestamp", txt, unnest(json_keys(txt)) AS field_name FROM (
+        SELECT "timestamp", try(decode(value)) AS txt FROM parsed WHERE reason IS NULL OR reason = 'no_known_fields')),
+t AS (SELECT *, json_type(txt, '$."' || field_name || '"') AS t FROM k)
+SELECT field_name, CASE t WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+         WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'DOUBLE' THEN 'decimal' ELSE 'integer' END AS value_type,
+       count(*) AS records, min("timestamp") AS first_seen, max("timestamp") AS last_seen,
+       field_name IN ({_KNOWN_FIELDS}) AS known
+FROM t GROUP BY ALL
+"""
+
+
+def message_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field and value type that topic messages carry, and whether bronze keeps the field."""
+    (messages,) = _tables(spark, folder, "transaction_messages")
+    return message_fields(messages)
+
+
+_FEATURE_ORDER = ", ".join(f"{c} NULLS LAST" for c in ["transaction_datetime", *SILVER_COLUMNS])
+FRAUD_FEATURES_SQL = f"""
+WITH t AS (SELECT *, lower(trim(transaction_location, ' ')) AS place,
+             coalesce(round(CAST(CASE WHEN NOT isnan(transaction_amount) THEN transaction_amount END AS DECIMAL(38,18)), 2), 0)
+             AS cents FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {_FEATURE_ORDER}) AS r
+                            FROM silver_transactions) WHERE r = 1)
+SELECT transaction_id, sender_id, transaction_datetime, count(*) OVER a AS sent_before,
+       max(transaction_datetime) OVER a AS previous_time, count(*) OVER d AS sent_24h,
+       CAST(coalesce(sum(cents) OVER d, 0) AS DECIMAL(18,2)) AS amount_24h,
+       transaction_datetime = min(transaction_datetime) OVER (PARTITION BY sender_id, device_id) AS new_device,
+       transaction_datetime = min(transaction_datetime) OVER (PARTITION BY sender_id, place) AS new_location
+FROM t
+WINDOW a AS (PARTITION BY sender_id ORDER BY transaction_datetime
+             RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING),
+       d AS (PARTITION BY sender_id ORDER BY transaction_datetime
+             RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+"""
+
+
+def fraud_features(spark: SparkSession, folder: str) -> DataFrame:
+    """What the sender of each clean transaction had done up to that moment."""
+    (silver,) = _tables(spark, folder, "silver_transactions")
+    return sender_history(silver)
+
+
 # One example message, as the topic's producer writes it; its field types
 # are inferred to parse payloads (the amount is then widened to DOUBLE).
 SAMPLE_MESSAGE = ('{"transaction_id": "6f1c2a9e-0b7d-4c1e-9a55-1d2e3f4a5b6c", '

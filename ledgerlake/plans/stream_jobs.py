@@ -15,7 +15,7 @@ from ledgerlake.schemas import BRONZE_COLUMNS, BRONZE_TRANSACTIONS
 from ledgerlake.session import fresh_folder, use_utc
 from ledgerlake.sources.files import read_table
 from ledgerlake.sources.messages import file_source
-from ledgerlake.streaming import ingest, monitors
+from ledgerlake.streaming import ingest, matches, monitors
 
 TOPIC_FILE = "transaction_messages.parquet"
 # Bounds a micro-batch when a recorded topic has many files.
@@ -139,3 +139,23 @@ def stream_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     lookup = read_table(spark, folder, "months_lookup")
     promote(rows, lake, lookup, run, f"{run}/checkpoint").awaitTermination()
     return promoted_rows(spark, run)
+
+
+STREAM_FRAUD_MATCHES_SQL = f"""
+WITH {_FIRSTS},
+l AS (SELECT DISTINCT transaction_id, CASE WHEN regexp_full_match(labeled_at, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+             THEN CAST(try_strptime(labeled_at, '%Y-%m-%d') AS DATE) END AS label_date FROM fraud_flags)
+SELECT transaction_id, label_date, sender_id, receiver_id, transaction_amount, transaction_datetime,
+       CAST(label_date - CAST(transaction_datetime AS DATE) AS INTEGER) AS lag_days
+FROM firsts JOIN l USING (transaction_id)
+"""
+
+
+def stream_fraud_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud labels with their transactions of the live topic, both read as streams."""
+    state = fresh_folder(spark, "matches")
+    running = [matches.match_transactions(_topic(spark, folder), state),
+               matches.match_labels(matches.label_source(spark, folder, "fraud_flags.parquet"), state)]
+    for query in running:
+        query.awaitTermination()
+    return matches.fraud_matches(spark, state)

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import quality
+from ledgerlake.operators.generators import generate_clients as make_clients
 from ledgerlake.operators.generators import generate_fraud_labels as make_fraud_labels
 from ledgerlake.operators.generators import generate_transactions as make_transactions
 from ledgerlake.operators.scoring import score_transactions, train_fraud_model, transaction_features
+from ledgerlake.plans import client_history as history
 from ledgerlake.plans import clients, silver
 from ledgerlake.schemas import (BRONZE_COLUMNS, BRONZE_TRANSACTIONS, CLIENT_SCHEMA, LAKEHOUSE_TABLES,
                                 MONTHS_LOOKUP, SILVER_COLUMNS, SILVER_TRANSACTIONS, TableSpec)
@@ -225,6 +227,26 @@ def client_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return clients.client_snapshot_upsert(lake, read_table(spark, folder, "raw_customers"))
 
 
+_CLIENT_DETAILS = ("first_name, last_name, phone_number, email, address, date_of_birth, registration_datetime, "
+                   "current_balance")
+CLIENT_HISTORY_SQL = f"""
+WITH e AS (SELECT *, row({_CLIENT_DETAILS}) AS d, row_number() OVER (PARTITION BY customer_id, exported_at ORDER BY
+             {" DESC NULLS LAST, ".join(_CLIENT_DETAILS.split(", "))} DESC NULLS LAST) AS r FROM raw_customers),
+s AS (SELECT *, lag(d) OVER w AS before, row_number() OVER w AS nr FROM e WHERE r = 1
+      WINDOW w AS (PARTITION BY customer_id ORDER BY exported_at))
+SELECT customer_id, exported_at AS valid_from,
+       lead(exported_at) OVER (PARTITION BY customer_id ORDER BY exported_at) AS valid_to, {_CLIENT_DETAILS}
+FROM s WHERE nr = 1 OR d IS DISTINCT FROM before
+"""
+
+
+def client_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each client's details with the period in which it held."""
+    lake, _ = new_lakehouse(spark, "history")
+    history.merge_exports(lake, read_table(spark, folder, "raw_customers"))
+    return history.client_history(lake)
+
+
 # -- catalog operations ---------------------------------------------------
 
 BOOTSTRAP_LAKEHOUSE_SQL = """
@@ -396,6 +418,13 @@ def publish_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- generators and scoring --------------------------------------------------
 
+def generate_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """As many seeded synthetic client records as the client export has."""
+    use_utc(spark)
+    return make_clients(spark, read_table(spark, folder, "raw_customers").count(), seed=5,
+                        exported_at=dt.datetime(2026, 1, 1))
+
+
 def generate_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """100,000 seeded synthetic transactions among the exported clients."""
     use_utc(spark)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -88,7 +88,7 @@ class Lakehouse:
         create = f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({cols}) USING {self.fmt}{parts}"
         try:
             self.spark.sql(create)
-        except AnalysisException as err:
+        except PySparkException as err:
             if err.getCondition() != "LOCATION_ALREADY_EXISTS":
                 raise
             self.spark.sql(f"{create} LOCATION '{self.path(spec.name)}'")

@@ -26,10 +26,10 @@ def test_ingest_from_recorded_files(spark, data_dir, scratch):
     os.makedirs(inbox)
     shutil.copy(os.path.join(data_dir, "sf0.001", "transaction_messages.parquet"),
                 os.path.join(inbox, "part-0.parquet"))
-    bronze, rejects = os.path.join(scratch, "bronze"), os.path.join(scratch, "rejects")
-    args = ["ingest", "--source-folder", inbox, "--bronze", bronze, "--rejects", rejects,
-            "--checkpoint", os.path.join(scratch, "ckpt")]
-    assert main(args) == 0
-    assert main(args) == 0
-    total = spark.read.parquet(bronze).count() + spark.read.parquet(rejects).count()
+    lake = os.path.join(scratch, "lake")
+    for _ in range(2):
+        assert main(["ingest", "--source-folder", inbox, "--lakehouse", lake]) == 0
+        assert main(["load", "--lakehouse", lake]) == 0
+    total = sum(spark.read.parquet(f"{lake}/{table}").count() for table in ("bronze_transactions", "message_rejects"))
     assert total == spark.read.parquet(os.path.join(inbox, "part-0.parquet")).count()
+    assert spark.read.parquet(f"{lake}/silver_transactions").count() > 0

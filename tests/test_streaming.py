@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.messages import decode_messages
 from ledgerlake.functions.money import MONEY, cents
-from ledgerlake.schemas import MESSAGE_SCHEMA
+from ledgerlake.functions.times import strict_date
+from ledgerlake.plans.table_jobs import new_lakehouse
+from ledgerlake.schemas import BRONZE_TRANSACTIONS, MESSAGE_REJECTS, MESSAGE_SCHEMA
 from ledgerlake.sources.files import read_table
 from ledgerlake.sources.messages import file_source
-from ledgerlake.streaming import ingest, monitors
+from ledgerlake.streaming import ingest, matches, monitors
 
 CHUNKS = 4
 
@@ -62,22 +64,59 @@ def _replay_last_batch(checkpoint):
         os.remove(crc)
 
 
-def test_stream_to_bronze_survives_restart_and_replay(spark, data_dir, topic_files, scratch):
+def test_stream_to_bronze_survives_restart_and_replay(spark, data_dir, topic_files, scratch, monkeypatch):
     names = sorted(os.listdir(topic_files))
-    inbox = os.path.join(scratch, "inbox")
+    inbox, state = os.path.join(scratch, "inbox"), os.path.join(scratch, "state")
+    lake, _ = new_lakehouse(spark, "stream")
     _copy(topic_files, inbox, names[:2])
-    bronze, rejects, ckpt = (os.path.join(scratch, n) for n in ("bronze", "rejects", "ckpt"))
-    ingest.stream_to_bronze(_source(spark, inbox), bronze, rejects, ckpt).awaitTermination()
+    ingest.stream_to_bronze(_source(spark, inbox), lake, state).awaitTermination()
     _copy(topic_files, inbox, names[2:])
-    ingest.stream_to_bronze(_source(spark, inbox), bronze, rejects, ckpt).awaitTermination()
-    _replay_last_batch(ckpt)
-    ingest.stream_to_bronze(_source(spark, inbox), bronze, rejects, ckpt).awaitTermination()
+    append = lake.append_by_name
+
+    def stops_half_way(rows, table, *more):
+        if table == MESSAGE_REJECTS.name:
+            raise OSError("made up for this test")
+        append(rows, table, *more)
+
+    monkeypatch.setattr(lake, "append_by_name", stops_half_way)
+    with pytest.raises(Exception, match="made up for this test"):
+        ingest.stream_to_bronze(_source(spark, inbox), lake, state).awaitTermination()
+    monkeypatch.undo()
+    ingest.stream_to_bronze(_source(spark, inbox), lake, state).awaitTermination()
+    _replay_last_batch(os.path.join(state, "checkpoint"))
+    ingest.stream_to_bronze(_source(spark, inbox), lake, state).awaitTermination()
     decoded = decode_messages(_all_messages(spark, data_dir))
-    expected = decoded.where(F.col("malformed_reason").isNull()).select(
-        *ingest.read_bronze(spark, bronze).columns)
-    assert _rows(ingest.read_bronze(spark, bronze)) == _rows(expected)
-    total = spark.read.parquet(bronze).count() + spark.read.parquet(rejects).count()
-    assert total == _all_messages(spark, data_dir).count()
+    bronze = lake.table(BRONZE_TRANSACTIONS.name, BRONZE_TRANSACTIONS)
+    assert _rows(bronze) == _rows(decoded.where(F.col("malformed_reason").isNull()).select(*bronze.columns))
+    assert lake.table(MESSAGE_REJECTS.name).count() == decoded.where("malformed_reason is not null").count()
+
+
+@pytest.mark.parametrize("labels_first", [True, False])
+def test_fraud_matches_in_any_order(spark, data_dir, topic_files, scratch, labels_first):
+    names = sorted(os.listdir(topic_files))
+    inbox, state, flags = (os.path.join(scratch, n) for n in ("inbox", "state", "flags"))
+    all_flags = read_table(spark, os.path.join(data_dir, "sf0.01"), "fraud_flags")
+    messages = _all_messages(spark, data_dir)
+
+    def labels():
+        matches.match_labels(matches.label_source(spark, flags), state).awaitTermination()
+
+    # The last files come first, so that earlier deliveries correct later ones; then both streams start again.
+    for turn, part in enumerate((names[2:], names[:2])):
+        all_flags.where(F.pmod(F.hash("transaction_id"), F.lit(2)) == turn).write.mode("append").parquet(flags)
+        if labels_first:
+            labels()
+        _copy(topic_files, inbox, part)
+        matches.match_transactions(_source(spark, inbox), state).awaitTermination()
+        if not labels_first:
+            labels()
+    first = (decode_messages(messages).where("malformed_reason is null").groupBy("transaction_id")
+             .agg(F.min(F.struct("timestamp", "partition", "offset", "sender_id", "transaction_amount")).alias("first")))
+    expected = (first.join(all_flags.select("transaction_id", strict_date("labeled_at").alias("label_date")).distinct(), "transaction_id")
+                .select("transaction_id", "label_date", "first.sender_id", "first.transaction_amount"))
+    found = matches.fraud_matches(spark, state)
+    assert _rows(found.select(*expected.columns)) == _rows(expected)
+    assert expected.count() > 0
 
 
 def test_drain_delivers_each_record_once(spark, data_dir, topic_files, scratch):
