@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.steps import arrow_tasks, stored, texts
+from ledgerlake.llm.steps import arrow_tasks, texts
 from ledgerlake.llm.words import SPACE, hash_runs, hash_spans, text_groups, word_spans
 
 # Fewest words of a repeated run that is removed.
@@ -137,20 +137,25 @@ def _windows(size: int):
 
 
 def _later(rows: DataFrame) -> DataFrame:
-    """The rows whose digest an earlier document, or their own text before them, holds."""
-    firsts = (rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-              .where("copies > 1").select("digest", "first_id"))
-    return rows.join(firsts, "digest").where("again or doc_id > first_id")
+    """The rows whose digest an earlier document, or their own text before them, holds.
+
+    Rows move once: sorted by document, the first row of a digest names the
+    earliest one to all that follow.
+    """
+    first = F.first("doc_id").over(Window.partitionBy("digest").orderBy("doc_id"))
+    return rows.withColumn("first_id", first).where("again or doc_id > first_id")
 
 
-def _repeated_windows(spark: SparkSession, rows: DataFrame, size: int) -> DataFrame:
+def _repeated_windows(rows: DataFrame, size: int) -> DataFrame:
     """Every window of ``size`` words that repeats."""
-    anchors = stored(spark, arrow_tasks(rows, _anchors(size), "doc_id long, anchor long, places int"), "anchors")
-    common = anchors.groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1").select("anchor")
-    wanted = anchors.join(common, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    windows = stored(spark, arrow_tasks(
-        rows.join(wanted, "doc_id").select("doc_id", "text", "anchors"), _windows(size),
-        "doc_id long, digest long, word int, start int, stop int, again boolean"), "windows")
+    anchors = arrow_tasks(rows, _anchors(size), "doc_id long, anchor long, places int")
+    # Rows move once: sorted by shingle, one that occurs again has a neighbour.
+    same = Window.partitionBy("anchor").orderBy("doc_id")
+    common = (anchors.withColumn("before", F.lag("doc_id").over(same)).withColumn("after", F.lead("doc_id").over(same))
+              .where("places > 1 or before is not null or after is not null"))
+    wanted = common.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    windows = arrow_tasks(rows.join(wanted, "doc_id").select("doc_id", "text", "anchors"), _windows(size),
+                          "doc_id long, digest long, word int, start int, stop int, again boolean")
     return _later(windows)
 
 
@@ -167,9 +172,8 @@ def repeated_passages(spark: SparkSession, documents: DataFrame, *, key: str = "
     not repeats of each other.
     """
     rows = texts(documents, key=key, text=text)
-    units = stored(spark, arrow_tasks(
-        rows, _units,
-        "doc_id long, unit int, digest long, start int, stop int, n_words int, again boolean, word int"), "units")
+    units = arrow_tasks(
+        rows, _units, "doc_id long, unit int, digest long, start int, stop int, n_words int, again boolean, word int")
     later = _later(units)
     # Neighbouring units keep the same distance from their number among the removed ones.
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("unit", "start"))
@@ -178,7 +182,7 @@ def repeated_passages(spark: SparkSession, documents: DataFrame, *, key: str = "
                  F.min("word").alias("word"), F.max(F.col("word") + F.col("n_words")).alias("end"),
                  F.sum("n_words").alias("n_words"), F.min("first_id").alias("keep_id")))
     columns = ["doc_id", "word", "end", "start", "stop", "keep_id"]
-    windows = (_repeated_windows(spark, rows, min_words).withColumn("end", F.col("word") + min_words)
+    windows = (_repeated_windows(rows, min_words).withColumn("end", F.col("word") + min_words)
                .withColumnRenamed("first_id", "keep_id"))
     # Runs and windows that overlap or touch are one passage.
     order = Window.partitionBy("doc_id").orderBy("word")
