@@ -10,7 +10,8 @@ while a passage is found wherever it stands within a line.
 Passages also begin and end within sentences.  So every window of the fewest
 words is compared too, wherever it begins.  Most windows are ruled out first:
 equal windows have the same smallest shingle, so only those whose smallest
-shingle occurs again are hashed and grouped.
+shingle occurs again are hashed.  Neighbouring windows with one shingle travel
+as one row to where all windows around that shingle are compared.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -103,9 +105,23 @@ def _anchors(size: int):
     return task
 
 
-def _windows(size: int):
+def _slices(values: np.ndarray, borders: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` between neighbouring ``borders``, without a copy."""
+    bounds = (borders * values.itemsize).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(values)])
+
+
+STRETCHES = ("anchor long, doc_id long, word int, start int, stop int, digests binary, steps binary, leaps binary")
+
+
+def _stretches(size: int):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Windows of ``size`` words whose smallest shingle is among the given ones."""
+        """Neighbouring windows with the same smallest shingle, if that is among the given ones, as one row.
+
+        Of the first window the offsets are given, of the others how far they
+        moved: ``steps`` has the last byte of each distance, ``leaps`` the
+        rest, which is nearly always 0.
+        """
         for batch in batches:
             ids = batch.column(0).to_numpy()
             wanted = np.unique(batch.column(2).flatten().to_numpy()).view(np.uint64)
@@ -113,25 +129,87 @@ def _windows(size: int):
                 starts, ends, first = word_spans(offsets, raw)
                 words = hash_spans(raw, starts, ends, lower=True)
                 begins, smallest, _ = _smallest_shingles(words, first, size)
-                begins = begins[np.isin(smallest, wanted)]
+                chosen = np.isin(smallest, wanted)
+                begins, smallest = begins[chosen], smallest[chosen]
                 if not len(begins):
                     continue
-                digest = hash_runs(words, begins, begins + size)
                 text_of = np.searchsorted(first, begins, side="right") - 1
                 points = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
-                base = points[offsets[:-1]][text_of]
-                # A repeat within a text begins after the first occurrence ends.
-                order = np.lexsort((begins, digest, text_of))
-                fresh = np.append(True, (digest[order][1:] != digest[order][:-1]) | (text_of[order][1:] != text_of[order][:-1]))
-                earliest = begins[order][np.flatnonzero(fresh)][np.cumsum(fresh) - 1]
-                again = np.zeros(len(begins), dtype=bool)
-                again[order] = begins[order] >= earliest + size
+                edges = np.stack([points[starts[begins]], points[ends[begins + size - 1]]], axis=1) - points[offsets[text_of]][:, None]
+                new = np.flatnonzero(np.append(True, (smallest[1:] != smallest[:-1]) | (np.diff(begins) != 1)
+                                               | (text_of[1:] != text_of[:-1])))
+                moved = np.diff(edges, axis=0, prepend=0)
+                moved[new] = 0
+                borders = np.append(new, len(begins))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[row + text_of]), pa.array(digest.view(np.int64)),
-                     pa.array((begins - first[text_of]).astype(np.int32)),
-                     pa.array((points[starts[begins]] - base).astype(np.int32)),
-                     pa.array((points[ends[begins + size - 1]] - base).astype(np.int32)), pa.array(again)],
-                    ["doc_id", "digest", "word", "start", "stop", "again"])
+                    [pa.array(smallest[new].view(np.int64)), pa.array(ids[row + text_of[new]]),
+                     pa.array((begins - first[text_of])[new].astype(np.int32)), pa.array(edges[new, 0].astype(np.int32)),
+                     pa.array(edges[new, 1].astype(np.int32)), _slices(hash_runs(words, begins, begins + size), borders).cast(pa.binary()),
+                     _slices((moved & 0xFF).astype(np.uint8).ravel(), borders * 2).cast(pa.binary()),
+                     _slices((moved >> 8).astype(np.int32).ravel(), borders * 2).cast(pa.binary())],
+                    ["anchor", "doc_id", "word", "start", "stop", "digests", "steps", "leaps"])
+
+    return task
+
+
+def _joined(column: pa.Array, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
+
+
+def _later_windows(size: int):
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Runs of windows that an earlier document, or the same text before them, holds.
+
+        Rows come sorted by shingle, document and place.  Equal windows have
+        the same shingle, so only the different windows around the present one
+        are remembered from batch to batch.
+        """
+        seen = np.zeros((0, 3), np.int64)                      # digest, document, word
+        present = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            anchor, doc, word = (batch.column(name).to_numpy() for name in ("anchor", "doc_id", "word"))
+            digest = _joined(batch.column("digests"), np.int64)
+            count = pc.binary_length(batch.column("digests")).to_numpy().astype(np.int64) // 8
+            owner = np.repeat(np.arange(len(doc)), count)
+            head = np.cumsum(count) - count
+            place = word[owner] + np.arange(len(owner)) - head[owner]
+            if anchor[0] != present:
+                seen = seen[:0]
+            known = len(seen)
+            table = np.r_[seen, np.c_[digest, doc[owner], place]]
+            order = np.lexsort((table[:, 2], table[:, 1], table[:, 0]))
+            one = table[order]
+            fresh = np.append(True, one[1:, 0] != one[:-1, 0])
+            own = fresh | np.append(True, one[1:, 1] != one[:-1, 1])
+            first_doc = one[np.flatnonzero(fresh)[np.cumsum(fresh) - 1], 1]
+            first_place = one[np.flatnonzero(own)[np.cumsum(own) - 1], 2]
+            # A repeat within a text begins after the first occurrence ends.
+            late = np.zeros(len(table), dtype=bool)
+            late[order] = (one[:, 1] > first_doc) | (one[:, 2] >= first_place + size)
+            keep = np.zeros(len(table), np.int64)
+            keep[order] = first_doc
+            present = anchor[-1]
+            still = np.append(np.full(known, anchor[0] == present), anchor[owner] == present)
+            begins_own = np.zeros(len(table), dtype=bool)
+            begins_own[order] = fresh | (own & (one[:, 1] == doc[-1]))
+            seen = table[still & begins_own]
+            late, keep = late[known:], keep[known:]
+            if not late.any():
+                continue
+            moved = (_joined(batch.column("steps"), np.uint8).astype(np.int64)
+                     + (_joined(batch.column("leaps"), np.int32).astype(np.int64) << 8)).reshape(-1, 2)
+            edges = np.cumsum(moved, axis=0)
+            edges += (np.c_[batch.column("start").to_numpy(), batch.column("stop").to_numpy()] - edges[head])[owner]
+            before = np.append(False, late[:-1] & (owner[1:] == owner[:-1]))
+            after = np.append(late[1:] & (owner[1:] == owner[:-1]), False)
+            begin, end = np.flatnonzero(late & ~before), np.flatnonzero(late & ~after)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc[owner[begin]]), pa.array(place[begin].astype(np.int32)), pa.array((place[end] + size).astype(np.int32)),
+                 pa.array(edges[begin, 0].astype(np.int32)), pa.array(edges[end, 1].astype(np.int32)),
+                 pa.array(np.minimum.reduceat(np.where(late, keep, np.iinfo(np.int64).max), begin))],
+                ["doc_id", "word", "end", "start", "stop", "keep_id"])
 
     return task
 
@@ -147,16 +225,16 @@ def _later(rows: DataFrame) -> DataFrame:
 
 
 def _repeated_windows(rows: DataFrame, size: int) -> DataFrame:
-    """Every window of ``size`` words that repeats."""
+    """Runs of windows of ``size`` words that repeat: ``doc_id, word, end, start, stop, keep_id``."""
     anchors = arrow_tasks(rows, _anchors(size), "doc_id long, anchor long, places int")
     # Rows move once: sorted by shingle, one that occurs again has a neighbour.
     same = Window.partitionBy("anchor").orderBy("doc_id")
     common = (anchors.withColumn("before", F.lag("doc_id").over(same)).withColumn("after", F.lead("doc_id").over(same))
               .where("places > 1 or before is not null or after is not null"))
     wanted = common.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    windows = arrow_tasks(rows.join(wanted, "doc_id").select("doc_id", "text", "anchors"), _windows(size),
-                          "doc_id long, digest long, word int, start int, stop int, again boolean")
-    return _later(windows)
+    stretches = arrow_tasks(rows.join(wanted, "doc_id").select("doc_id", "text", "anchors"), _stretches(size), STRETCHES)
+    sorted_rows = stretches.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "word")
+    return arrow_tasks(sorted_rows, _later_windows(size), "doc_id long, word int, end int, start int, stop int, keep_id long")
 
 
 def repeated_passages(spark: SparkSession, documents: DataFrame, *, key: str = "doc_id", text: str = "text",
@@ -182,8 +260,7 @@ def repeated_passages(spark: SparkSession, documents: DataFrame, *, key: str = "
                  F.min("word").alias("word"), F.max(F.col("word") + F.col("n_words")).alias("end"),
                  F.sum("n_words").alias("n_words"), F.min("first_id").alias("keep_id")))
     columns = ["doc_id", "word", "end", "start", "stop", "keep_id"]
-    windows = (_repeated_windows(rows, min_words).withColumn("end", F.col("word") + min_words)
-               .withColumnRenamed("first_id", "keep_id"))
+    windows = _repeated_windows(rows, min_words)
     # Runs and windows that overlap or touch are one passage.
     order = Window.partitionBy("doc_id").orderBy("word")
     reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
