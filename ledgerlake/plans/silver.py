@@ -69,7 +69,7 @@ def prepare_load(lake: Lakehouse, bronze: DataFrame, lookup: DataFrame, folder:
 
     By default a row is new when its id is in no silver row, whatever its
     date, so late arrivals load too; ``lookback_days`` bounds both scans to
-    recent dates.  ``strict`` selects as the original job did: only rows
+    recent dates.  ``strict`` selects by date first: only rows
     dated after the high-water mark, minus ids loaded on or after it.
     """
     silver = lake.table(SILVER_TRANSACTIONS.name)

@@ -92,7 +92,7 @@ BRONZE_TO_SILVER_STRICT_SQL = "WITH c AS (SELECT DISTINCT * FROM bronze_transact
 
 
 def bronze_to_silver_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows the original mark-based load appends: after the mark, minus loaded ids."""
+    """Rows a load from the high-water mark on appends: after the mark, minus loaded ids."""
     lake, run = with_given_silver(spark, folder, "b2s_strict")
     bronze, lookup = read_table(spark, folder, "bronze_transactions"), read_table(
         spark, folder, "months_lookup")

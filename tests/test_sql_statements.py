@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from ledgerlake.plans import reports, stream_jobs, table_jobs
+from ledgerlake.plans import lakehouse_queries, reports, stream_jobs, table_jobs
 from tests.compare import assert_same_rows, duckdb_rows, rows_of
 
 CASES = {
@@ -97,6 +97,13 @@ CASES = {
     "parse_json_by_sample": (reports.parse_json_by_sample, reports.PARSE_JSON_BY_SAMPLE_SQL),
     "validate_types": (reports.validate_types, reports.VALIDATE_TYPES_SQL),
     "bootstrap_lakehouse": (table_jobs.bootstrap_lakehouse, table_jobs.BOOTSTRAP_LAKEHOUSE_SQL),
+    "client_history": (table_jobs.client_history, table_jobs.CLIENT_HISTORY_SQL),
+    "fraud_features": (reports.fraud_features, reports.FRAUD_FEATURES_SQL),
+    "message_schema_drift": (reports.message_schema_drift, reports.MESSAGE_SCHEMA_DRIFT_SQL),
+    "stream_fraud_matches": (stream_jobs.stream_fraud_matches, stream_jobs.STREAM_FRAUD_MATCHES_SQL),
+    "audited_silver_load": (lakehouse_queries.audited_silver_load, lakehouse_queries.AUDITED_SILVER_LOAD_SQL),
+    "reload_silver_period": (lakehouse_queries.reload_silver_period, lakehouse_queries.RELOAD_SILVER_PERIOD_SQL),
+    "bronze_time_range": (lakehouse_queries.bronze_time_range, lakehouse_queries.BRONZE_TIME_RANGE_SQL),
 }
 
 
