@@ -50,19 +50,18 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stops = np.append(begins[1:], len(starts))
             digest = hash_runs(hash_spans(raw, starts, ends, lower=True), begins, stops)
             text_of = owner[begins]
-            unit = np.arange(len(begins)) - np.searchsorted(text_of, np.arange(len(offsets) - 1))[text_of]
             points = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
             base = points[offsets[:-1]][text_of]
-            order = np.lexsort((unit, digest, text_of))
+            order = np.lexsort((begins, digest, text_of))
             again = np.zeros(len(begins), dtype=bool)
             again[order[1:]] = ((digest[order][1:] == digest[order][:-1]) & (text_of[order][1:] == text_of[order][:-1]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[row + text_of]), pa.array(unit.astype(np.int32)), pa.array(digest.view(np.int64)),
+                [pa.array(ids[row + text_of]), pa.array(digest.view(np.int64)),
                  pa.array((points[starts[begins]] - base).astype(np.int32)),
-                 pa.array((points[ends[stops - 1]] - base).astype(np.int32)),
+                 pa.array((points[ends[stops - 1]] - points[starts[begins]]).astype(np.int32)),
                  pa.array((stops - begins).astype(np.int32)), pa.array(again),
                  pa.array((begins - first[text_of]).astype(np.int32))],
-                ["doc_id", "unit", "digest", "start", "stop", "n_words", "again", "word"])
+                ["doc_id", "digest", "start", "length", "n_words", "again", "word"])
 
 
 def _smallest_shingles(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,7 +84,7 @@ def _smallest_shingles(words: np.ndarray, first: np.ndarray, size: int) -> tuple
 
 def _anchors(size: int):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The smallest shingles of each text, once for each stretch of windows that share one."""
+        """The smallest shingles of each text, once for each stretch of windows that share one; twice if it holds it twice."""
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for row, offsets, raw in text_groups(batch.column(1)):
@@ -98,9 +97,9 @@ def _anchors(size: int):
                 # One place of a shingle serves few windows; a longer stretch has it in several places.
                 often = np.logical_or.reduceat(twice, begins) | (length > size - size // 2)
                 text_of = np.searchsorted(first, windows[begins], side="right") - 1
+                places = np.repeat(np.arange(len(begins)), 1 + often)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[row + text_of]), pa.array(smallest[begins].view(np.int64)),
-                     pa.array(1 + often.astype(np.int32))], ["doc_id", "anchor", "places"])
+                    [pa.array(ids[row + text_of[places]]), pa.array(smallest[begins[places]].view(np.int64))], ["doc_id", "anchor"])
 
     return task
 
@@ -226,11 +225,11 @@ def _later(rows: DataFrame) -> DataFrame:
 
 def _repeated_windows(rows: DataFrame, size: int) -> DataFrame:
     """Runs of windows of ``size`` words that repeat: ``doc_id, word, end, start, stop, keep_id``."""
-    anchors = arrow_tasks(rows, _anchors(size), "doc_id long, anchor long, places int")
+    anchors = arrow_tasks(rows, _anchors(size), "doc_id long, anchor long")
     # Rows move once: sorted by shingle, one that occurs again has a neighbour.
     same = Window.partitionBy("anchor").orderBy("doc_id")
     common = (anchors.withColumn("before", F.lag("doc_id").over(same)).withColumn("after", F.lead("doc_id").over(same))
-              .where("places > 1 or before is not null or after is not null"))
+              .where("before is not null or after is not null"))
     wanted = common.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     stretches = arrow_tasks(rows.join(wanted, "doc_id").select("doc_id", "text", "anchors"), _stretches(size), STRETCHES)
     sorted_rows = stretches.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "word")
@@ -251,12 +250,14 @@ def repeated_passages(spark: SparkSession, documents: DataFrame, *, key: str = "
     """
     rows = texts(documents, key=key, text=text)
     units = arrow_tasks(
-        rows, _units, "doc_id long, unit int, digest long, start int, stop int, n_words int, again boolean, word int")
+        rows, _units, "doc_id long, digest long, start int, length int, n_words int, again boolean, word int")
     later = _later(units)
-    # Neighbouring units keep the same distance from their number among the removed ones.
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("unit", "start"))
-    runs = (later.withColumn("run", F.col("unit") - place).groupBy("doc_id", "run")
-            .agg(F.min("start").alias("start"), F.max("stop").alias("stop"),
+    # A run goes on as long as each unit begins where the one before it ends.
+    units_of = Window.partitionBy("doc_id").orderBy("word", "start")
+    joins = F.col("word") == F.lag(F.col("word") + F.col("n_words")).over(units_of)
+    runs = (later.withColumn("new", F.when(joins, 0).otherwise(1)).withColumn("run", F.sum("new").over(units_of))
+            .groupBy("doc_id", "run")
+            .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("stop"),
                  F.min("word").alias("word"), F.max(F.col("word") + F.col("n_words")).alias("end"),
                  F.sum("n_words").alias("n_words"), F.min("first_id").alias("keep_id")))
     columns = ["doc_id", "word", "end", "start", "stop", "keep_id"]
