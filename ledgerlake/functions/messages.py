@@ -93,6 +93,23 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None,
     return staged.select(*keep, *cols, "malformed_reason")
 
 
+def typed_members(value: Column | str, schema: str) -> Column:
+    """Members of a JSON object as a struct; a member that is not of its declared JSON type is null.
+
+    ``schema`` declares each member as ``string`` or ``double``.  The parser alone
+    would turn a number into text.
+    """
+    text = (F.col(value) if isinstance(value, str) else value).cast("string")
+    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
+    written = F.from_json(text, "map<string,variant>")
+    members = []
+    for field in _parse_datatype_string(schema).fields:
+        kind = F.schema_of_variant(F.element_at(written, F.lit(field.name)))
+        fits = kind == "STRING" if isinstance(field.dataType, StringType) else kind.rlike("^(BIGINT|DOUBLE|DECIMAL)")
+        members.append(F.when(fits, parsed[field.name]).alias(field.name))
+    return F.struct(*members)
+
+
 def encode_value(df: DataFrame) -> Column:
     """JSON object of the nine bronze fields as UTF-8 bytes.
 

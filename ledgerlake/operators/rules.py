@@ -135,7 +135,7 @@ class DropDuplicates(Rule):
 
     Null equals null and NaN equals NaN, as in Spark grouping.  The removed
     copies are folded into one row carrying their count and one
-    ``duplicate_row`` finding per copy.  Rows differing in any column stay.
+    ``duplicate_row`` finding per copy.  Rows differing in any of ``columns`` stay.
     """
 
     name = "drop_duplicates"
@@ -154,18 +154,21 @@ class DropDuplicates(Rule):
         # as key the only aggregate is a sum, which keeps this a hash
         # aggregation with map-side partial sums: a hot group never travels as
         # many rows.
+        grouped = active.groupBy(*[q(c) for c in data], F.col(FINDINGS)).agg(F.sum(WEIGHT).alias("_copies"))
+        # On some columns only, a row stays if the rest of it is the least of its
+        # group; all others go as they are, with their own values and findings.
+        stays = F.lit(True)
         if others:
-            grouped = active.groupBy(*[q(c) for c in keys]).agg(
-                F.sum(WEIGHT).alias("_copies"), F.first(F.col(FINDINGS)).alias(FINDINGS),
-                *[F.first(q(c)).alias(c) for c in others])
-        else:
-            grouped = active.groupBy(*[q(c) for c in keys], F.col(FINDINGS)).agg(
-                F.sum(WEIGHT).alias("_copies"))
+            rest = F.struct(*[q(c) for c in others], F.col(FINDINGS))
+            least = grouped.groupBy(*[q(c).alias(f"_key{n}") for n, c in enumerate(keys)]).agg(F.min(rest).alias("_least"))
+            same = reduce(lambda a, b: a & b, [q(c).eqNullSafe(F.col(f"_key{n}")) for n, c in enumerate(keys)])
+            grouped = grouped.join(least, same)
+            stays = rest.eqNullSafe(F.col("_least"))
         dup = _finding(position, self.name, None, DUPLICATE_ROW)
         variants = F.array(
-            F.struct(F.lit(1).cast("bigint").alias("w"), F.lit(None).cast("int").alias("d"),
+            F.struct(F.when(stays, 1).otherwise(0).cast("bigint").alias("w"), F.lit(None).cast("int").alias("d"),
                      F.col(FINDINGS).alias("f")),
-            F.struct((F.col("_copies") - 1).cast("bigint").alias("w"),
+            F.struct((F.col("_copies") - F.when(stays, 1).otherwise(0)).cast("bigint").alias("w"),
                      F.lit(position).alias("d"),
                      F.concat(F.col(FINDINGS), F.array(dup)).alias("f")))
         cols = [q(c) for c in data]

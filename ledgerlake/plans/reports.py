@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.messages import decode_messages, parse_with_schema, sample_schema
 from ledgerlake.functions.times import calendar_columns, iso_timestamp
-from ledgerlake.operators import analytics, incremental, ledger, quality, transforms
+from ledgerlake.operators import analytics, incremental, ledger, money_trail, quality, transforms
 from ledgerlake.operators.cleaning import CleaningChain
 from ledgerlake.operators.message_fields import message_fields
 from ledgerlake.operators.rules import (DropDuplicates, DropMissing, ExpressionRule, KeepPositive,
-                                        RejectSelfTransfers, ValidateColumnTypes, ValidateDates,
+                                        RejectSelfTransfers, Rule, ValidateColumnTypes, ValidateDates,
                                         ValidateRegex)
 from ledgerlake.operators.sender_history import sender_history
 from ledgerlake.plans.clients import EMAIL_PATTERN
 from ledgerlake.plans.silver import standard_rules
 from ledgerlake.schemas import BRONZE_COLUMNS, RAW_CLIENT_COLUMNS, REQUIRED_COLUMNS, SILVER_COLUMNS
-from ledgerlake.session import use_utc
+from ledgerlake.session import fresh_folder, use_utc
 from ledgerlake.sources.files import read_table
 from ledgerlake.sources.views import sql_over_views
 
@@ -33,6 +33,20 @@ def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, n) for n in names]
 
 
+def _checked(spark: SparkSession, name: str, rules: Rule | list[Rule], rows: DataFrame, key: str) -> DataFrame:
+    """The rows that ``rules`` keep; what they found stays available in the session.
+
+    The checked rows are stored once.  Temporary views show their other sides:
+    ``<name>_findings`` each finding with the row's key, ``<name>_rejected`` the
+    removed rows and ``<name>_counts`` the rows entering and leaving each rule.
+    """
+    result = CleaningChain(rules).run(rows).materialize(f"{fresh_folder(spark, name)}/checked")
+    result.violations([key]).createOrReplaceTempView(f"{name}_findings")
+    result.rejected.createOrReplaceTempView(f"{name}_rejected")
+    result.counts().createOrReplaceTempView(f"{name}_counts")
+    return result.clean
+
+
 # Shared SQL fragments: cents rounding and the silver validity test.
 _CENTS = "round(CAST({0} AS DECIMAL(38,18)), 2)"
 _REQUIRED_OK = " AND ".join(f"{c} IS NOT NULL" for c in REQUIRED_COLUMNS)
@@ -55,7 +69,7 @@ DROP_DUPLICATES_SQL = "SELECT DISTINCT * FROM bronze_transactions"
 def drop_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct bronze rows; the rule's counts report how many copies went."""
     (bronze,) = _tables(spark, folder, "bronze_transactions")
-    return CleaningChain(DropDuplicates()).run(bronze).clean
+    return _checked(spark, "drop_duplicates", DropDuplicates(), bronze, "transaction_id")
 
 
 DROP_MISSING_SQL = (f"SELECT * FROM bronze_transactions WHERE {_REQUIRED_OK} "
@@ -65,7 +79,7 @@ DROP_MISSING_SQL = (f"SELECT * FROM bronze_transactions WHERE {_REQUIRED_OK} "
 def drop_missing(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze rows with every required value present (a NaN amount counts as missing)."""
     (bronze,) = _tables(spark, folder, "bronze_transactions")
-    return CleaningChain(DropMissing(REQUIRED_COLUMNS)).run(bronze).clean
+    return _checked(spark, "drop_missing", DropMissing(REQUIRED_COLUMNS), bronze, "transaction_id")
 
 
 KEEP_POSITIVE_SQL = "SELECT * FROM bronze_transactions WHERE transaction_amount > 0"
@@ -74,7 +88,7 @@ KEEP_POSITIVE_SQL = "SELECT * FROM bronze_transactions WHERE transaction_amount
 def keep_positive(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze rows with an amount above zero; zero, negatives and null go, NaN stays."""
     (bronze,) = _tables(spark, folder, "bronze_transactions")
-    return CleaningChain(KeepPositive(["transaction_amount"])).run(bronze).clean
+    return _checked(spark, "keep_positive", KeepPositive(["transaction_amount"]), bronze, "transaction_id")
 
 
 REJECT_SELF_TRANSFERS_SQL = ("SELECT * FROM bronze_transactions WHERE sender_id IS NULL "
@@ -84,7 +98,7 @@ REJECT_SELF_TRANSFERS_SQL = ("SELECT * FROM bronze_transactions WHERE sender_id
 def reject_self_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze rows whose sender and receiver are not the same party."""
     (bronze,) = _tables(spark, folder, "bronze_transactions")
-    return CleaningChain(RejectSelfTransfers()).run(bronze).clean
+    return _checked(spark, "reject_self_transfers", RejectSelfTransfers(), bronze, "transaction_id")
 
 
 # The only currency text the currency rule accepts.
@@ -102,7 +116,7 @@ def currency_rule() -> ExpressionRule:
 def currency_check(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze rows whose currency is exactly USD; others are reported."""
     (bronze,) = _tables(spark, folder, "bronze_transactions")
-    return CleaningChain(currency_rule()).run(bronze).clean
+    return _checked(spark, "currency_rule", currency_rule(), bronze, "transaction_id")
 
 
 CLEAN_TRANSACTIONS_SQL = (f"SELECT DISTINCT * FROM bronze_transactions WHERE {_REQUIRED_OK} "
@@ -112,7 +126,7 @@ CLEAN_TRANSACTIONS_SQL = (f"SELECT DISTINCT * FROM bronze_transactions WHERE {_R
 def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze after the cleaning chain: duplicates, missing values, positive amounts."""
     (bronze,) = _tables(spark, folder, "bronze_transactions")
-    return CleaningChain(standard_rules()).run(bronze).clean
+    return _checked(spark, "clean_transactions", standard_rules(), bronze, "transaction_id")
 
 
 RULE_ROW_COUNTS_SQL = f"""
@@ -156,7 +170,6 @@ def violation_report(spark: SparkSession, folder: str) -> DataFrame:
     The findings are written as JSON lines by the executors (nothing passes
     through the driver) and the report is read back from those files.
     """
-    from ledgerlake.session import fresh_folder
     (bronze,) = _tables(spark, folder, "bronze_transactions")
     found = CleaningChain(standard_rules()).run(bronze).violations(["transaction_id"])
     report = (found.groupBy("rule", "column_name", "error_type", "transaction_id")
@@ -176,7 +189,7 @@ def validate_email(spark: SparkSession, folder: str) -> DataFrame:
     """Client records whose email matches the export's email pattern."""
     (raw,) = _tables(spark, folder, "raw_customers")
     cols = [c for c in RAW_CLIENT_COLUMNS if c != "exported_at"]
-    return CleaningChain(ValidateRegex({"email": EMAIL_PATTERN})).run(raw.select(*cols)).clean
+    return _checked(spark, "validate_email", ValidateRegex({"email": EMAIL_PATTERN}), raw.select(*cols), "customer_id")
 
 
 VALIDATE_BIRTH_DATES_SQL = (
@@ -190,7 +203,7 @@ def validate_birth_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Client records with the birth date as a DATE; unreadable text becomes null."""
     (raw,) = _tables(spark, folder, "raw_customers")
     cols = [c for c in RAW_CLIENT_COLUMNS if c != "exported_at"]
-    return CleaningChain(ValidateDates(["date_of_birth"])).run(raw.select(*cols)).clean
+    return _checked(spark, "validate_birth_dates", ValidateDates(["date_of_birth"]), raw.select(*cols), "customer_id")
 
 
 # Expected silver column types checked by the type report.
@@ -419,7 +432,7 @@ def conform_fraud_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _KNOWN_FIELDS = ", ".join(f"'{c}'" for c in BRONZE_COLUMNS)
-_ISO_TS_SQL = ("CASE WHEN regexp_full_match({0}, '\\d{{4}}-\\d{{2}}-\\d{{2}}([T ]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?Z?)?') "
+ISO_TS_SQL = ("CASE WHEN regexp_full_match({0}, '\\d{{4}}-\\d{{2}}-\\d{{2}}([T ]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?Z?)?') "
                "THEN CAST(try_strptime(replace(replace({0}, 'Z', ''), ' ', 'T'), "
                "['%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%d']) AS TIMESTAMPTZ) END")
 
@@ -442,7 +455,7 @@ parsed AS (SELECT topic, "partition", "offset", "timestamp", key, value, reason,
        "THEN CAST(json_extract(txt, '$.transaction_amount') AS DOUBLE) END AS transaction_amount"
        if c == "transaction_amount" else
        "CASE WHEN reason IS NULL THEN "
-       + _ISO_TS_SQL.format("json_extract_string(txt, '$.transaction_datetime')")
+       + ISO_TS_SQL.format("json_extract_string(txt, '$.transaction_datetime')")
        + " END AS transaction_datetime")
       for c in BRONZE_COLUMNS)}
   FROM cls)
@@ -504,6 +517,31 @@ def fraud_features(spark: SparkSession, folder: str) -> DataFrame:
     return sender_history(silver)
 
 
+TRACE_FLAGGED_MONEY_SQL = f"""
+WITH RECURSIVE t AS MATERIALIZED (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {_FEATURE_ORDER}) AS r
+                 FROM silver_transactions WHERE transaction_id IS NOT NULL)
+  WHERE r = 1 AND (sender_id = receiver_id) IS NOT TRUE),
+trail(transaction_id, origin_id, hops) USING KEY (transaction_id) AS (
+  SELECT transaction_id, transaction_id, 0 FROM t WHERE transaction_id IN (SELECT transaction_id FROM fraud_flags)
+  UNION
+  SELECT b.transaction_id, min(trail.origin_id), min(trail.hops) + 1
+  FROM trail JOIN t a ON a.transaction_id = trail.transaction_id
+  JOIN t b ON b.sender_id = a.receiver_id AND b.transaction_datetime > a.transaction_datetime
+          AND b.transaction_datetime <= a.transaction_datetime + INTERVAL 72 HOUR
+  WHERE NOT EXISTS (FROM recurring.trail seen WHERE seen.transaction_id = b.transaction_id)
+  GROUP BY b.transaction_id)
+SELECT transaction_id, origin_id, hops, sender_id, receiver_id, transaction_datetime, transaction_amount
+FROM trail JOIN t USING (transaction_id)
+"""
+
+
+def trace_flagged_money(spark: SparkSession, folder: str) -> DataFrame:
+    """Every clean transaction that flagged money reaches within three days a hop."""
+    silver, flags = _tables(spark, folder, "silver_transactions", "fraud_flags")
+    return money_trail.trace_flagged_money(silver, flags, fresh_folder(spark, "trail"))
+
+
 # One example message, as the topic's producer writes it; its field types
 # are inferred to parse payloads (the amount is then widened to DOUBLE).
 SAMPLE_MESSAGE = ('{"transaction_id": "6f1c2a9e-0b7d-4c1e-9a55-1d2e3f4a5b6c", '

@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans import table_jobs
-from ledgerlake.plans.reports import PARSED_MESSAGES_SQL
+from ledgerlake.plans.client_history import DETAILS
+from ledgerlake.plans.reports import ISO_TS_SQL, PARSED_MESSAGES_SQL
 from ledgerlake.schemas import BRONZE_COLUMNS, BRONZE_TRANSACTIONS
 from ledgerlake.session import fresh_folder, use_utc
 from ledgerlake.sources.files import read_table
 from ledgerlake.sources.messages import file_source
-from ledgerlake.streaming import ingest, matches, monitors
+from ledgerlake.streaming import clients, ingest, matches, monitors
 
 TOPIC_FILE = "transaction_messages.parquet"
 # Bounds a micro-batch when a recorded topic has many files.
@@ -50,6 +51,39 @@ def stream_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return lake.table(BRONZE_TRANSACTIONS.name, BRONZE_TRANSACTIONS)
 
 
+_TEXT_DETAILS = ", ".join(f"CASE WHEN json_type(txt, '$.{c}') = 'VARCHAR' THEN json_extract_string(txt, '$.{c}') END AS {c}"
+                          for c in DETAILS if c != "current_balance")
+APPLY_CLIENT_CHANGES_SQL = f"""
+WITH r AS (SELECT *, try(decode(value)) AS txt FROM client_messages),
+m AS (SELECT *, CASE WHEN json_type(txt, '$.changed_at') = 'VARCHAR'
+                     THEN {ISO_TS_SQL.format("json_extract_string(txt, '$.changed_at')")} END AS updated_at
+      FROM r WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
+               AND json_type(txt, '$.customer_id') = 'VARCHAR'),
+states AS (
+  SELECT json_extract_string(txt, '$.customer_id') AS customer_id, {_TEXT_DETAILS},
+         CASE WHEN json_type(txt, '$.current_balance') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
+              THEN CAST(json_extract(txt, '$.current_balance') AS DOUBLE) END AS current_balance, updated_at,
+         coalesce(json_type(txt, '$.operation') = 'VARCHAR' AND json_extract_string(txt, '$.operation') = 'delete', false)
+           AS deleted, "timestamp", "partition", "offset"
+  FROM m WHERE updated_at IS NOT NULL
+  UNION ALL
+  SELECT customer_id, {", ".join(DETAILS)}, exported_at, false, NULL, NULL, NULL FROM raw_customers),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC, "timestamp" DESC NULLS LAST,
+             "partition" DESC NULLS LAST, "offset" DESC NULLS LAST,
+             {", ".join(f"{c} DESC NULLS LAST" for c in DETAILS)}) AS r FROM states)
+SELECT customer_id, {", ".join(DETAILS)}, updated_at FROM ranked WHERE r = 1 AND NOT deleted
+"""
+
+
+def apply_client_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The current clients after the export and every change of the client topic."""
+    lake, run = table_jobs.new_lakehouse(spark, "clients")
+    clients.merge_states(lake, clients.exported_states(read_table(spark, folder, "raw_customers")))
+    records = file_source(spark, folder, "client_messages.parquet", FILES_PER_BATCH)
+    clients.follow_client_topic(records, lake, f"{run}/stream").awaitTermination()
+    return clients.current_clients(lake)
+
+
 STREAM_MALFORMED_COUNT_SQL = f"""
 WITH {PARSED_MESSAGES_SQL}
 SELECT date_trunc('hour', "timestamp") AS window_start, count(*) AS records,

@@ -19,7 +19,7 @@ from ledgerlake.operators.generators import generate_fraud_labels as make_fraud_
 from ledgerlake.operators.generators import generate_transactions as make_transactions
 from ledgerlake.operators.scoring import score_transactions, train_fraud_model, transaction_features
 from ledgerlake.plans import client_history as history
-from ledgerlake.plans import clients, silver
+from ledgerlake.plans import clients, facts, silver
 from ledgerlake.schemas import (BRONZE_COLUMNS, BRONZE_TRANSACTIONS, CLIENT_SCHEMA, LAKEHOUSE_TABLES,
                                 MONTHS_LOOKUP, SILVER_COLUMNS, SILVER_TRANSACTIONS, TableSpec)
 from ledgerlake.session import fresh_folder, use_utc
@@ -247,6 +247,26 @@ def client_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.client_history(lake)
 
 
+TRANSACTION_FACTS_SQL = f"""
+WITH v AS ({CLIENT_HISTORY_SQL}),
+t AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY transaction_datetime NULLS LAST,
+      {", ".join(f"{c} NULLS LAST" for c in SILVER_COLUMNS)}) AS r FROM silver_transactions) WHERE r = 1)
+SELECT transaction_id, transaction_datetime, transaction_date, sender_id, s.valid_from AS sender_version,
+       receiver_id, q.valid_from AS receiver_version, transaction_amount
+FROM t LEFT JOIN v s ON s.customer_id = sender_id AND s.valid_from <= transaction_datetime
+                    AND (s.valid_to IS NULL OR s.valid_to > transaction_datetime)
+       LEFT JOIN v q ON q.customer_id = receiver_id AND q.valid_from <= transaction_datetime
+                    AND (q.valid_to IS NULL OR q.valid_to > transaction_datetime)
+"""
+
+
+def transaction_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The gold fact table: clean transactions linked to their parties' details of that moment."""
+    lake, _ = new_lakehouse(spark, "facts")
+    history.merge_exports(lake, read_table(spark, folder, "raw_customers"))
+    return facts.build_facts(lake, read_table(spark, folder, "silver_transactions"))
+
+
 # -- catalog operations ---------------------------------------------------
 
 BOOTSTRAP_LAKEHOUSE_SQL = """

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["bronze_transactions", "silver_transactions", "transaction_messages", "raw_customers",
+TABLES = ["bronze_transactions", "silver_transactions", "transaction_messages", "client_messages", "raw_customers",
           "fraud_flags", "months_lookup", "customer"]
 
 

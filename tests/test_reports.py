@@ -183,3 +183,22 @@ def test_scoring_after_observed_rule_counts(spark, data_dir, scratch):
     stored = CleaningChain(standard_rules()).run(bronze).materialize(scratch + "/annotated")
     assert stored.observed is not None
     table_jobs.fraud_scoring(spark, folder).write.format("noop").mode("overwrite").save()
+
+
+@pytest.mark.parametrize("query, name, error, removes", [
+    (reports.drop_duplicates, "drop_duplicates", "duplicate_row", True),
+    (reports.drop_missing, "drop_missing", "missing_value", True),
+    (reports.keep_positive, "keep_positive", "negative_value", True),
+    (reports.reject_self_transfers, "reject_self_transfers", "self_transfer", True),
+    (reports.currency_check, "currency_rule", "invalid_currency", True),
+    (reports.clean_transactions, "clean_transactions", "duplicate_row", True),
+    (reports.validate_email, "validate_email", "regex_mismatch", True),
+    (reports.validate_birth_dates, "validate_birth_dates", "invalid_date", False),
+])
+def test_rule_queries_keep_what_they_found(spark, data_dir, query, name, error, removes):
+    kept = query(spark, os.path.join(data_dir, "sf0.01")).count()
+    assert spark.table(f"{name}_findings").where(F.col("error_type") == error).count() > 0
+    counts = spark.table(f"{name}_counts").orderBy("position").collect()
+    removed = spark.table(f"{name}_rejected").agg(F.sum("copies")).first()[0] or 0
+    assert counts[-1].rows_out == kept and counts[0].rows_in - removed == kept
+    assert (removed > 0) == removes

@@ -194,3 +194,12 @@ def test_row_index_is_gapless_when_a_column_is_not_ordered(spark):
     numbers = row_index(df, ["bucket"], partitions=7).agg(
         F.count("*"), F.countDistinct("row_id"), F.min("row_id"), F.max("row_id")).first()
     assert tuple(numbers) == (50_000, 50_000, 1, 50_000)
+
+
+def test_duplicates_on_some_columns_go_as_they_were(spark):
+    rows = spark.createDataFrame([("a", 2.0), ("a", 1.0), ("a", 1.0), ("b", None), (None, 3.0), (None, 4.0)], "k string, v double")
+    result = CleaningChain([KeepPositive(["v"]), DropDuplicates(["k"])]).run(rows)
+    assert sorted(map(tuple, result.clean.collect()), key=str) == [("a", 1.0), (None, 3.0)]
+    removed = {(row.k, row.v, row.rejected_by, row.copies) for row in result.rejected.collect()}
+    assert removed == {("a", 2.0, "drop_duplicates", 1), ("a", 1.0, "drop_duplicates", 1), (None, 4.0, "drop_duplicates", 1),
+                       ("b", None, "keep_positive", 1)}

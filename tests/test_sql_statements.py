@@ -103,6 +103,9 @@ CASES = {
     "stream_fraud_matches": (stream_jobs.stream_fraud_matches, stream_jobs.STREAM_FRAUD_MATCHES_SQL),
     "audited_silver_load": (lakehouse_queries.audited_silver_load, lakehouse_queries.AUDITED_SILVER_LOAD_SQL),
     "reload_silver_period": (lakehouse_queries.reload_silver_period, lakehouse_queries.RELOAD_SILVER_PERIOD_SQL),
+    "trace_flagged_money": (reports.trace_flagged_money, reports.TRACE_FLAGGED_MONEY_SQL),
+    "transaction_facts": (table_jobs.transaction_facts, table_jobs.TRANSACTION_FACTS_SQL),
+    "apply_client_changes": (stream_jobs.apply_client_changes, stream_jobs.APPLY_CLIENT_CHANGES_SQL),
     "bronze_time_range": (lakehouse_queries.bronze_time_range, lakehouse_queries.BRONZE_TIME_RANGE_SQL),
 }
 
