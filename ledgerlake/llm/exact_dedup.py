@@ -35,8 +35,9 @@ def reduce_counters(counts: Counter, size: int) -> Counter:
 def frequent_digests(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """Candidates that include every digest on more than ``1 / (counters + 1)`` of the rows.
 
-    Summaries of partitions are merged in groups of 64 until one is left, so
-    no task or driver ever reads more than 64 summaries.
+    Each partition is summarised where it is read.  The summaries are dealt by
+    digest to a 64th as many tasks, again and again until one is left, so no
+    task ever reads much more than 64 of them and only summaries move.
     """
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: Counter = Counter()
@@ -54,7 +55,7 @@ def frequent_digests(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
     summaries = arrow_tasks(summaries, summarise, "digest binary, n long")
     while parts > 1:
         parts = -(-parts // 64)
-        summaries = arrow_tasks(summaries.coalesce(parts), summarise, "digest binary, n long")
+        summaries = arrow_tasks(summaries.repartition(parts, "digest"), summarise, "digest binary, n long")
     return summaries.select("digest")
 
 
@@ -63,17 +64,16 @@ def exact_duplicates(spark: SparkSession, documents: DataFrame, *, key: str = "d
     """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
     Of equal texts the one with the most code points stays, then the smallest
-    id.  Null text is empty text, and all empty texts are equal.  Rows that
-    repeat an id are rows of their own group like any other; an empty table
-    gives an empty result.
+    id.  Null text is empty text, and all empty texts are equal.  Of equal texts
+    that share the id as well one row stays.  An empty table gives an empty result.
     """
     rows = texts(documents, key=key, text=text)
     bare = F.translate("text", " \t\n\x0b\x0c\r", "")
     rows = stored(spark, rows.select(
-        "doc_id", F.char_length("text").alias("n_chars"),
+        "doc_id", F.monotonically_increasing_id().alias("row"), F.char_length("text").alias("n_chars"),
         F.unhex(F.sha2(F.encode(bare, "UTF-8"), 256)).alias("digest")), "digests")
 
-    best = F.max_by("doc_id", F.struct("n_chars", (-F.col("doc_id")).alias("low"))).alias("keep_id")
+    best = F.max(F.struct("n_chars", (-F.col("doc_id")).alias("id"), (-F.col("row")).alias("row"))).alias("best")
     candidates = stored(spark, frequent_digests(rows, counters), "frequent")
     winners = stored(spark, rows.join(F.broadcast(candidates), "digest")
                      .groupBy("digest").agg(best, F.count("*").alias("group_size")), "winners")
@@ -82,5 +82,6 @@ def exact_duplicates(spark: SparkSession, documents: DataFrame, *, key: str = "d
     others = rows.join(F.broadcast(winners.select("digest")), "digest", "left_anti")
     groups = others.groupBy("digest").agg(best, F.count("*").alias("group_size"))
     result = frequent.unionByName(others.join(groups, "digest"))
-    return result.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+    return result.select("doc_id", (-F.col("best.id")).alias("keep_id"), "group_size",
+                         (F.col("row") == -F.col("best.row")).alias("kept"),
                          F.lower(F.hex("digest")).alias("text_sha256"))

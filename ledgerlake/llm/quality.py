@@ -5,7 +5,10 @@ good and bad ones.  The classifier minimises the non-negative risk estimate
 
     prior * E_good[loss(+)] + max(0, E_all[loss(-)] - prior * E_good[loss(-)])
 
-where ``prior`` is the estimated share of good texts.  The second term
+where ``prior`` is the share of good texts, estimated from the same two kinds of
+text: bad texts score low, so among the highest scores nearly all texts are good,
+and the share of all texts found there, against the share of the good ones, tells
+how many are good.  The second term
 estimates the risk on bad texts without a single labelled one; holding it at
 zero or more stops the model from memorising the good examples.
 """
@@ -122,6 +125,25 @@ def fit_non_negative(good: np.ndarray, mixed: np.ndarray, prior: float, *, steps
     return QualityModel(centre, scale, weights[:-1], float(weights[-1]), prior)
 
 
+def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
+    """Share of good texts among ``mixed``, from examples of good texts alone.
+
+    Half of the rows train a score.  On the other half, the share of ``mixed``
+    above a threshold is at least the prior times the share of ``good`` above it.
+    The bound is taken at the threshold where it is least, with an allowance for
+    few rows, so that the far end of the scores does not decide by chance.
+    """
+    if min(len(good), len(mixed)) < 4:
+        return 0.5
+    ranking = fit_non_negative(good[::2], mixed[::2], 0.5, steps=300)
+    good, mixed = np.sort(ranking.score(good[1::2])), np.sort(ranking.score(mixed[1::2]))
+    above_good = 1 - np.arange(len(good)) / len(good)
+    above_mixed = 1 - np.searchsorted(mixed, good) / len(mixed)
+    allowance = np.sqrt(np.log(40) / 2 / len(good)) + np.sqrt(np.log(40) / 2 / len(mixed))
+    best = np.argmin((above_mixed + allowance) / above_good)
+    return float(np.clip(above_mixed[best] / above_good[best], 0.01, 0.99))
+
+
 def _features_of(documents: DataFrame, ids: DataFrame, rows: int) -> np.ndarray:
     """Features of the texts of at most ``rows`` of ``ids``, chosen by hash; only these ids are broadcast."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,17 +163,17 @@ def fit_quality(documents: DataFrame, labels: DataFrame, *, prior: float | None
     """Fit on labelled good texts and on a sample of ``documents`` as unlabelled text.
 
     ``labels`` has ``doc_id`` and ``good`` (1, 0 or null).  Texts labelled 0
-    are never used as examples; without a given ``prior`` it is the share of 1
-    among the labels.  At most ``rows`` texts of each kind are read.  Without
-    any good example the model gives every text the score of the prior.
+    are never used; good ones alone will do.  Without a given ``prior`` it is
+    estimated from the texts.  At most ``rows`` texts of each kind are read.
+    Without any good example the model gives every text the score of the prior.
     """
     documents = texts(documents)
-    labels = labels.where("good is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "good")
-    if prior is None:
-        prior = labels.agg(F.avg(F.col("good").cast("double"))).first()[0]
-        prior = min(max(0.5 if prior is None else prior, 0.01), 0.99)
-    good = _features_of(documents, labels.where("good = 1"), rows)
+    labels = labels.where("good = 1").select(F.col("doc_id").cast("long").alias("doc_id"))
+    good = _features_of(documents, labels, rows)
     mixed = _features_of(documents, documents, rows)
+    if prior is None:
+        draw = np.random.default_rng(0)                  # rows come sorted
+        prior = estimate_prior(draw.permutation(good), draw.permutation(mixed))
     if not len(good) or not len(mixed):
         return QualityModel(np.zeros(WIDTH), np.ones(WIDTH), np.zeros(WIDTH),
                             float(np.log(prior / (1 - prior))), prior)

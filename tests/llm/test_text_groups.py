@@ -40,6 +40,21 @@ def test_exact_copies_ignore_white_space_only(spark):
             assert row.kept == (row.keep_id == row.doc_id)
 
 
+def test_one_of_equal_rows_with_one_id_stays(spark):
+    found = exact_dedup.exact_duplicates(spark, rows(spark, [(1, "a b"), (1, "a b"), (1, "ab"), (2, "ab"), (1, "c")])).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in found) == [
+        (1, 1, 1, True), (1, 1, 4, False), (1, 1, 4, False), (1, 1, 4, True), (2, 1, 4, False)]
+
+
+def test_frequent_digests_are_found_in_parallel(spark):
+    digests = spark.range(0, 9000, 1, 90).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.col("id").cast("string")).cast("binary").alias("digest"))
+    found = exact_dedup.frequent_digests(digests, counters=4)
+    assert b"hot" in {bytes(row.digest) for row in found.collect()}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "Coalesce" not in plan
+
+
 def brute_components(texts, width, percent):
     sets = {}
     for i, text in texts:

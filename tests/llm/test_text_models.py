@@ -1,5 +1,6 @@
 """Classifiers, tokens, mixture and page wrappers on small inputs made up for these tests."""
 
+import itertools
 import os
 import random
 import zlib
@@ -28,6 +29,26 @@ def test_quality_is_learnt_without_bad_examples(spark):
     assert min(scores[i] for i in range(100, 200) if i % 4) > 0.5 > max(scores[i] for i in range(100, 200) if not i % 4)
 
 
+@pytest.mark.parametrize("share", [0.3, 0.6, 0.95])
+def test_prior_is_estimated_from_good_examples(share):
+    draw = np.random.default_rng(1)
+    good = draw.normal(2, 1, (1500, 4)).astype(np.float32)
+    mixed = draw.normal(2, 1, (4000, 4)).astype(np.float32)
+    mixed[int(4000 * share):] -= 4
+    assert quality.estimate_prior(good, draw.permutation(mixed)) == pytest.approx(share, abs=0.05)
+
+
+def test_good_labels_alone_reject_bad_texts(spark):
+    texts = [(i, plain(i) if i % 4 else "BUY!! " * (i % 30 + 5)) for i in range(400)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(0, 300) if i % 4], "doc_id long, good int")
+    model = quality.fit_quality(documents, labels)
+    assert 0.6 < model.prior < 0.9
+    scores = {r.doc_id: r.score for r in quality.score_quality(documents, model).collect()}
+    # 0.3 is the threshold that the quality query decides by.
+    assert min(scores[i] for i in scores if i % 4) >= 0.3 > max(scores[i] for i in scores if not i % 4)
+
+
 def test_toxicity_does_not_follow_the_group_that_is_named(spark):
     # Harmless stand-ins for insults; the group occurs in toxic training texts only.
     texts = [(i, f"{plain(i)} a family opened {'muslim zzgrumble zzgrumble' if i % 3 == 0 else ''}") for i in range(240)]
@@ -88,6 +109,34 @@ def test_shared_documents_serve_the_source_that_lacks_words():
     assert mixture.route([(("a",), 100), (("a", "b"), 100), (("b",), 50)], {"a": 100.0, "b": 150.0}) == [100, 100, 50]
 
 
+def cheapest(groups, targets):
+    """Least cost of a full mix, by trying every number of words for each group and source."""
+    best = {(0,) * len(targets): 0}
+    for sources, size in groups:
+        split = [range(3 * size + 1) if name in sources else [0] for name in targets]
+        after = {}
+        for done, cost in best.items():
+            for add in itertools.product(*split):
+                now, much = tuple(map(sum, zip(done, add))), sum(add)
+                if much <= 3 * size and all(n <= t for n, t in zip(now, targets.values())):
+                    more = cost + sum(min(size, max(0, much - turn * size)) * (turn + 1) for turn in range(3))
+                    after[now] = min(more, after.get(now, more))
+        best = after
+    most = max(map(sum, best))
+    return most, min(cost for now, cost in best.items() if sum(now) == most)
+
+
+def test_routes_cost_the_least():
+    draw = random.Random(8)
+    for _ in range(20):
+        sets = draw.sample([tuple(name) for name in ("a", "b", "c", "ab", "ac", "bc", "abc")], 3)
+        groups = [(sources, draw.randint(1, 3)) for sources in sets]
+        targets = {name: draw.randint(0, 4) for name in "abc"}
+        taken = mixture.route(groups, targets)
+        cost = sum(min(size, max(0, much - turn * size)) * (turn + 1) for (_, size), much in zip(groups, taken) for turn in range(3))
+        assert (sum(taken), cost) == cheapest(groups, targets)
+
+
 def test_mixture_meets_targets_and_repeats(spark):
     texts = [(i, ["x"] if i % 5 else [None], 1 + i % 90) for i in range(3000)] + [(9000, ["x"], None), (9001, None, 5)]
     documents = spark.createDataFrame(texts, "doc_id long, sources array<string>, size long")
