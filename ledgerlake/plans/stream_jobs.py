@@ -1,8 +1,9 @@
 """Named queries that run the streaming jobs over a recorded topic until drained.
 
-The recorded topic is the ``transaction_messages`` Parquet file of a table
-folder, read as a file stream; against a live broker the same jobs take
-:func:`ledgerlake.sources.messages.kafka_source` instead.
+The recorded topic is the ``transaction_messages`` table of a table folder,
+one Parquet file or a folder of them, read as a file stream; against a live
+broker the same jobs take :func:`ledgerlake.sources.messages.kafka_source`
+instead.
 """
 
 from __future__ import annotations
@@ -12,20 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.plans import table_jobs
 from ledgerlake.plans.client_history import DETAILS
 from ledgerlake.plans.reports import ISO_TS_SQL, PARSED_MESSAGES_SQL
-from ledgerlake.schemas import BRONZE_COLUMNS, BRONZE_TRANSACTIONS
+from ledgerlake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, BRONZE_TRANSACTIONS, MESSAGE_SCHEMA
 from ledgerlake.session import fresh_folder, use_utc
-from ledgerlake.sources.files import read_table
-from ledgerlake.sources.messages import file_source
+from ledgerlake.sources.files import read_table, stream_table
 from ledgerlake.streaming import clients, ingest, matches, monitors
+from ledgerlake.streaming.sinks import read_batches
 
-TOPIC_FILE = "transaction_messages.parquet"
 # Bounds a micro-batch when a recorded topic has many files.
 FILES_PER_BATCH = 64
 
 
 def _topic(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return file_source(spark, folder, TOPIC_FILE, FILES_PER_BATCH)
+    return stream_table(spark, folder, "transaction_messages", MESSAGE_SCHEMA, FILES_PER_BATCH)
 
 
 DRAIN_MESSAGES_SQL = ("SELECT topic, \"partition\", \"offset\", key, value, \"timestamp\" "
@@ -37,7 +37,7 @@ def drain_messages(spark: SparkSession, folder: str) -> DataFrame:
     run = fresh_folder(spark, "drain")
     ingest.drain_messages(_topic(spark, folder), f"{run}/records",
                           f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/records").select(*ingest.RECORD_COLUMNS)
+    return read_batches(spark, f"{run}/records", MESSAGE_SCHEMA).select(*ingest.RECORD_COLUMNS)
 
 
 STREAM_TO_BRONZE_SQL = (f"WITH {PARSED_MESSAGES_SQL} SELECT {', '.join(BRONZE_COLUMNS)} "
@@ -79,7 +79,7 @@ def apply_client_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The current clients after the export and every change of the client topic."""
     lake, run = table_jobs.new_lakehouse(spark, "clients")
     clients.merge_states(lake, clients.exported_states(read_table(spark, folder, "raw_customers")))
-    records = file_source(spark, folder, "client_messages.parquet", FILES_PER_BATCH)
+    records = stream_table(spark, folder, "client_messages", MESSAGE_SCHEMA, FILES_PER_BATCH)
     clients.follow_client_topic(records, lake, f"{run}/stream").awaitTermination()
     return clients.current_clients(lake)
 
@@ -166,10 +166,10 @@ STREAM_TO_SILVER_SQL = table_jobs.BRONZE_TO_SILVER_SQL
 
 def stream_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Rows that streaming promotion appends to silver from the landed bronze table."""
-    from ledgerlake.streaming.promote import bronze_stream, promoted_rows
+    from ledgerlake.streaming.promote import promoted_rows
     from ledgerlake.streaming.promote import stream_to_silver as promote
     lake, run = table_jobs.with_given_silver(spark, folder, "stream_silver")
-    rows = bronze_stream(spark, folder, "bronze_transactions.parquet")
+    rows = stream_table(spark, folder, "bronze_transactions", BRONZE_SCHEMA)
     lookup = read_table(spark, folder, "months_lookup")
     promote(rows, lake, lookup, run, f"{run}/checkpoint").awaitTermination()
     return promoted_rows(spark, run)
@@ -188,8 +188,8 @@ FROM firsts JOIN l USING (transaction_id)
 def stream_fraud_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud labels with their transactions of the live topic, both read as streams."""
     state = fresh_folder(spark, "matches")
-    running = [matches.match_transactions(_topic(spark, folder), state),
-               matches.match_labels(matches.label_source(spark, folder, "fraud_flags.parquet"), state)]
+    labels = stream_table(spark, folder, "fraud_flags", matches.LABEL_SCHEMA)
+    running = [matches.match_transactions(_topic(spark, folder), state), matches.match_labels(labels, state)]
     for query in running:
         query.awaitTermination()
     return matches.fraud_matches(spark, state)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BATCH = "batch_id"
 
@@ -24,7 +25,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, stream_id: str,
      .partitionBy(*parts).parquet(path))
 
 
-def read_batches(spark, path: str, schema: str) -> DataFrame:
+def read_batches(spark, path: str, schema: StructType | str) -> DataFrame:
     """Everything the batches wrote so far; an empty frame of ``schema`` before the first."""
     from pyspark.errors import AnalysisException
     try:

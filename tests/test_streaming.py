@@ -8,12 +8,14 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.messages import decode_messages
 from ledgerlake.functions.money import MONEY, cents
 from ledgerlake.functions.times import strict_date
+from ledgerlake.plans import stream_jobs
 from ledgerlake.plans.table_jobs import new_lakehouse
 from ledgerlake.schemas import BRONZE_TRANSACTIONS, MESSAGE_REJECTS, MESSAGE_SCHEMA
 from ledgerlake.sources.files import read_table
@@ -131,6 +133,25 @@ def test_drain_delivers_each_record_once(spark, data_dir, topic_files, scratch):
     assert _rows(got) == _rows(_all_messages(spark, data_dir).select(*ingest.RECORD_COLUMNS))
 
 
+@pytest.mark.parametrize("query", [stream_jobs.drain_messages, stream_jobs.apply_client_changes, stream_jobs.stream_to_silver,
+                                   stream_jobs.stream_fraud_matches], ids=lambda f: f.__name__)
+def test_tables_of_several_files_are_streamed_whole(spark, data_dir, scratch, query):
+    folder = os.path.join(data_dir, "sf0.001")
+    for name in ("transaction_messages", "client_messages", "bronze_transactions", "silver_transactions", "fraud_flags",
+                 "raw_customers", "months_lookup"):
+        read_table(spark, folder, name).repartition(3).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    expected = _rows(query(spark, folder))
+    assert expected and _rows(query(spark, scratch)) == expected
+
+
+def test_draining_an_empty_or_missing_topic(spark, scratch):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        stream_jobs.drain_messages(spark, scratch)
+    spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(os.path.join(scratch, "transaction_messages.parquet"))
+    records = stream_jobs.drain_messages(spark, scratch)
+    assert records.columns == ingest.RECORD_COLUMNS and records.count() == 0
+
+
 def _first_deliveries(spark, data_dir):
     parsed = decode_messages(_all_messages(spark, data_dir))
     keyed = parsed.where(F.col("malformed_reason").isNull() & F.col("transaction_id").isNotNull())
